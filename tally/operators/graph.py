@@ -32,8 +32,7 @@ def comembership_pagerank(
     Iterates until the L1 change of the rank vector is below ``tol``; lineage is cut with
     ``checkpoint()`` into the session's checkpoint folder every ``checkpoint_every`` iterations.
     """
-    pairs = membership.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna().distinct()
-    pairs = pairs.checkpoint()
+    pairs = membership.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna().distinct().checkpoint()
     sizes = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
     nodes = (
         pairs.join(sizes, "g")
@@ -44,40 +43,33 @@ def comembership_pagerank(
     total = nodes.count()
     if total == 0:
         return nodes.select(F.col("m").alias(member), F.lit(None).cast("double").alias("rank"))
-    ranks = nodes.select("m", F.lit(1.0 / total).alias("rank"))
+    state = nodes.withColumn("rank", F.lit(1.0 / total))
     dangling = nodes.filter(F.col("weight") == 0).count() / total
+    share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(F.lit(0.0))
     previous = None
     for step in range(1, max_iter + 1):
-        shares = ranks.join(nodes, "m").select(
+        shares = state.select("m", share.alias("share"))
+        group_sums = pairs.join(shares, "m").groupBy("g").agg(F.sum("share").alias("s"))
+        inflow = pairs.join(group_sums, "g").groupBy("m").agg(F.sum("s").alias("inflow"))
+        # Each member receives the share sums of its groups minus its own share once per group.
+        received = F.col("inflow") - F.col("deg") * share
+        new = state.join(inflow, "m").select(
             "m",
             "deg",
-            F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(F.lit(0.0)).alias("share"),
-        )
-        group_sums = pairs.join(shares.select("m", "share"), "m").groupBy("g").agg(F.sum("share").alias("s"))
-        inflow = pairs.join(group_sums, "g").groupBy("m").agg(F.sum("s").alias("inflow"))
-        new = (
-            shares.join(inflow, "m", "left")
-            .join(ranks.withColumnRenamed("rank", "old"), "m")
-            .select(
-                "m",
-                "old",
-                (
-                    F.lit((1.0 - damping) / total)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("inflow"), F.lit(0.0)) - F.col("deg") * F.col("share") + F.lit(dangling / total))
-                ).alias("rank"),
-            )
+            "weight",
+            (F.lit((1.0 - damping) / total) + F.lit(damping) * (received + F.lit(dangling / total))).alias("rank"),
+            F.col("rank").alias("old"),
         )
         new = new.checkpoint() if step % checkpoint_every == 0 else new.cache()
-        summary = new.join(nodes, "m").agg(
+        summary = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
             F.sum(F.when(F.col("weight") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
         if previous is not None:
             previous.unpersist()
         previous = new
-        ranks = new.select("m", "rank")
+        state = new.drop("old")
         dangling = summary["dangling"] or 0.0
         if summary["change"] < tol:
             break
-    return ranks.select(F.col("m").alias(member), "rank")
+    return state.select(F.col("m").alias(member), "rank")
