@@ -195,3 +195,20 @@ def rating_predictions(spark: SparkSession, tables: str) -> DataFrame:
         for name, beta in zip(plan.ALL_FEATURES, coefficients[1:]):
             predicted = predicted + F.lit(beta) * F.col(name).cast("double")
     return complete.select("episode_id", "imdb_rating", predicted.alias("predicted_rating"))
+
+
+SCRIPT_POSITIONS = [1, 6, 7, 11, 12]
+SCRIPT_NAMES = ["episode_id", "character_id", "location_id", "text", "word_count"]
+
+
+def read_script_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a script-lines CSV export (13 columns) by position, all strings, header dropped by value.
+
+    Quoted fields may hold commas, doubled quotes and newlines; empty fields read as NULL.
+    """
+    from tally.sources.csv import scan_csv_columns
+
+    return scan_csv_columns(
+        spark, path, SCRIPT_POSITIONS, SCRIPT_NAMES, header_value="episode_id", width=13,
+        escape='"', multiLine="true",
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.operators import store as store_ops
 from tally.plans import readings as plan
 from tally.sinks.text import write_lines
 from tally.sources.tables import read_table
@@ -74,6 +75,34 @@ def approx_monthly_battery_quantiles(spark: SparkSession, tables: str) -> DataFr
     return plan.monthly_quantiles(_readings(spark, tables))
 
 
+def monthly_summary(lines: DataFrame) -> DataFrame:
+    """Per-month mergeable summary of raw log lines: ``month, max, min, total, n``."""
+    data = plan.distinct_deliveries(plan.parse_readings(plan.digit_lines(lines)))
+    return plan.partial_stats(data, keys=("month",))
+
+
+def upsert_monthly_summary(spark: SparkSession, store: str, batch_lines: DataFrame, batch_id: str) -> int:
+    """Merge a batch of raw log lines into the stored monthly summary, by month.
+
+    Existing months are updated, new months inserted and months absent from the batch kept.
+    A batch id already applied is skipped, so re-running a batch changes nothing. Returns the
+    store version holding the result.
+    """
+    batch = monthly_summary(batch_lines)
+
+    def build(current):
+        merged = batch if current is None else plan.merge_summaries(current["summary"].unionByName(batch))
+        return {"summary": merged}
+
+    return store_ops.apply_batch(spark, store, batch_id, build, ("summary",))
+
+
+def read_monthly_summary(spark: SparkSession, store: str) -> DataFrame:
+    """The stored monthly summary with its mean: ``month, max, avg, min, total, n``."""
+    summary = store_ops.read_dataset(spark, store, "summary")
+    return summary.select("month", "max", (F.col("total") / F.col("n")).alias("avg"), "min", "total", "n")
+
+
 def run_monthly_battery_job(
     spark: SparkSession,
     input_path: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.config import scratch_path
 from tally.operators.sketches import heavy_hitters
+from tally.operators import store as store_ops
 from tally.plans import words as plan
 from tally.sinks.text import write_range_files, write_sorted_single_file
 from tally.sources.tables import read_table
@@ -98,6 +99,38 @@ def _by_name():
     return Window.orderBy("_f")
 
 
+def update_word_index(spark: SparkSession, store: str, batch_lines: DataFrame, batch_id: str) -> int:
+    """Merge the word-file counts of newly arrived files into a stored index and refresh the top files.
+
+    ``batch_lines`` holds ``file, line`` rows of the new files. The stored counts are summed by
+    (word, file); the top file is recomputed only for words the batch touches, from their
+    updated counts and their previous top row (counts only grow, so no other file can take the
+    lead). Old files are never reread. A batch id already applied is skipped. Returns the store
+    version holding the result.
+    """
+    batch = plan.word_file_counts(plan.corpus_tokens(batch_lines))
+
+    def build(current):
+        if current is None:
+            return {"counts": batch, "top": plan.top_file_per_word(batch)}
+        counts = current["counts"].unionByName(batch).groupBy("word", "file").agg(F.sum("n").alias("n"))
+        touched = counts.join(batch.select("word", "file"), ["word", "file"], "left_semi")
+        words_touched = batch.select("word").distinct()
+        previous_top = current["top"]
+        refreshed = plan.top_file_per_word(
+            touched.unionByName(previous_top.join(words_touched, "word", "left_semi"))
+        )
+        top = previous_top.join(words_touched, "word", "left_anti").unionByName(refreshed)
+        return {"counts": counts, "top": top}
+
+    return store_ops.apply_batch(spark, store, batch_id, build, ("counts", "top"))
+
+
+def read_word_index(spark: SparkSession, store: str) -> DataFrame:
+    """The top file per word held by a stored index: ``word, file, n``."""
+    return store_ops.read_dataset(spark, store, "top").select("word", "file", "n")
+
+
 def run_word_index_job(spark: SparkSession, corpus_folder: str, output_path: str, num_files: int = 1) -> None:
     """The whole word job: scan a corpus folder, write the top-file-per-word index.
 

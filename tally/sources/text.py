@@ -13,13 +13,13 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     gives an empty string).
     """
     return (
-        spark.read.text(path)
+        spark.read.option("lineSep", "\n").text(path)
         .select(_base_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line"))
     )
 
 
 def _base_name(encoded: F.Column) -> F.Column:
-    """Undo the URI escaping of ``_metadata.file_name`` (``b c`` is reported as ``b%20c``).
+    """Undo the URI escaping of ``_metadata`` paths and names (``b c`` is reported as ``b%20c``).
 
     A literal ``+`` is protected first, since URL decoding would turn it into a space.
     """
@@ -36,19 +36,20 @@ def scan_corpus(spark: SparkSession, folder: str) -> DataFrame:
     ``folder`` itself. The filter only reads file metadata, so Spark prunes those files
     before reading them.
     """
-    root = _qualified_uri(spark, folder)
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    parent = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1)
+    root = _qualified_path(spark, folder)
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    parent_uri = F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1)
+    parent = _base_name(F.regexp_replace(parent_uri, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", ""))
     return (
         lines.filter(parent == F.lit(root))
         .select(_base_name(F.col("_metadata.file_name")).alias("file"), F.col("value").alias("line"))
     )
 
 
-def _qualified_uri(spark: SparkSession, folder: str) -> str:
-    """The fully qualified URI of ``folder`` in the form Spark reports in ``_metadata.file_path``."""
+def _qualified_path(spark: SparkSession, folder: str) -> str:
+    """The absolute, unescaped path part of ``folder`` after qualification by its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
     qualified = path.getFileSystem(hadoop_conf).makeQualified(path)
-    return qualified.toUri().toString().rstrip("/")
+    return qualified.toUri().getPath().rstrip("/")
