@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 def _pearson_parts(y: Column, x: Column) -> tuple[Column, Column]:
     """(r, n) over rows where both are non-NULL; r is NULL when n < 2 or a column is constant."""
     y, x = y.cast("double"), x.cast("double")
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    spread = F.regr_sxx(y, x) * F.regr_syy(y, x)
+    # least/greatest skip NULLs, so the clamp stays inside the guard.
+    r = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.regr_sxy(y, x) / F.sqrt(spread))))
     return r, F.regr_count(y, x).cast("bigint")
 
 

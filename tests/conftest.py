@@ -44,10 +44,9 @@ def tables_medium():
 
 @pytest.fixture(scope="session")
 def tables_odd():
-    root = data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the data folder")
+        pytest.skip("no odd tables in the data folder")
     return odd
 
 
