@@ -44,7 +44,7 @@ def lexicon_duplicate_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def line_happiness(spark: SparkSession, tables: str) -> DataFrame:
     """Lexicon score of every distinct script line: ``line_id, episode_id, happiness``."""
-    lines = plan.distinct_lines(_lines(spark, tables).select("line_id", "episode_id", "text"))
+    lines = plan.distinct_lines(_lines(spark, tables), ("episode_id", "text"))
     return chars.line_happiness(lines, lexicon_entries(spark, tables))
 
 
@@ -121,11 +121,11 @@ def happiest_episodes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def character_lines_per_episode(spark: SparkSession, tables: str) -> DataFrame:
-    return chars.character_lines_per_episode(plan.distinct_lines(_lines(spark, tables)))
+    return chars.character_lines_per_episode(plan.distinct_lines(_lines(spark, tables), ("episode_id", "character_id")))
 
 
 def character_dialogue(spark: SparkSession, tables: str) -> DataFrame:
-    return chars.character_dialogue(plan.distinct_lines(_lines(spark, tables)))
+    return chars.character_dialogue(plan.distinct_lines(_lines(spark, tables), ("character_id", "word_count")))
 
 
 def character_episode_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -148,17 +148,17 @@ def approx_episode_locations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def character_happiness(spark: SparkSession, tables: str) -> DataFrame:
-    lines = plan.distinct_lines(_lines(spark, tables))
+    lines = plan.distinct_lines(_lines(spark, tables), ("character_id", "text"))
     return chars.happiness_per(lines, lexicon_entries(spark, tables), "character_id")
 
 
 def location_happiness(spark: SparkSession, tables: str) -> DataFrame:
-    lines = plan.distinct_lines(_lines(spark, tables))
+    lines = plan.distinct_lines(_lines(spark, tables), ("location_id", "text"))
     return chars.happiness_per(lines, lexicon_entries(spark, tables), "location_id")
 
 
 def script_line_orphans(spark: SparkSession, tables: str) -> DataFrame:
-    lines = plan.distinct_lines(_lines(spark, tables))
+    lines = plan.distinct_lines(_lines(spark, tables), ("episode_id", "character_id"))
     return chars.script_line_orphans(lines, _episodes(spark, tables), _characters(spark, tables))
 
 

@@ -12,12 +12,19 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key. Meant for inputs whose rows equal in ``keys`` are identical copies.
+    """One row per key; which of several differing rows survives is arbitrary."""
+    return df.dropDuplicates(list(keys))
+
 
-    Spark removes copies inside each input partition before the shuffle, so repeated
-    deliveries cost little network traffic.
+def distinct_copies(df: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """``keys`` and ``columns`` of each key once, for inputs whose rows equal in ``keys`` are copies.
+
+    Because copies agree on every column, a plain ``distinct`` over the needed columns removes
+    them. It plans as a hash aggregate with a map-side partial step, unlike a key-only
+    ``dropDuplicates`` that must carry the other columns through a sort-based ``first()``.
+    Project only what the analysis needs: every listed column is part of the shuffled key.
     """
-    return df.dropDuplicates(list(keys))
+    return df.select(*keys, *[c for c in columns if c not in keys]).distinct()
 
 
 def argmax_by_key(

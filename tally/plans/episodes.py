@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
-from tally.operators.relational import category_counts, distinct_by_key
+from tally.operators.relational import category_counts, distinct_copies
 from tally.plans.lexicon import text_scores
 
 CAST_FEATURES = ["count", "female_characters", "male_characters"]
@@ -33,9 +33,9 @@ ALL_FEATURES = [
 ]
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each script line once (copies share ``line_id``)."""
-    return distinct_by_key(lines, ["line_id"])
+def distinct_lines(lines: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Each script line once with ``line_id`` and ``columns`` (copies share ``line_id`` and all fields)."""
+    return distinct_copies(lines, ["line_id"], columns or lines.columns)
 
 
 def attach_rating(episodes: DataFrame, features: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def episode_dialogue(episodes: DataFrame, lines: DataFrame) -> DataFrame:
     The word total sums ``word_count`` read as a number; NULL, empty and non-numeric values are
     skipped, and the total is NULL when none is numeric. No text is tokenized.
     """
-    totals = distinct_lines(lines).groupBy("episode_id").agg(
+    totals = distinct_lines(lines, ("episode_id", "word_count")).groupBy("episode_id").agg(
         F.sum(parse_decimal(F.col("word_count"))).alias("Total_spoken_words"),
         F.count(F.lit(1)).alias("Total_lines"),
     )
@@ -106,7 +106,7 @@ def episode_dialogue(episodes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def episode_happiness(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``episode_id, imdb_rating, Happiness``: lexicon score of all distinct lines of the episode."""
-    scores = text_scores(distinct_lines(lines), ["episode_id"], lexicon, out="Happiness")
+    scores = text_scores(distinct_lines(lines, ("episode_id", "text")), ["episode_id"], lexicon, out="Happiness")
     return attach_rating(episodes, scores)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.dates import month_label
 from tally.functions.numbers import parse_reading
-from tally.operators.relational import distinct_by_key
+from tally.operators.relational import distinct_copies
 
 LINE_KEY = ["file_name", "line_no"]
 DATE_FIELD = 0
@@ -25,8 +25,11 @@ VALUE_FIELD = 8
 
 
 def distinct_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines delivered more than once (same file and line number) kept once."""
-    return distinct_by_key(lines, LINE_KEY)
+    """Lines delivered more than once (same file and line number, identical rows) kept once.
+
+    Keeps the columns of ``lines``; project before calling so that only needed columns shuffle.
+    """
+    return distinct_copies(lines, LINE_KEY, lines.columns)
 
 
 def digit_lines(lines: DataFrame) -> DataFrame:
