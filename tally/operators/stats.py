@@ -51,62 +51,86 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(F.array(*cells).alias("_rows")).select(F.inline("_rows"))
 
 
-def _running_counts(value: str):
-    """For a range partition sorted by ``value``: counts of smaller values inside the partition."""
+def _running_counts(keys: Sequence[str], value: str):
+    """For a range partition sorted by (keys, value): rows below each value, per key, in this partition."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = None
-        before = 0
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        carry: dict = {}
         for batch in batches:
             if batch.empty:
                 continue
-            if first is None:
-                first = float(batch[value].iloc[0])
             counts = batch["_c"].to_numpy(dtype="int64")
-            cum = np.cumsum(counts) - counts + before
-            before += int(counts.sum())
-            yield pd.DataFrame({value: batch[value], "_c": counts, "_before": cum, "_first": first})
+            group = batch[list(keys)].astype(str).agg("\x1f".join, axis=1) if keys else pd.Series("", index=batch.index)
+            within = pd.Series(counts, index=batch.index).groupby(group.to_numpy()).cumsum().to_numpy() - counts
+            start = group.map(lambda g: carry.get(g, 0)).to_numpy(dtype="int64")
+            for g, total in pd.Series(counts).groupby(group.to_numpy()).sum().items():
+                carry[g] = carry.get(g, 0) + int(total)
+            out = batch.copy()
+            out["_before"] = within + start
+            out["_part"] = part
+            yield out
 
     return run
 
 
-def average_rank(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Adds ``out``, the rank of ``value`` from 1 upward, tied values taking the mean of their ranks.
+def average_rank_table(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., value, rank``: the average rank (from 1, ties sharing the mean) of each distinct value per key.
 
-    Runs without a single-task sort: the distinct values with their multiplicities are range
-    partitioned and sorted in parallel; each partition counts the rows below each value locally,
-    and a table with one row per partition supplies the offsets. ``value`` must not be NULL.
+    Runs without a single-task sort: distinct values with their multiplicities are range
+    partitioned on (key, value) and sorted in parallel; each partition counts the rows below
+    each value locally, and a table with one row per (partition, key) supplies the offsets,
+    so no task ever holds more than its own range. ``value`` must not be NULL.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    schema = f"{value} double, _c long, _before long, _first double"
+    keys = list(by)
+    counts = df.groupBy(*keys, F.col(value).cast("double").alias(value)).agg(F.count(F.lit(1)).alias("_c"))
+    key_types = ", ".join(f"{k} {t}" for k, t in counts.dtypes if k in keys)
+    schema = (key_types + ", " if key_types else "") + f"{value} double, _c long, _before long, _part int"
     local = (
-        counts.select(F.col(value).cast("double").alias(value), "_c")
-        .repartitionByRange(F.col(value))
-        .sortWithinPartitions(value)
-        .mapInPandas(_running_counts(value), schema)
+        counts.repartitionByRange(*keys, value)
+        .sortWithinPartitions(*keys, value)
+        .mapInPandas(_running_counts(keys, value), schema)
     )
-    # One row per range partition: bounded by the shuffle partition count.
-    sizes = local.groupBy("_first").agg(F.sum("_c").alias("_size"))
-    offsets = sizes.select(
-        "_first",
-        (F.sum("_size").over(Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    ranks = local.join(F.broadcast(offsets), "_first").select(
-        F.col(value).alias("_v"),
-        (F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out),
+    # One row per (range partition, key): bounded by the partition count times the key count.
+    sizes = local.groupBy("_part", *keys).agg(F.sum("_c").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    return local.join(F.broadcast(offsets), ["_part", *keys]).select(
+        *keys, value, (F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0).alias("rank")
     )
-    return df.join(ranks, F.col(value).cast("double") == F.col("_v")).drop("_v")
 
 
-def spearman(df: DataFrame, target: str, feature: str) -> DataFrame:
-    """Spearman rank correlation of ``target`` and ``feature`` over pairs with no NULL.
+def average_rank(df: DataFrame, value: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """Adds ``out``, the average rank of ``value`` (within each ``by`` key); see :func:`average_rank_table`."""
+    ranks = average_rank_table(df, value, by).withColumnRenamed(value, "_v").withColumnRenamed("rank", out)
+    keys = list(by)
+    cond = [F.col(value).cast("double") == F.col("_v")] + [df[k] == ranks[k] for k in keys]
+    joined = df.join(ranks, cond)
+    for k in keys:
+        joined = joined.drop(ranks[k])
+    return joined.drop("_v")
+
+
+def spearman_by(df: DataFrame, key: str, y: str, x: str) -> DataFrame:
+    """Spearman rank correlation of ``y`` and ``x`` per ``key`` over rows with no NULL.
 
-    ``feature, spearman_r, n``: the Pearson correlation of the two average-rank columns.
+    ``key, spearman_r, n``: the Pearson correlation of the two average-rank columns. All keys
+    are ranked together in two range-partitioned passes, one per column.
     """
-    pairs = df.select(F.col(target).cast("double").alias("_y"), F.col(feature).cast("double").alias("_x")).dropna()
-    ranked = average_rank(average_rank(pairs, "_y", "_ry"), "_x", "_rx")
+    pairs = df.select(key, F.col(y).cast("double").alias("_y"), F.col(x).cast("double").alias("_x")).dropna()
+    ry = average_rank_table(pairs, "_y", [key]).withColumnRenamed("rank", "_ry")
+    rx = average_rank_table(pairs, "_x", [key]).withColumnRenamed("rank", "_rx")
+    ranked = pairs.join(ry, [key, "_y"]).join(rx, [key, "_x"])
     r, n = _pearson_parts(F.col("_ry"), F.col("_rx"))
-    return ranked.agg(F.lit(feature).alias("feature"), r.alias("spearman_r"), n.alias("n"))
+    return ranked.groupBy(key).agg(r.alias("spearman_r"), n.alias("n"))
+
+
+def spearman(df: DataFrame, target: str, feature: str) -> DataFrame:
+    """Spearman rank correlation of ``target`` and ``feature``: ``feature, spearman_r, n``."""
+    tagged = df.select(F.lit(feature).alias("feature"), target, feature)
+    return spearman_by(tagged, "feature", target, feature)
 
 
 def least_squares_moments(df: DataFrame, target: str, features: Sequence[str]) -> dict:

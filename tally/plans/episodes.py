@@ -136,12 +136,23 @@ def rating_correlations(locations: DataFrame, cast: DataFrame, dialogue: DataFra
 
 
 def rating_spearman(locations: DataFrame, cast: DataFrame, dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
-    """Spearman rank correlation of the rating with each of the seven features, each over its own table."""
-    parts = [stats.spearman(locations, "imdb_rating", "num_locations")]
-    parts += [stats.spearman(cast, "imdb_rating", f) for f in CAST_FEATURES]
-    parts += [stats.spearman(dialogue, "imdb_rating", f) for f in DIALOGUE_FEATURES]
-    parts += [stats.spearman(happiness, "imdb_rating", "Happiness")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Spearman rank correlation of the rating with each of the seven features, each over its own table.
+
+    The seven (rating, feature) pair sets are stacked and ranked together, keyed by feature.
+    """
+    tables = [
+        (locations, ["num_locations"]),
+        (cast, CAST_FEATURES),
+        (dialogue, DIALOGUE_FEATURES),
+        (happiness, ["Happiness"]),
+    ]
+    stacked = None
+    for table, names in tables:
+        for name in names:
+            pairs = table.select(
+                F.lit(name).alias("feature"),
+                F.col("imdb_rating").cast("double").alias("y"),
+                F.col(name).cast("double").alias("x"),
+            )
+            stacked = pairs if stacked is None else stacked.unionByName(pairs)
+    return stats.spearman_by(stacked, "feature", "y", "x")
