@@ -212,3 +212,59 @@ def read_script_csv(spark: SparkSession, path: str) -> DataFrame:
         spark, path, SCRIPT_POSITIONS, SCRIPT_NAMES, header_value="episode_id", width=13,
         escape='"', multiLine="true",
     )
+
+
+def _load_inputs(spark: SparkSession, episodes: str, lines: str, characters: str, lexicon: str, input_format: str):
+    from tally.sources.csv import scan_csv_columns, scan_lexicon
+
+    if input_format == "parquet":
+        return (
+            spark.read.parquet(episodes).select("episode_id", "imdb_rating"),
+            spark.read.parquet(lines).select(*LINE_COLUMNS),
+            spark.read.parquet(characters).select("character_id", "gender"),
+            lex.lexicon_entries(spark.read.parquet(lexicon).select("word", "happiness_average", "line_no")),
+        )
+    if input_format == "csv":
+        script = scan_csv_columns(
+            spark, lines, [0, 1, 6, 7, 11, 12], LINE_COLUMNS, header_value=None, width=13, escape='"', multiLine="true"
+        ).filter(F.col("episode_id") != "episode_id")
+        return (
+            scan_csv_columns(spark, episodes, [0, 9], ["episode_id", "imdb_rating"], header_value="id"),
+            script,
+            scan_csv_columns(spark, characters, [0, 3], ["character_id", "gender"], header_value="id"),
+            lex.lexicon_entries(scan_lexicon(spark, lexicon)),
+        )
+    raise ValueError(f"unknown input format {input_format!r}")
+
+
+def run_rating_correlations_job(
+    spark: SparkSession,
+    episodes_path: str,
+    lines_path: str,
+    characters_path: str,
+    lexicon_path: str,
+    output_path: str,
+    input_format: str = "parquet",
+) -> DataFrame:
+    """The whole episode job: write the four feature tables, then the seven rating correlations.
+
+    Inputs are the four tables (Parquet shaped like the show tables, or the positional CSV and
+    tab-separated exports with ``input_format='csv'``). Writes ``episode_locations``,
+    ``episode_cast``, ``episode_dialogue``, ``episode_happiness`` and ``rating_correlations``
+    under ``output_path`` as Parquet, replacing earlier output. The coefficients are computed
+    from the written tables, which also cuts the lineage. Returns the coefficient table.
+    """
+    episodes, lines, characters, lexicon = _load_inputs(
+        spark, episodes_path, lines_path, characters_path, lexicon_path, input_format
+    )
+    features = {
+        "episode_locations": plan.episode_locations(episodes, lines),
+        "episode_cast": plan.episode_cast(episodes, lines, characters),
+        "episode_dialogue": plan.episode_dialogue(episodes, lines),
+        "episode_happiness": plan.episode_happiness(episodes, lines, lexicon),
+    }
+    for name, table in features.items():
+        table.write.mode("overwrite").parquet(f"{output_path}/{name}")
+    written = [spark.read.parquet(f"{output_path}/{name}") for name in features]
+    plan.rating_correlations(*written).write.mode("overwrite").parquet(f"{output_path}/rating_correlations")
+    return spark.read.parquet(f"{output_path}/rating_correlations")

@@ -35,3 +35,23 @@ def scan_csv_columns(
     if header_value is not None:
         picked = picked.filter(F.col(names[0]) != F.lit(header_value))
     return picked
+
+
+def scan_lexicon(spark: SparkSession, path: str, word_pos: int = 0, score_pos: int = 2) -> DataFrame:
+    """Read a tab-separated lexicon as ``word, happiness_average, line_no`` (all but the order as strings).
+
+    ``line_no`` is an increasing order key in file order (file name, split start, row within the
+    split), so "the last listing wins" can be decided by a grouped ``max_by`` without ever
+    gathering the lexicon in one place. No header is skipped; short rows get NULL fields.
+    """
+    width = max(word_pos, score_pos) + 1
+    schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(width)])
+    raw = spark.read.schema(schema).option("sep", "\t").option("quote", "").csv(path)
+    order = F.struct(
+        F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    )
+    return raw.select(
+        F.col(f"_c{word_pos}").alias("word"),
+        F.col(f"_c{score_pos}").alias("happiness_average"),
+        order.alias("line_no"),
+    )

@@ -132,3 +132,33 @@ def test_whole_word_job_from_folder(spark, workdir):
     words.run_word_index_job(spark, corpus, out)
     (lines,) = read_parts(out)
     assert lines == ["moon\t <a, 2>", "the\t <a, 2>"]
+
+
+def test_whole_episode_job_from_csv_exports(spark, workdir):
+    # Tiny made-up exports in the positional layouts the job reads.
+    files = {
+        "episodes.csv": "id,,,,,,,,,imdb_rating\n1,,,,,,,,,8.0\n2,,,,,,,,,7.0\n3,,,,,,,,,6.0\n4,,,,,,,,,5.0\n",
+        "characters.csv": "id,,,gender\n10,,,m\n11,,,f\n12,,,\n13,,,m\n",
+        "lines.csv": (
+            "id,episode_id,,,,,character_id,location_id,,,,text,word_count\n"
+            "1,1,,,,,10,100,,,,love love sad,3\n2,1,,,,,10,100,,,,Love home!,2\n3,1,,,,,11,101,,,,home,1\n"
+            "4,1,,,,,12,102,,,,,\n5,2,,,,,10,100,,,,sad day,2\n6,2,,,,,13,,,,,home,oops\n"
+            "7,3,,,,,11,,,,,,\n8,3,,,,,99,,,,,,\n9,9,,,,,10,100,,,,love,1\n"
+        ),
+        "lexicon.tsv": "word\trank\tscore\nlove\t1\t8.5\nsad\t2\t9.0\nhome\t3\t7.0\nsad\t4\t2.25\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(workdir, name), "w") as handle:
+            handle.write(text)
+    from tally.jobs.episodes import run_rating_correlations_job
+
+    out = os.path.join(workdir, "out")
+    p = lambda name: os.path.join(workdir, name)
+    result = run_rating_correlations_job(
+        spark, p("episodes.csv"), p("lines.csv"), p("characters.csv"), p("lexicon.tsv"), out, input_format="csv"
+    )
+    got = {r.feature: (r.pearson_r, r.n) for r in result.collect()}
+    assert got["Happiness"][1] == 3 and abs(got["Happiness"][0] - 0.985782) < 1e-6
+    assert got["count"] == (None, 1)
+    happiness = {r.episode_id: r.Happiness for r in spark.read.parquet(os.path.join(out, "episode_happiness")).collect()}
+    assert happiness == {"1": 26.25, "2": 9.25, "3": 0.0}
