@@ -13,9 +13,8 @@ from tally.sources.text import scan_text_lines
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw log lines, each (file_name, line_no) once."""
-    raw = read_table(spark, tables, "sensor_lines").select("file_name", "line_no", "line")
-    return raw
+    """Raw log lines as delivered (repeated deliveries included)."""
+    return read_table(spark, tables, "sensor_lines").select("file_name", "line_no", "line")
 
 
 def _digit_lines(spark: SparkSession, tables: str) -> DataFrame:

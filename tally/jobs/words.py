@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.config import scratch_path
@@ -89,16 +89,10 @@ def read_range_files(spark: SparkSession, path: str) -> DataFrame:
     written = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("_f"))
     # One row per written file: the list is as long as the requested number of files.
     names = written.select("_f").distinct()
-    positions = names.withColumn("part", F.row_number().over(_by_name()) - 1)
+    positions = names.withColumn("part", F.row_number().over(Window.orderBy("_f")) - 1)
     return written.join(F.broadcast(positions), "_f").select("line", F.col("part").cast("bigint"))
 
 
-def _by_name():
-    from pyspark.sql import Window
-
-    return Window.orderBy("_f")
-
-
 def update_word_index(spark: SparkSession, store: str, batch_lines: DataFrame, batch_id: str) -> int:
     """Merge the word-file counts of newly arrived files into a stored index and refresh the top files.
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.config import checkpoint_root
+
 
 def comembership_pagerank(
     membership: DataFrame,
@@ -32,6 +34,7 @@ def comembership_pagerank(
     Iterates until the L1 change of the rank vector is below ``tol``; lineage is cut with
     ``checkpoint()`` into the session's checkpoint folder every ``checkpoint_every`` iterations.
     """
+    checkpoint_root(membership.sparkSession)
     pairs = membership.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna().distinct().checkpoint()
     sizes = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
     nodes = (

@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key; which of several differing rows survives is arbitrary."""
-    return df.dropDuplicates(list(keys))
-
-
 def distinct_copies(df: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """``keys`` and ``columns`` of each key once, for inputs whose rows equal in ``keys`` are copies.
 
