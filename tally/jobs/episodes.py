@@ -64,6 +64,11 @@ def episode_happiness(spark: SparkSession, tables: str) -> DataFrame:
     return plan.episode_happiness(_episodes(spark, tables), _lines(spark, tables), lexicon_entries(spark, tables))
 
 
+def episode_happiness_per_word(spark: SparkSession, tables: str) -> DataFrame:
+    """Episode happiness divided by its spoken words, a score that does not grow with length."""
+    return plan.happiness_per_word(episode_dialogue(spark, tables), episode_happiness(spark, tables))
+
+
 def episode_appearances(spark: SparkSession, tables: str) -> DataFrame:
     return plan.episode_appearances(_episodes(spark, tables), _lines(spark, tables), _characters(spark, tables))
 

@@ -54,6 +54,15 @@ def monthly_battery_stats(spark: SparkSession, tables: str) -> DataFrame:
     return plan.monthly_stats(_readings(spark, tables))
 
 
+def device_monthly_battery_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly max, mean and min battery level of every device (field 1 of a line).
+
+    The fleet-wide monthly figures hide individual failing batteries; this splits them by device.
+    """
+    parsed = plan.parse_device_readings(plan.digit_lines(_lines(spark, tables)))
+    return plan.monthly_stats(plan.distinct_deliveries(parsed), keys=("device",))
+
+
 def monthly_battery_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The monthly statistics as keyed JSON text lines: ``month, line``."""
     return plan.keyed_json_lines(monthly_battery_stats(spark, tables))

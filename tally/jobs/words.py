@@ -48,6 +48,16 @@ def word_file_spread(spark: SparkSession, tables: str) -> DataFrame:
     return plan.word_file_spread(word_file_counts(spark, tables))
 
 
+def word_file_tfidf(spark: SparkSession, tables: str) -> DataFrame:
+    """Term frequency times inverse document frequency of every (word, file) pair.
+
+    Ranks the words that characterize a file above words common to all files.
+    """
+    counts = word_file_counts(spark, tables)
+    total_files = counts.select("file").distinct().count()
+    return plan.tf_idf(counts, total_files)
+
+
 def approx_distinct_words_per_file(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated vocabulary size of every file: ``file, num_words``."""
     return plan.approx_distinct_words_per_file(_tokens(spark, tables))

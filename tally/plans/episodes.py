@@ -110,6 +110,24 @@ def episode_happiness(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame)
     return attach_rating(episodes, scores)
 
 
+def happiness_per_word(dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
+    """``episode_id, imdb_rating, Happiness, Total_spoken_words, happiness_per_word``.
+
+    The summed happiness grows with episode length; dividing by the spoken word total gives a
+    length-free score (NULL when the word total is NULL or 0).
+    """
+    joined = happiness.join(dialogue.select("episode_id", "Total_spoken_words"), "episode_id")
+    return joined.select(
+        "episode_id",
+        "imdb_rating",
+        "Happiness",
+        "Total_spoken_words",
+        F.when(F.col("Total_spoken_words") != 0, F.col("Happiness") / F.col("Total_spoken_words")).alias(
+            "happiness_per_word"
+        ),
+    )
+
+
 def episode_features(locations: DataFrame, cast: DataFrame, dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
     """All features in one row per episode present in every feature table."""
     return (

@@ -62,6 +62,12 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     return parsed.filter(F.col("value").isNotNull()).select("file_name", "line_no", "date_text", "value")
 
 
+def parse_device_readings(lines: DataFrame, device_field: int = 1) -> DataFrame:
+    """Accepted readings with the device name of field ``device_field``: ``device, date_text, value``."""
+    parsed = _fields(lines).withColumn("device", F.get(F.split(F.col("line"), ",", -1), device_field))
+    return parsed.filter(F.col("value").isNotNull()).select("file_name", "line_no", "device", "date_text", "value")
+
+
 def reading_rejects(lines: DataFrame) -> DataFrame:
     """Data lines that :func:`parse_readings` drops, with the reason ``short_row`` or ``bad_value``."""
     parsed = _fields(lines)
@@ -80,12 +86,12 @@ def _extremes(value: F.Column) -> tuple[F.Column, F.Column]:
     return F.max(finite), F.min(finite)
 
 
-def monthly_stats(readings: DataFrame) -> DataFrame:
-    """``month, max, avg, min`` from accepted readings. The mean is NaN if any reading is NaN."""
+def monthly_stats(readings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys..., month, max, avg, min`` from accepted readings. The mean is NaN if any reading is NaN."""
     vmax, vmin = _extremes(F.col("value"))
     return (
         add_month(readings)
-        .groupBy("month")
+        .groupBy(*keys, "month")
         .agg(vmax.alias("max"), F.avg("value").alias("avg"), vmin.alias("min"))
     )
 

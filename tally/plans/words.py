@@ -70,3 +70,19 @@ def word_index_lines(top: DataFrame) -> DataFrame:
     """``word, line`` where line is ``word<TAB> <file, n>``."""
     line = F.concat(F.col("word"), F.lit("\t <"), F.col("file"), F.lit(", "), F.col("n").cast("string"), F.lit(">"))
     return top.select("word", line.alias("line"))
+
+
+def tf_idf(counts: DataFrame, num_files: int) -> DataFrame:
+    """``word, file, n, num_files, tf_idf`` with ``tf_idf = n * ln(num_files / files containing word)``.
+
+    ``num_files`` is the number of files with at least one token. The document frequency is a
+    grouped count joined back by word; a word present in every file scores 0.
+    """
+    spread = word_file_spread(counts).withColumnRenamed("num_files", "word_files")
+    return counts.join(spread, "word").select(
+        "word",
+        "file",
+        "n",
+        F.col("word_files").alias("num_files"),
+        (F.col("n") * F.log(F.lit(float(num_files)) / F.col("word_files"))).alias("tf_idf"),
+    )
