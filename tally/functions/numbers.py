@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional point (or a point and digits),
 # optional exponent; blanks around it are allowed.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# NaN spelled in any case, optionally signed, blanks allowed.
-NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
+# NaN spelled in any case, blanks allowed.
+NAN_PATTERN = r"^\s*(?i:nan)\s*$"
 
 
 def is_decimal(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.config import scratch_path
 from tally.operators import store as store_ops
 from tally.plans import readings as plan
 from tally.sinks.text import write_lines
@@ -63,9 +64,23 @@ def device_monthly_battery_stats(spark: SparkSession, tables: str) -> DataFrame:
     return plan.monthly_stats(plan.distinct_deliveries(parsed), keys=("device",))
 
 
-def monthly_battery_json_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The monthly statistics as keyed JSON text lines: ``month, line``."""
-    return plan.keyed_json_lines(monthly_battery_stats(spark, tables))
+def monthly_battery_json_lines(spark: SparkSession, tables: str, output_path: str | None = None) -> DataFrame:
+    """Write the monthly statistics as keyed JSON text lines into one folder; return ``month, line``.
+
+    ``output_path`` defaults to a new folder below the session's checkpoint folder. The returned
+    rows are read back from the written files, ``month`` being the decoded key of each line.
+    """
+    output_path = output_path or scratch_path(spark, "monthly-json")
+    write_lines(plan.keyed_json_lines(monthly_battery_stats(spark, tables)), output_path)
+    return read_keyed_json_lines(spark, output_path)
+
+
+def read_keyed_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines written by the monthly job with their decoded key: ``month, line``."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    key = F.substring_index(F.col("line"), "\t", 1)
+    month = F.from_json(F.concat(F.lit("["), key, F.lit("]")), "array<string>")[0]
+    return lines.select(month.alias("month"), "line")
 
 
 def monthly_partial_stats(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ WITH lines AS (
 ), readings AS (
     SELECT parts[2] AS device, parts[1] AS date_text,
            CASE
-               WHEN regexp_matches(parts[9], '^[ \t\n\x0B\f\r]*[+-]?(?i:nan)[ \t\n\x0B\f\r]*$') THEN 'NaN'::DOUBLE
+               WHEN regexp_matches(parts[9], '^[ \t\n\x0B\f\r]*(?i:nan)[ \t\n\x0B\f\r]*$') THEN 'NaN'::DOUBLE
                WHEN regexp_matches(parts[9], '^[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*$')
                    THEN trim(parts[9], E' \t\n\x0B\f\r')::DOUBLE
            END AS value

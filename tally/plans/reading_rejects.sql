@@ -9,6 +9,6 @@ SELECT file_name, line_no, line,
 FROM fields
 WHERE len(parts) < 9
    OR NOT (
-       regexp_matches(parts[9], '^[ \t\n\x0B\f\r]*[+-]?(?i:nan)[ \t\n\x0B\f\r]*$')
+       regexp_matches(parts[9], '^[ \t\n\x0B\f\r]*(?i:nan)[ \t\n\x0B\f\r]*$')
        OR regexp_matches(parts[9], '^[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*$')
    )

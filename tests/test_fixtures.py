@@ -54,12 +54,13 @@ def test_rejects_short_rows_and_bad_values(spark):
 
 
 def test_number_forms(spark):
-    values = ["1", "-2.5", "+3.", ".5", "1e3", "2.5E-1", "nan", "NaN", "NA", "err", "1d", "0x10", "inf"]
+    values = ["1", "-2.5", "+3.", ".5", "1e3", "2.5E-1", "nan", "NaN", "NA", "err", "1d", "0x10", "inf", "-nan"]
     lines = [f"2018-01-{i + 1:02d},,,,,,,,{v}" for i, v in enumerate(values)]
     got = {r.line_no: r.value for r in rd.parse_readings(rd.digit_lines(sensor(spark, lines))).collect()}
     expect = {1: 1.0, 2: -2.5, 3: 3.0, 4: 0.5, 5: 1000.0, 6: 0.25}
     assert {k: v for k, v in got.items() if not math.isnan(v)} == expect
     assert sorted(k for k, v in got.items() if math.isnan(v)) == [7, 8]
+    assert len(got) == 8
 
 
 def test_month_label_ignores_separator(spark):
