@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tally.plans import episodes as ep
 from tally.plans import lexicon as lex
