@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tally.config import scratch_path
 from tally.operators import store as store_ops
 from tally.plans import readings as plan
-from tally.sinks.text import write_lines
+from tally.sinks.text import write_keyed_json, write_lines
 from tally.sources.tables import read_table
 from tally.sources.text import scan_text_lines
 
@@ -149,7 +149,7 @@ def run_monthly_battery_job(
         raise ValueError(f"unknown input format {input_format!r}")
     data = data.persist()
     try:
-        write_lines(plan.keyed_json_lines(plan.monthly_stats(plan.parse_readings(data))), f"{output_path}/stats")
+        write_keyed_json(plan.monthly_stats(plan.parse_readings(data)), "month", f"{output_path}/stats", mode="overwrite")
         plan.reading_rejects(data).write.mode("overwrite").parquet(f"{output_path}/rejects")
     finally:
         data.unpersist()

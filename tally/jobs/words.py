@@ -9,7 +9,7 @@ from tally.config import scratch_path
 from tally.operators.sketches import heavy_hitters
 from tally.operators import store as store_ops
 from tally.plans import words as plan
-from tally.sinks.text import write_range_files, write_sorted_single_file
+from tally.sinks.text import write_range_files, write_sorted_single_file, write_word_index
 from tally.sources.tables import read_table
 from tally.sources.text import scan_corpus
 
@@ -143,8 +143,4 @@ def run_word_index_job(spark: SparkSession, corpus_folder: str, output_path: str
     ``output_path`` is replaced.
     """
     top = plan.top_file_per_word(plan.word_file_counts(plan.corpus_tokens(scan_corpus(spark, corpus_folder))))
-    lines = plan.word_index_lines(top)
-    if num_files == 1:
-        write_sorted_single_file(lines, output_path, "word")
-    else:
-        write_range_files(lines, output_path, "word", num_files)
+    write_word_index(top, output_path, num_files)

@@ -11,6 +11,26 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def drop_header_rows(df: DataFrame, col: str, header_value: str) -> DataFrame:
+    """Drops rows where ``col`` equals the header text, and rows where it is NULL."""
+    return df.filter(F.col(col) != F.lit(header_value))
+
+
+def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Projects the columns named by the keys of ``mapping`` under the names of its values."""
+    return df.select([F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def filter_category(df: DataFrame, col: str, value: str) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` exactly (case and blanks matter)."""
+    return df.filter(F.col(col) == F.lit(value))
+
+
+def pack_record(df: DataFrame, key: str, fields: Sequence[str], name: str = "record") -> DataFrame:
+    """``key, record``: the listed fields packed into one struct column, in the given order."""
+    return df.select(key, F.struct(*fields).alias(name))
+
+
 def distinct_copies(df: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """``keys`` and ``columns`` of each key once, for inputs whose rows equal in ``keys`` are copies.
 

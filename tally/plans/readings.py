@@ -52,13 +52,18 @@ def _fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
+def parse_readings(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Accepted readings of data lines: ``file_name, line_no, date_text, value`` (NaN kept).
 
     A line with fewer than nine fields or a field 8 that is neither a decimal number nor NaN is
-    dropped here and reported by :func:`reading_rejects`.
+    dropped here and reported by :func:`reading_rejects`. With ``strict=True`` such a line
+    instead fails the whole job, naming the line.
     """
     parsed = _fields(lines)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("unparseable reading line: "), F.col("line")))
+        value = F.when(F.col("value").isNull(), failure.cast("double")).otherwise(F.col("value"))
+        return parsed.select("file_name", "line_no", "date_text", value.alias("value"))
     return parsed.filter(F.col("value").isNotNull()).select("file_name", "line_no", "date_text", "value")
 
 

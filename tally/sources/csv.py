@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tally.operators.relational import drop_header_rows
+
 
 def scan_csv_columns(
     spark: SparkSession,
@@ -33,7 +35,7 @@ def scan_csv_columns(
     frame = spark.read.schema(schema).options(**options).csv(path)
     picked = frame.select([F.col(f"_c{p}").alias(n) for p, n in zip(positions, names)])
     if header_value is not None:
-        picked = picked.filter(F.col(names[0]) != F.lit(header_value))
+        picked = drop_header_rows(picked, names[0], header_value)
     return picked
 
 

@@ -221,3 +221,22 @@ def test_character_listed_twice_counts_twice(spark):
     )
     (row,) = ep.episode_cast(episodes, lines, characters).collect()
     assert (row["count"], row.male_characters, row.female_characters) == (5, 2, 1)
+
+
+def test_strict_parsing_fails_on_a_bad_line(spark):
+    df = sensor(spark, ["2018-01-01,,,,,,,,1.0", "2018-01-02,,,,,,,,err"])
+    with pytest.raises(Exception, match="unparseable reading line"):
+        rd.parse_readings(rd.digit_lines(df), strict=True).collect()
+    good = sensor(spark, ["2018-01-01,,,,,,,,1.0", "2018-01-02,,,,,,,,NaN"])
+    assert rd.parse_readings(good, strict=True).count() == 2
+
+
+def test_small_relational_operators(spark):
+    from tally.operators.relational import drop_header_rows, filter_category, pack_record, select_rename
+
+    df = spark.createDataFrame([("id", "g"), ("1", "m"), (None, "f"), ("2", "M ")], "a string, b string")
+    assert [r.a for r in drop_header_rows(df, "a", "id").collect()] == ["1", "2"]
+    assert select_rename(df, {"b": "gender", "a": "key"}).columns == ["gender", "key"]
+    assert [r.a for r in filter_category(df, "b", "m").collect()] == ["1"]
+    (row,) = pack_record(df.filter("a = '1'"), "a", ["b"]).collect()
+    assert row.record.b == "m"
