@@ -44,8 +44,7 @@ def lexicon_duplicate_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def line_happiness(spark: SparkSession, tables: str) -> DataFrame:
     """Lexicon score of every distinct script line: ``line_id, episode_id, happiness``."""
-    lines = plan.distinct_lines(_lines(spark, tables), ("episode_id", "text"))
-    return chars.line_happiness(lines, lexicon_entries(spark, tables))
+    return chars.line_happiness(_lines(spark, tables), lexicon_entries(spark, tables))
 
 
 def episode_locations(spark: SparkSession, tables: str) -> DataFrame:
@@ -153,13 +152,11 @@ def approx_episode_locations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def character_happiness(spark: SparkSession, tables: str) -> DataFrame:
-    lines = plan.distinct_lines(_lines(spark, tables), ("character_id", "text"))
-    return chars.happiness_per(lines, lexicon_entries(spark, tables), "character_id")
+    return chars.happiness_per(_lines(spark, tables), lexicon_entries(spark, tables), "character_id")
 
 
 def location_happiness(spark: SparkSession, tables: str) -> DataFrame:
-    lines = plan.distinct_lines(_lines(spark, tables), ("location_id", "text"))
-    return chars.happiness_per(lines, lexicon_entries(spark, tables), "location_id")
+    return chars.happiness_per(_lines(spark, tables), lexicon_entries(spark, tables), "location_id")
 
 
 def script_line_orphans(spark: SparkSession, tables: str) -> DataFrame:

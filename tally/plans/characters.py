@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_decimal
 from tally.plans.episodes import known_episode_lines
-from tally.plans.lexicon import text_scores
+from tally.plans.lexicon import distinct_line_scores
 
 
 def character_lines_per_episode(lines: DataFrame) -> DataFrame:
@@ -40,13 +40,16 @@ def approx_episodes_per(lines: DataFrame, episodes: DataFrame, key: str, rsd: fl
 
 
 def happiness_per(lines: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
-    """``key, Happiness``: lexicon score of all distinct lines per non-NULL ``key``."""
-    return text_scores(lines.filter(F.col(key).isNotNull()), [key], lexicon, out="Happiness")
+    """``key, Happiness``: lexicon score of all distinct lines per non-NULL ``key``.
+
+    ``lines`` may hold copies of a line (same ``line_id``); each line counts once.
+    """
+    return distinct_line_scores(lines.filter(F.col(key).isNotNull()), [key], lexicon, out="Happiness")
 
 
 def line_happiness(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``line_id, episode_id, happiness`` for every distinct line."""
-    return text_scores(lines, ["line_id", "episode_id"], lexicon, out="happiness")
+    """``line_id, episode_id, happiness`` for every distinct line (copies count once)."""
+    return distinct_line_scores(lines, ["line_id", "episode_id"], lexicon, out="happiness")
 
 
 def script_line_orphans(lines: DataFrame, episodes: DataFrame, characters: DataFrame) -> DataFrame:

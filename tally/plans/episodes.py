@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
 from tally.operators.relational import category_counts, distinct_copies
-from tally.plans.lexicon import text_scores
+from tally.plans.lexicon import distinct_line_scores
 
 CAST_FEATURES = ["count", "female_characters", "male_characters"]
 DIALOGUE_FEATURES = ["Total_spoken_words", "Total_lines"]
@@ -106,7 +106,7 @@ def episode_dialogue(episodes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def episode_happiness(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``episode_id, imdb_rating, Happiness``: lexicon score of all distinct lines of the episode."""
-    scores = text_scores(distinct_lines(lines, ("episode_id", "text")), ["episode_id"], lexicon, out="Happiness")
+    scores = distinct_line_scores(lines, ["episode_id"], lexicon, out="Happiness")
     return attach_rating(episodes, scores)
 
 

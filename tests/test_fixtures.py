@@ -240,3 +240,15 @@ def test_small_relational_operators(spark):
     assert [r.a for r in filter_category(df, "b", "m").collect()] == ["1"]
     (row,) = pack_record(df.filter("a = '1'"), "a", ["b"]).collect()
     assert row.record.b == "m"
+
+
+def test_line_copies_score_once_without_shuffling_text(spark):
+    lexicon = spark.createDataFrame([("love", 8.5), ("sad", 2.0)], "word string, score double")
+    lines = spark.createDataFrame(
+        [(1, 1, "love sad love"), (1, 1, "love sad love"), (2, 1, "nothing"), (3, None, "sad"), (3, None, "sad"), (4, 2, None)],
+        "line_id bigint, episode_id bigint, text string",
+    )
+    by_episode = {r.episode_id: r.happiness for r in lex.distinct_line_scores(lines, ["episode_id"], lexicon).collect()}
+    assert by_episode == {1: 19.0, None: 2.0, 2: 0.0}
+    by_line = {r.line_id: r.happiness for r in lex.distinct_line_scores(lines, ["line_id", "episode_id"], lexicon).collect()}
+    assert by_line == {1: 19.0, 2: 0.0, 3: 2.0, 4: 0.0}
