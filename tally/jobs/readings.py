@@ -30,6 +30,12 @@ def _readings(spark: SparkSession, tables: str) -> DataFrame:
     return plan.distinct_deliveries(parsed)
 
 
+def _month_readings(spark: SparkSession, tables: str) -> DataFrame:
+    # The month label replaces the longer time text before the de-duplication shuffle.
+    parsed = plan.add_month(plan.parse_readings(plan.digit_lines(_lines(spark, tables))))
+    return plan.distinct_deliveries(parsed.select("file_name", "line_no", "month", "value"))
+
+
 def digit_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct log lines that start with a digit."""
     return _digit_lines(spark, tables)
@@ -52,7 +58,7 @@ def reading_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def monthly_battery_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly max, mean and min battery level."""
-    return plan.monthly_stats(_readings(spark, tables))
+    return plan.monthly_stats(_month_readings(spark, tables))
 
 
 def device_monthly_battery_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,7 +91,7 @@ def read_keyed_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_partial_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Mergeable per-file, per-month summaries."""
-    return plan.partial_stats(_readings(spark, tables))
+    return plan.partial_stats(_month_readings(spark, tables))
 
 
 def monthly_stats_merge(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,7 +101,7 @@ def monthly_stats_merge(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_monthly_battery_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile per month."""
-    return plan.monthly_quantiles(_readings(spark, tables))
+    return plan.monthly_quantiles(_month_readings(spark, tables))
 
 
 def monthly_summary(lines: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def reading_rejects(lines: DataFrame) -> DataFrame:
 
 
 def add_month(readings: DataFrame) -> DataFrame:
-    """Adds ``month`` (``MM/YYYY``) sliced from ``date_text``."""
+    """Adds ``month`` (``MM/YYYY``) sliced from ``date_text``; a frame that has ``month`` already is kept."""
+    if "month" in readings.columns:
+        return readings
     return readings.withColumn("month", month_label(F.col("date_text")))
 
 
