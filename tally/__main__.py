@@ -19,6 +19,7 @@ from tally.config import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one whole job."""
     parser = argparse.ArgumentParser(prog="tally", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     jobs = parser.add_subparsers(dest="job", required=True)
     monthly = jobs.add_parser("monthly-battery")

@@ -48,18 +48,32 @@ def line_happiness(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def episode_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct locations used in each listed episode, next to its rating: ``episode_id, imdb_rating, num_locations``.
+
+    An episode whose lines carry no location is absent rather than 0.
+    """
     return plan.episode_locations(_episodes(spark, tables), _lines(spark, tables))
 
 
 def episode_cast(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct known characters per episode, in total and by gender, for episodes with both genders.
+
+    ``episode_id, imdb_rating, count, male_characters, female_characters``; genders must be exactly
+    ``m`` or ``f``, and a character listed twice counts twice.
+    """
     return plan.episode_cast(_episodes(spark, tables), _lines(spark, tables), _characters(spark, tables))
 
 
 def episode_dialogue(spark: SparkSession, tables: str) -> DataFrame:
+    """Spoken words (the numeric ``word_count`` values) and script lines per listed episode.
+
+    ``episode_id, imdb_rating, Total_spoken_words, Total_lines``; each line counts once.
+    """
     return plan.episode_dialogue(_episodes(spark, tables), _lines(spark, tables))
 
 
 def episode_happiness(spark: SparkSession, tables: str) -> DataFrame:
+    """Total lexicon happiness of each listed episode's dialogue: ``episode_id, imdb_rating, Happiness``."""
     return plan.episode_happiness(_episodes(spark, tables), _lines(spark, tables), lexicon_entries(spark, tables))
 
 
@@ -69,26 +83,32 @@ def episode_happiness_per_word(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def episode_appearances(spark: SparkSession, tables: str) -> DataFrame:
+    """Known characters in known episodes with their gender: ``episode_id, character_id, gender``."""
     return plan.episode_appearances(_episodes(spark, tables), _lines(spark, tables), _characters(spark, tables))
 
 
 def episode_gender_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Cast size by gender for every episode with known characters, including one-gender casts."""
     return plan.episode_gender_counts(episode_appearances(spark, tables))
 
 
 def rating_vs_locations(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of rating and number of locations: ``feature, pearson_r, n``."""
     return plan.rating_vs(episode_locations(spark, tables), ["num_locations"])
 
 
 def rating_vs_cast(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of rating with cast size, female cast and male cast."""
     return plan.rating_vs(episode_cast(spark, tables), plan.CAST_FEATURES)
 
 
 def rating_vs_dialogue(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of rating with spoken words and with script lines."""
     return plan.rating_vs(episode_dialogue(spark, tables), plan.DIALOGUE_FEATURES)
 
 
 def rating_vs_happiness(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of rating and episode happiness."""
     return plan.rating_vs(episode_happiness(spark, tables), ["Happiness"])
 
 
@@ -107,14 +127,17 @@ def rating_correlations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def episode_features(spark: SparkSession, tables: str) -> DataFrame:
+    """All seven features of each episode present in every feature table, in one row."""
     return plan.episode_features(*_feature_tables(spark, tables))
 
 
 def feature_correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of every pair of rating and the seven features (28 rows)."""
     return stats.correlation_matrix(episode_features(spark, tables), ["imdb_rating", *plan.ALL_FEATURES])
 
 
 def rating_spearman_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Spearman rank correlation of rating with each feature, each over its own table."""
     return plan.rating_spearman(*_feature_tables(spark, tables))
 
 
@@ -125,22 +148,27 @@ def happiest_episodes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def character_lines_per_episode(spark: SparkSession, tables: str) -> DataFrame:
+    """Script lines per (episode, speaker); NULL episodes and stage directions form their own groups."""
     return chars.character_lines_per_episode(plan.distinct_lines(_lines(spark, tables), ("episode_id", "character_id")))
 
 
 def character_dialogue(spark: SparkSession, tables: str) -> DataFrame:
+    """Script lines and spoken words of every speaking character across all episodes."""
     return chars.character_dialogue(plan.distinct_lines(_lines(spark, tables), ("character_id", "word_count")))
 
 
 def character_episode_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of listed episodes in which each character speaks."""
     return chars.episodes_per(_lines(spark, tables), _episodes(spark, tables), "character_id")
 
 
 def location_episode_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of listed episodes in which each location is used."""
     return chars.episodes_per(_lines(spark, tables), _episodes(spark, tables), "location_id")
 
 
 def approx_character_episode_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated episodes per character with a fixed-size distinct-count sketch per character."""
     return chars.approx_episodes_per(_lines(spark, tables), _episodes(spark, tables), "character_id")
 
 
@@ -152,14 +180,17 @@ def approx_episode_locations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def character_happiness(spark: SparkSession, tables: str) -> DataFrame:
+    """Total lexicon happiness of everything each character says: ``character_id, Happiness``."""
     return chars.happiness_per(_lines(spark, tables), lexicon_entries(spark, tables), "character_id")
 
 
 def location_happiness(spark: SparkSession, tables: str) -> DataFrame:
+    """Total lexicon happiness of the dialogue spoken at each location: ``location_id, Happiness``."""
     return chars.happiness_per(_lines(spark, tables), lexicon_entries(spark, tables), "location_id")
 
 
 def script_line_orphans(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarantine of script lines the episode joins lose (unknown episode or speaker), with the reason."""
     lines = plan.distinct_lines(_lines(spark, tables), ("episode_id", "character_id"))
     return chars.script_line_orphans(lines, _episodes(spark, tables), _characters(spark, tables))
 
@@ -207,6 +238,7 @@ def read_script_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a script-lines CSV export (13 columns) by position, all strings, header dropped by value.
 
     Quoted fields may hold commas, doubled quotes and newlines; empty fields read as NULL.
+    
     """
     from tally.sources.csv import scan_csv_columns
 
@@ -255,6 +287,7 @@ def run_rating_correlations_job(
     ``episode_cast``, ``episode_dialogue``, ``episode_happiness`` and ``rating_correlations``
     under ``output_path`` as Parquet, replacing earlier output. The coefficients are computed
     from the written tables, which also cuts the lineage. Returns the coefficient table.
+    
     """
     episodes, lines, characters, lexicon = _load_inputs(
         spark, episodes_path, lines_path, characters_path, lexicon_path, input_format

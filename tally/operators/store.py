@@ -34,6 +34,7 @@ def current_version(spark: SparkSession, store: str) -> int | None:
 
 
 def is_applied(spark: SparkSession, store: str, batch_id: str) -> bool:
+    """True when a commit for ``batch_id`` exists."""
     commits = _read(spark, f"{store}/{COMMITS}")
     return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 

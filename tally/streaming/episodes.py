@@ -60,6 +60,7 @@ def start_episode_dialogue(
     spark: SparkSession, source: str, episodes: DataFrame, output: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start per-episode dialogue totals over script-line Parquet files landing in ``source``."""
     lines = _reader(spark, max_files_per_trigger).parquet(source)
     return _start(episode_dialogue_stream(lines, episodes), output, checkpoint, available_now)
 
@@ -68,14 +69,17 @@ def start_episode_happiness(
     spark: SparkSession, source: str, episodes: DataFrame, lexicon: DataFrame, output: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start per-episode happiness over script-line Parquet files landing in ``source``."""
     lines = _reader(spark, max_files_per_trigger).parquet(source)
     return _start(episode_happiness_stream(lines, episodes, lexicon), output, checkpoint, available_now)
 
 
 def read_episode_dialogue(spark: SparkSession, output: str, episodes: DataFrame) -> DataFrame:
+    """Current ``episode_id, imdb_rating, Total_spoken_words, Total_lines`` of a running stream."""
     latest = read_latest(spark, output, ["episode_id"], ["Total_spoken_words", "Total_lines"])
     return attach_rating(episodes, latest)
 
 
 def read_episode_happiness(spark: SparkSession, output: str, episodes: DataFrame) -> DataFrame:
+    """Current ``episode_id, imdb_rating, Happiness`` of a running stream."""
     return attach_rating(episodes, read_latest(spark, output, ["episode_id"], ["Happiness"]))

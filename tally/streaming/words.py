@@ -60,8 +60,10 @@ def start_word_index(
 
 
 def read_word_file_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current word-file counts of a running word stream: ``word, file, n``."""
     return read_latest(spark, f"{output}/counts", ["word", "file"], ["n"])
 
 
 def read_top_file_per_word(spark: SparkSession, output: str) -> DataFrame:
+    """The current top file per word of a running word stream: ``word, file, n``."""
     return read_latest(spark, f"{output}/top", ["word"], ["file", "n"]).select("word", "file", "n")
