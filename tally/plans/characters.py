@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_decimal
-from tally.plans.episodes import known_episode_lines
-from tally.plans.lexicon import distinct_line_scores
+from tally.plans.episodes import distinct_lines, known_episode_lines
+from tally.plans.lexicon import text_scores
 
 
 def character_lines_per_episode(lines: DataFrame) -> DataFrame:
@@ -44,12 +44,13 @@ def happiness_per(lines: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
 
     ``lines`` may hold copies of a line (same ``line_id``); each line counts once.
     """
-    return distinct_line_scores(lines.filter(F.col(key).isNotNull()), [key], lexicon, out="Happiness")
+    distinct = distinct_lines(lines.filter(F.col(key).isNotNull()), (key, "text"))
+    return text_scores(distinct, [key], lexicon, out="Happiness")
 
 
 def line_happiness(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``line_id, episode_id, happiness`` for every distinct line (copies count once)."""
-    return distinct_line_scores(lines, ["line_id", "episode_id"], lexicon, out="happiness")
+    return text_scores(distinct_lines(lines, ("episode_id", "text")), ["line_id", "episode_id"], lexicon, out="happiness")
 
 
 def script_line_orphans(lines: DataFrame, episodes: DataFrame, characters: DataFrame) -> DataFrame:

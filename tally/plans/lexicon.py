@@ -61,27 +61,3 @@ def text_scores(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame, text:
     scored = join_small(tokens, scores, "word", "left")
     return scored.groupBy(*keys).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias(out))
 
-
-def distinct_line_scores(
-    lines: DataFrame,
-    keys: Sequence[str],
-    lexicon: DataFrame,
-    line_id: str = "line_id",
-    text: str = "text",
-    out: str = "happiness",
-) -> DataFrame:
-    """Sum of token scores per ``keys`` over lines whose copies share ``line_id`` (and every field).
-
-    Equivalent to de-duplicating the lines and then calling :func:`text_scores`, without ever
-    shuffling the text: tokens are scored against the broadcast lexicon inside the scan's stage,
-    and only the hits, as (line id, token position, keys, score), are de-duplicated and summed.
-    Groups come from the distinct ``keys`` of the lines, so a group without hits scores 0.0;
-    NULL keys form groups of their own.
-    """
-    tokens = lines.select(line_id, *keys, F.posexplode(score_tokens(F.col(text))).alias("_pos", "word"))
-    scores = lexicon.filter(F.col("score").isNotNull()).select("word", "score")
-    hits = join_small(tokens, scores, "word", "inner").select(line_id, "_pos", *keys, "score").distinct()
-    sums = hits.groupBy(*keys).agg(F.sum("score").alias("_sum"))
-    groups = lines.select(*keys).distinct()
-    joined = groups.join(sums, [groups[k].eqNullSafe(sums[k]) for k in keys], "left")
-    return joined.select(*[groups[k] for k in keys], F.coalesce(F.col("_sum"), F.lit(0.0)).alias(out))

@@ -242,13 +242,17 @@ def test_small_relational_operators(spark):
     assert row.record.b == "m"
 
 
-def test_line_copies_score_once_without_shuffling_text(spark):
+
+def test_line_copies_score_once(spark):
+    from tally.plans import characters as ch
+
     lexicon = spark.createDataFrame([("love", 8.5), ("sad", 2.0)], "word string, score double")
     lines = spark.createDataFrame(
-        [(1, 1, "love sad love"), (1, 1, "love sad love"), (2, 1, "nothing"), (3, None, "sad"), (3, None, "sad"), (4, 2, None)],
-        "line_id bigint, episode_id bigint, text string",
+        [(1, 1, 7, "love sad love"), (1, 1, 7, "love sad love"), (2, 1, 7, "nothing"), (3, None, 8, "sad"),
+         (3, None, 8, "sad"), (4, 2, None, None)],
+        "line_id bigint, episode_id bigint, character_id bigint, text string",
     )
-    by_episode = {r.episode_id: r.happiness for r in lex.distinct_line_scores(lines, ["episode_id"], lexicon).collect()}
-    assert by_episode == {1: 19.0, None: 2.0, 2: 0.0}
-    by_line = {r.line_id: r.happiness for r in lex.distinct_line_scores(lines, ["line_id", "episode_id"], lexicon).collect()}
-    assert by_line == {1: 19.0, 2: 0.0, 3: 2.0, 4: 0.0}
+    by_line = {r.line_id: (r.episode_id, r.happiness) for r in ch.line_happiness(lines, lexicon).collect()}
+    assert by_line == {1: (1, 19.0), 2: (1, 0.0), 3: (None, 2.0), 4: (2, 0.0)}
+    by_character = {r.character_id: r.Happiness for r in ch.happiness_per(lines, lexicon, "character_id").collect()}
+    assert by_character == {7: 19.0, 8: 2.0}
