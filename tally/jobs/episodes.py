@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.config import checkpoint_root
 from tally.operators import stats
 from tally.operators.graph import comembership_pagerank
 from tally.operators.relational import first_rows
@@ -218,7 +219,9 @@ def rating_linear_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def rating_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted rating of every aligned episode with complete features, rated or not."""
-    features = episode_features(spark, tables).persist()
+    # One row per episode: checkpointed so the fit and the predictions share one computation.
+    checkpoint_root(spark)
+    features = episode_features(spark, tables).checkpoint()
     coefficients, _ = _fit(features)
     complete = features.dropna(subset=plan.ALL_FEATURES)
     if coefficients is None:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.config import checkpoint_root
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
 from tally.operators.relational import category_counts, distinct_copies
@@ -157,6 +158,8 @@ def rating_spearman(locations: DataFrame, cast: DataFrame, dialogue: DataFrame,
     """Spearman rank correlation of the rating with each of the seven features, each over its own table.
 
     The seven (rating, feature) pair sets are stacked and ranked together, keyed by feature.
+    The stacked pairs (one row per episode and feature) are checkpointed into the session's
+    checkpoint folder, so the ranking passes do not rescan the script lines.
     """
     tables = [
         (locations, ["num_locations"]),
@@ -173,4 +176,5 @@ def rating_spearman(locations: DataFrame, cast: DataFrame, dialogue: DataFrame,
                 F.col(name).cast("double").alias("x"),
             )
             stacked = pairs if stacked is None else stacked.unionByName(pairs)
-    return stats.spearman_by(stacked, "feature", "y", "x")
+    checkpoint_root(stacked.sparkSession)
+    return stats.spearman_by(stacked.checkpoint(), "feature", "y", "x")
