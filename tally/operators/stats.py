@@ -93,11 +93,14 @@ def average_rank_table(df: DataFrame, value: str, by: Sequence[str] = ()) -> Dat
         .sortWithinPartitions(*keys, value)
         .mapInPandas(_running_counts(keys, value), schema)
     )
-    # One row per (range partition, key): bounded by the partition count times the key count.
+    # One row per (range partition, key): at most the number of keys plus the number of
+    # partitions, since each partition holds one contiguous range of (key, value).
     sizes = local.groupBy("_part", *keys).agg(F.sum("_c").alias("_size"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", *keys, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), ["_part", *keys]).select(
+    if not keys:
+        offsets = F.broadcast(offsets)
+    return local.join(offsets, ["_part", *keys]).select(
         *keys, value, (F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0).alias("rank")
     )
 
