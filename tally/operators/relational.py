@@ -11,6 +11,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def join_aggregates(frames: Sequence[DataFrame], key: str | Sequence[str]) -> DataFrame:
+    """Aligns separately computed per-key tables in one row per key present in all of them.
+
+    Chained inner joins on ``key``; a key missing from any table is absent. Prefer one grouped
+    aggregate with several functions when the tables come from the same input: that reads the
+    input once instead of once per table.
+    """
+    if not frames:
+        raise ValueError("no tables to align")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.join(frame, key, "inner")
+    return out
+
+
 def drop_header_rows(df: DataFrame, col: str, header_value: str) -> DataFrame:
     """Drops rows where ``col`` equals the header text, and rows where it is NULL."""
     return df.filter(F.col(col) != F.lit(header_value))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tally.config import checkpoint_root
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
-from tally.operators.relational import category_counts, distinct_copies
+from tally.operators.relational import category_counts, distinct_copies, join_aggregates
 from tally.plans.lexicon import text_scores
 
 CAST_FEATURES = ["count", "female_characters", "male_characters"]
@@ -131,12 +131,8 @@ def happiness_per_word(dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
 
 def episode_features(locations: DataFrame, cast: DataFrame, dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
     """All features in one row per episode present in every feature table."""
-    return (
-        locations.join(cast.drop("imdb_rating"), "episode_id")
-        .join(dialogue.drop("imdb_rating"), "episode_id")
-        .join(happiness.drop("imdb_rating"), "episode_id")
-        .select("episode_id", "imdb_rating", *ALL_FEATURES)
-    )
+    tables = [locations, cast.drop("imdb_rating"), dialogue.drop("imdb_rating"), happiness.drop("imdb_rating")]
+    return join_aggregates(tables, "episode_id").select("episode_id", "imdb_rating", *ALL_FEATURES)
 
 
 def rating_vs(table: DataFrame, features: list[str]) -> DataFrame:
