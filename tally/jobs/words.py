@@ -104,35 +104,64 @@ def read_range_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_word_index(spark: SparkSession, store: str, batch_lines: DataFrame, batch_id: str) -> int:
-    """Merge the word-file counts of newly arrived files into a stored index and refresh the top files.
-
-    ``batch_lines`` holds ``file, line`` rows of the new files. The stored counts are summed by
-    (word, file); the top file is recomputed only for words the batch touches, from their
-    updated counts and their previous top row (counts only grow, so no other file can take the
-    lead). Old files are never reread. A batch id already applied is skipped. Returns the store
-    version holding the result.
+    """Merge the word-file counts of newly arrived files into a stored index; refresh their top files.
+
+    ``batch_lines`` holds ``file, line`` rows of the new files; old files are never reread. The
+    store keeps ``counts`` (word, file, n) and ``top`` (word, file, n) as a snapshot followed by
+    deltas: a batch appends only its own counts and the new top rows of the words it touches,
+    so the cost of a batch follows the batch, not the index. A touched word's new top file is
+    among its touched files (with their updated totals) and its previous top, because counts
+    only grow. A batch id already applied is skipped. Returns the store version holding the
+    result; :func:`compact_word_index` folds the deltas into a new snapshot.
     """
+    if store_ops.is_applied(spark, store, batch_id):
+        return store_ops.current_version(spark, store)
     batch = plan.word_file_counts(plan.corpus_tokens(batch_lines))
-
-    def build(current):
-        if current is None:
-            return {"counts": batch, "top": plan.top_file_per_word(batch)}
-        counts = current["counts"].unionByName(batch).groupBy("word", "file").agg(F.sum("n").alias("n"))
-        touched = counts.join(batch.select("word", "file"), ["word", "file"], "left_semi")
-        words_touched = batch.select("word").distinct()
-        previous_top = current["top"]
-        refreshed = plan.top_file_per_word(
-            touched.unionByName(previous_top.join(words_touched, "word", "left_semi"))
-        )
-        top = previous_top.join(words_touched, "word", "left_anti").unionByName(refreshed)
-        return {"counts": counts, "top": top}
-
-    return store_ops.apply_batch(spark, store, batch_id, build, ("counts", "top"))
+    version = store_ops.current_version(spark, store)
+    if version is None:
+        store_ops.commit(spark, store, {"counts": batch, "top": plan.top_file_per_word(batch)}, batch_id, 0)
+        return 0
+    pairs = batch.select("word", "file")
+    touched_words = batch.select("word").distinct()
+    history = store_ops.read_history(spark, store, "counts", version).select("word", "file", "n")
+    updated = (
+        history.join(pairs, ["word", "file"], "left_semi")
+        .unionByName(batch)
+        .groupBy("word", "file")
+        .agg(F.sum("n").alias("n"))
+    )
+    previous_top = _latest_top(spark, store, version).join(touched_words, "word", "left_semi")
+    refreshed = plan.top_file_per_word(updated.unionByName(previous_top))
+    base = store_ops.base_version(spark, store, version)
+    store_ops.commit(spark, store, {"counts": batch, "top": refreshed}, batch_id, version + 1, base=base)
+    return version + 1
+
+
+def _latest_top(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
+    top = store_ops.read_history(spark, store, "top", version)
+    latest = top.groupBy("word").agg(F.max_by(F.struct("file", "n"), "version").alias("_t"))
+    return latest.select("word", F.col("_t.file").alias("file"), F.col("_t.n").alias("n"))
 
 
 def read_word_index(spark: SparkSession, store: str) -> DataFrame:
     """The top file per word held by a stored index: ``word, file, n``."""
-    return store_ops.read_dataset(spark, store, "top").select("word", "file", "n")
+    return _latest_top(spark, store)
+
+
+def read_word_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The word-file counts held by a stored index: ``word, file, n``."""
+    history = store_ops.read_history(spark, store, "counts")
+    return history.groupBy("word", "file").agg(F.sum("n").alias("n"))
+
+
+def compact_word_index(spark: SparkSession, store: str) -> int:
+    """Fold the deltas of a stored index into a new snapshot version; returns that version."""
+    version = store_ops.current_version(spark, store)
+    if version is None or store_ops.base_version(spark, store, version) == version:
+        return version
+    datasets = {"counts": read_word_counts(spark, store), "top": read_word_index(spark, store)}
+    store_ops.commit(spark, store, datasets, f"compaction-of-{version}", version + 1)
+    return version + 1
 
 
 def run_word_index_job(spark: SparkSession, corpus_folder: str, output_path: str, num_files: int = 1) -> None:

@@ -1,10 +1,14 @@
-"""Snapshot tables that are updated by merging batches, idempotently.
+"""Tables that are updated by merging batches, idempotently.
 
 A store is a folder holding one or more Parquet datasets partitioned by ``version`` and a
-``commits`` dataset listing ``(batch_id, version)``. A version counts only once its commit row
-exists, and the commit row is written last, so a job lost halfway leaves an uncommitted
+``commits`` dataset listing ``(batch_id, version, base)``. A version counts only once its commit
+row exists, and the commit row is written last, so a job lost halfway leaves an uncommitted
 partition that the next attempt overwrites (dynamic partition overwrite). A batch whose id is
 already committed is skipped, so applying the same batch twice changes nothing.
+
+A version is either a snapshot (``base`` equals the version: it holds the whole table) or a
+delta on top of the snapshot ``base`` (the table is then the versions ``base`` .. ``version``
+read together, merged on read by the caller).
 """
 
 from __future__ import annotations
@@ -47,8 +51,31 @@ def read_dataset(spark: SparkSession, store: str, dataset: str, version: int | N
     return spark.read.parquet(f"{store}/{dataset}").filter(F.col("version") == version).drop("version")
 
 
-def commit(spark: SparkSession, store: str, datasets: dict[str, DataFrame], batch_id: str, version: int) -> None:
-    """Write ``datasets`` as ``version`` and then record the commit."""
+def base_version(spark: SparkSession, store: str, version: int) -> int:
+    """The snapshot version that ``version`` builds on (itself for a snapshot)."""
+    commits = spark.read.parquet(f"{store}/{COMMITS}")
+    row = commits.filter(F.col("version") == version).select("base").first()
+    return version if row is None or row["base"] is None else row["base"]
+
+
+def read_history(spark: SparkSession, store: str, dataset: str, version: int | None = None) -> DataFrame:
+    """Rows of ``dataset`` from its base snapshot up to ``version`` (default: latest), with ``version``."""
+    version = current_version(spark, store) if version is None else version
+    if version is None:
+        raise ValueError(f"store {store} has no committed version")
+    base = base_version(spark, store, version)
+    return spark.read.parquet(f"{store}/{dataset}").filter(F.col("version").between(base, version))
+
+
+def commit(
+    spark: SparkSession,
+    store: str,
+    datasets: dict[str, DataFrame],
+    batch_id: str,
+    version: int,
+    base: int | None = None,
+) -> None:
+    """Write ``datasets`` as ``version`` and then record the commit (a snapshot unless ``base`` is given)."""
     for name, frame in datasets.items():
         (
             frame.withColumn("version", F.lit(version))
@@ -57,7 +84,8 @@ def commit(spark: SparkSession, store: str, datasets: dict[str, DataFrame], batc
             .partitionBy("version")
             .parquet(f"{store}/{name}")
         )
-    marker = spark.createDataFrame([(batch_id, version)], "batch_id string, version int")
+    base = version if base is None else base
+    marker = spark.createDataFrame([(batch_id, version, base)], "batch_id string, version int, base int")
     marker.write.mode("append").parquet(f"{store}/{COMMITS}")
 
 

@@ -162,3 +162,31 @@ def test_whole_episode_job_from_csv_exports(spark, workdir):
     assert got["count"] == (None, 1)
     happiness = {r.episode_id: r.Happiness for r in spark.read.parquet(os.path.join(out, "episode_happiness")).collect()}
     assert happiness == {"1": 26.25, "2": 9.25, "3": 0.0}
+
+
+def test_incremental_word_index_equals_full_index(spark, workdir):
+    store_path = os.path.join(workdir, "words")
+    files = {
+        "a": ["moon moon sun", "star"],
+        "b": ["moon", "sun sun"],
+        "c": ["moon moon moon", "star star"],
+        "d": ["sun sun sun sun", "moon"],
+    }
+    rows = lambda names: spark.createDataFrame(
+        [(f, line) for f in names for line in files[f]], "file string, line string"
+    )
+    words.update_word_index(spark, store_path, rows(["a", "b"]), "first")
+    assert {r.word: (r.file, r.n) for r in words.read_word_index(spark, store_path).collect()} == {
+        "moon": ("a", 2), "sun": ("b", 2), "star": ("a", 1)}
+    words.update_word_index(spark, store_path, rows(["c"]), "second")
+    words.update_word_index(spark, store_path, rows(["c"]), "second")
+    words.update_word_index(spark, store_path, rows(["d"]), "third")
+    expected = {"moon": ("c", 3), "sun": ("d", 4), "star": ("c", 2)}
+    assert {r.word: (r.file, r.n) for r in words.read_word_index(spark, store_path).collect()} == expected
+    counts = {(r.word, r.file): r.n for r in words.read_word_counts(spark, store_path).collect()}
+    assert counts[("moon", "a")] == 2 and counts[("moon", "d")] == 1 and sum(counts.values()) == 17
+    version = words.compact_word_index(spark, store_path)
+    assert store.base_version(spark, store_path, version) == version
+    assert {r.word: (r.file, r.n) for r in words.read_word_index(spark, store_path).collect()} == expected
+    words.update_word_index(spark, store_path, rows(["a"]), "a-again")
+    assert {r.word: r.n for r in words.read_word_index(spark, store_path).collect()}["moon"] == 4
