@@ -52,8 +52,11 @@ def parsed_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reading_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Data lines that cannot be parsed, with the reason."""
-    return plan.reading_rejects(_digit_lines(spark, tables))
+    """Data lines that cannot be parsed, with the reason.
+
+    Lines are judged before de-duplication, so only the (rare) rejects are shuffled.
+    """
+    return plan.distinct_deliveries(plan.reading_rejects(plan.digit_lines(_lines(spark, tables))))
 
 
 def monthly_battery_stats(spark: SparkSession, tables: str) -> DataFrame:
