@@ -192,8 +192,7 @@ def location_happiness(spark: SparkSession, tables: str) -> DataFrame:
 
 def script_line_orphans(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine of script lines the episode joins lose (unknown episode or speaker), with the reason."""
-    lines = plan.distinct_lines(_lines(spark, tables), ("episode_id", "character_id"))
-    return chars.script_line_orphans(lines, _episodes(spark, tables), _characters(spark, tables))
+    return chars.script_line_orphans(_lines(spark, tables), _episodes(spark, tables), _characters(spark, tables))
 
 
 def character_cooccurrence_rank(spark: SparkSession, tables: str) -> DataFrame:

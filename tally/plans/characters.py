@@ -57,7 +57,8 @@ def script_line_orphans(lines: DataFrame, episodes: DataFrame, characters: DataF
     """``line_id, reason, episode_id, character_id`` for lines the episode joins lose.
 
     ``no_episode``: the episode is NULL or unknown; ``unknown_character``: a non-NULL speaker
-    missing from the characters. A line can carry both reasons.
+    missing from the characters. A line can carry both reasons. ``lines`` may hold copies of a
+    line: the anti-joins run first and only the (few) orphan rows are de-duplicated.
     """
     ids = lines.select("line_id", "episode_id", "character_id")
     no_episode = ids.join(episodes.select("episode_id"), "episode_id", "left_anti").withColumn(
@@ -69,4 +70,4 @@ def script_line_orphans(lines: DataFrame, episodes: DataFrame, characters: DataF
         .withColumn("reason", F.lit("unknown_character"))
     )
     cols = ["line_id", "reason", "episode_id", "character_id"]
-    return no_episode.select(cols).unionByName(unknown.select(cols))
+    return no_episode.select(cols).unionByName(unknown.select(cols)).distinct()
