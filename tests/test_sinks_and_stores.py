@@ -190,3 +190,17 @@ def test_incremental_word_index_equals_full_index(spark, workdir):
     assert {r.word: (r.file, r.n) for r in words.read_word_index(spark, store_path).collect()} == expected
     words.update_word_index(spark, store_path, rows(["a"]), "a-again")
     assert {r.word: r.n for r in words.read_word_index(spark, store_path).collect()}["moon"] == 4
+
+
+def test_command_line_word_index(spark, workdir):
+    from tally.__main__ import main
+
+    corpus = os.path.join(workdir, "corpus")
+    os.makedirs(corpus)
+    for name, text in {"a": "Sun sun moon\n", "b": "moon moon\n"}.items():
+        with open(os.path.join(corpus, name), "w") as handle:
+            handle.write(text)
+    out = os.path.join(workdir, "index")
+    main(["word-index", corpus, out])
+    (lines,) = read_parts(out)
+    assert lines == ["moon\t <b, 2>", "sun\t <a, 2>"]
