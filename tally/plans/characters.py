@@ -28,9 +28,18 @@ def character_dialogue(lines: DataFrame) -> DataFrame:
 
 
 def episodes_per(lines: DataFrame, episodes: DataFrame, key: str) -> DataFrame:
-    """``key, num_episodes``: distinct known episodes per non-NULL ``key``."""
-    known = known_episode_lines(lines.filter(F.col(key).isNotNull()), episodes)
-    return known.groupBy(key).agg(F.count_distinct("episode_id").alias("num_episodes"))
+    """``key, num_episodes``: distinct known episodes per non-NULL ``key``.
+
+    Lines are first reduced to distinct (key, episode) pairs, with a map-side partial step, so
+    the join with the episodes sees one row per pair however many lines a hot episode holds.
+    """
+    pairs = (
+        lines.filter(F.col(key).isNotNull() & F.col("episode_id").isNotNull())
+        .select(key, "episode_id")
+        .distinct()
+    )
+    known = known_episode_lines(pairs, episodes)
+    return known.groupBy(key).agg(F.count(F.lit(1)).alias("num_episodes"))
 
 
 def approx_episodes_per(lines: DataFrame, episodes: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
