@@ -45,3 +45,19 @@ def test_feature_tables_stay_in_the_jvm(spark, tables_small):
         episodes.script_line_orphans(spark, tables_small),
     ):
         assert no_python(plan_text(df))
+
+
+def test_size_checked_broadcast_falls_back_to_a_shuffle_join(spark):
+    from tally.operators.relational import join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(join_small(big, small, "k", max_rows=100))
+        fallback = join_small(big, small, "k", max_rows=10)
+        assert "BroadcastHashJoin" not in plan_text(fallback)
+        assert fallback.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
