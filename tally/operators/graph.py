@@ -75,4 +75,7 @@ def comembership_pagerank(
         dangling = summary["dangling"] or 0.0
         if summary["change"] < tol:
             break
-    return state.select(F.col("m").alias(member), "rank")
+    result = state.select(F.col("m").alias(member), "rank").checkpoint()
+    if previous is not None:
+        previous.unpersist()
+    return result
