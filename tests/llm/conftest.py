@@ -1,0 +1 @@
+from tests.conftest import spark, tables_small
