@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.config import materialize
-from tally.llm import byte_pairs, language, quality
+from tally.llm import byte_pairs, decontamination, language, ngram_join, quality
 from tally.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -43,3 +43,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, whole or edited: ``doc_id, item_id, score, first_word, last_word``."""
+    return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -115,5 +115,5 @@ def windows(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarra
         part = padded[keep + k]
         if k:
             part = np.where(keep + k < bounds[rows[keep] + 1], part, np.uint64(0))
-        total = mix(total + part) if k else part.copy()
-    return total, rows[keep], keep
+        total = mix(total) + part
+    return mix(total), rows[keep], keep
