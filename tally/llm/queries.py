@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.config import materialize
-from tally.llm import byte_pairs, decontamination, language, ngram_join, quality
+from tally.llm import byte_pairs, decontamination, language, line_dedup, ngram_join, quality, quality_rules
 from tally.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -53,3 +53,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, whole or edited: ``doc_id, item_id, score, first_word, last_word``."""
     return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts and verdicts of the quality rules for every document."""
+    judged = quality_rules.apply_rules(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one: ``doc_id, text, n_lines, n_dropped``."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
