@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tally.llm.texts import slices, word_bounds, word_hashes
 
@@ -39,12 +40,16 @@ def _distinct(values: np.ndarray, owner: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(owner[new], minlength=rows)
 
 
-def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key and ``stats``, the numbers named in ``STATISTICS`` for every whole text; a null text counts as empty."""
+def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``stats``, the numbers named in ``STATISTICS`` for every whole text; a null text counts as empty.
+
+    All other columns stay.
+    """
+    docs = docs.drop("stats")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, bounds in slices(batch, "text"):
+            for rows, data, bounds in slices(batch, text):
                 n = len(rows)
                 starts, ends, words = word_bounds(data, bounds)
                 hashes = word_hashes(data, starts, ends)
@@ -70,14 +75,10 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     share(_MARK) / size, share(_DIGIT) / size, np.bincount(owner[same], minlength=n) / many, _distinct(hashes, owner, n) / many,
                     1 - _distinct(lines, owner[first], n) / np.maximum(1, with_words), np.bincount(owner[ends_odd], minlength=n) / many,
                 ])
-                values = pa.array(stats.ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("key"), pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * stats.shape[1]), values)], ["key", "stats"]
-                )
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * stats.shape[1]), pa.array(stats.ravel()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "stats"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return named.mapInArrow(measure, f"key {kind}, stats array<double>").withColumnRenamed("key", key)
+    return docs.mapInArrow(measure, StructType(docs.schema.fields + [StructField("stats", ArrayType(DoubleType()))]))
 
 
 @dataclass
@@ -163,14 +164,17 @@ def isotonic(points: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.n
     return np.array([p for pool in pools for p in pool[2]]), np.array([pool[0] / pool[1] for pool in pools for _ in pool[2]])
 
 
-def score(stats: DataFrame, model: QualityModel, key: str = "doc_id") -> DataFrame:
-    """The key and ``score`` of every row of text statistics, 0 to 1; higher is likelier good text."""
-    shared = stats.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Replace ``stats`` by ``score``, 0 to 1; higher is likelier good text. All other columns stay."""
+    docs = docs.drop("score")
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(shared.value.score(_stats_of(batch)))], ["key", "score"])
+                scores = pa.array(shared.value.score(_stats_of(batch)))
+                rest = batch.drop_columns(["stats"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, scores], [*rest.schema.names, "score"])
 
-    kind = stats.schema[key].dataType.simpleString()
-    return stats.select(F.col(key).alias("key"), "stats").mapInArrow(apply, f"key {kind}, score double").withColumnRenamed("key", key)
+    rest = [field for field in docs.schema.fields if field.name != "stats"]
+    return docs.mapInArrow(apply, StructType([*rest, StructField("score", DoubleType())]))

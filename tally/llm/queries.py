@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.config import materialize
-from tally.llm import byte_pairs, decontamination, language, line_dedup, ngram_join, quality, quality_rules
+from tally.llm import byte_pairs, decontamination, language, line_dedup, ngram_join, personal_data, quality, quality_rules
 from tally.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -31,18 +31,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score the documents with a model learned from the labels that are not held out: ``doc_id, held_out, score, predicted``."""
-    stats = materialize(quality.text_statistics(docs), "text-statistics")
+def quality_model(stats: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Learn from the text statistics of labelled documents that are not held out."""
     known = labels.select("doc_id", "quality").filter(~held_out() & F.col("quality").isNotNull()).dropDuplicates(["doc_id"])
-    model = quality.fit(stats.join(known, "doc_id"))
-    return quality.score(stats, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
-    )
+    return quality.fit(stats.join(known, "doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    """Score every document: ``doc_id, held_out, score, predicted``, the last saying whether it is good enough."""
+    stats = materialize(quality.text_statistics(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "text-statistics")
+    scores = quality.score(stats, quality_model(stats, read_table(spark, folder, "labels")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +63,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one: ``doc_id, text, n_lines, n_dropped``."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the fixed patterns' spans, and all spans as text."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    counts = (F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS[:4]))
+    fixed, spans = personal_data.describe(F.col("fixed")), personal_data.describe(F.col("spans"))
+    return found.select("doc_id", *counts, F.sha2(fixed, 256).alias("base_sha256"), spans.alias("spans"))
