@@ -1,7 +1,7 @@
 """Command line: ``python -m tally <job> ...`` (or through ``spark-submit``).
 
 Jobs:
-  monthly-battery INPUT OUTPUT [--format text|parquet]
+  monthly-battery INPUT OUTPUT [--format text|parquet] [--header-rule digit|letter]
       Monthly max/mean/min battery level of raw device log lines; writes OUTPUT/stats as keyed
       JSON lines and OUTPUT/rejects with every unparseable data line and its reason.
   word-index CORPUS_FOLDER OUTPUT [--files K]
@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     monthly.add_argument("input")
     monthly.add_argument("output")
     monthly.add_argument("--format", default="text", choices=["text", "parquet"])
+    monthly.add_argument("--header-rule", default="digit", choices=["digit", "letter"])
     index = jobs.add_parser("word-index")
     index.add_argument("corpus")
     index.add_argument("output")
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "monthly-battery":
         from tally.jobs.readings import run_monthly_battery_job
 
-        run_monthly_battery_job(spark, args.input, args.output, input_format=args.format)
+        run_monthly_battery_job(spark, args.input, args.output, input_format=args.format, header_rule=args.header_rule)
     elif args.job == "word-index":
         from tally.jobs.words import run_word_index_job
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point (or a point and digits),
 # optional exponent; blanks around it are allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+DECIMAL_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # NaN spelled in any case, blanks allowed.
-NAN_PATTERN = r"^\s*(?i:nan)\s*$"
+NAN_PATTERN = r"\A\s*(?i:nan)\s*\z"
 
 
 def is_decimal(text: Column) -> Column:

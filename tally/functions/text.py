@@ -16,7 +16,8 @@ WORD_DELIMITERS = "[ \\t\\n\\r\\f]+"
 
 # A kept word: after lower-casing, an optional run of edge punctuation (ASCII punctuation,
 # inverted exclamation and question marks), ASCII letters only, then optional edge punctuation.
-WORD_TOKEN = "^[\\p{Punct}¡¿]*([a-z]+)[\\p{Punct}¡¿]*$"
+# \z is the very end; $ would also match before a final line terminator such as U+0085.
+WORD_TOKEN = "\\A[\\p{Punct}¡¿]*([a-z]+)[\\p{Punct}¡¿]*\\z"
 
 # Separators of the scorer: every character that Python's str.isspace() accepts, namely
 # tab, newline, vertical tab, form feed, carriage return, the separators 0x1C to 0x1F, space,

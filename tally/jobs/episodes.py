@@ -9,6 +9,7 @@ from tally.config import checkpoint_root
 from tally.operators import stats
 from tally.operators.graph import comembership_pagerank
 from tally.operators.relational import first_rows
+from tally.operators.sketches import approx_distinct
 from tally.plans import characters as chars
 from tally.plans import episodes as plan
 from tally.plans import lexicon as lex
@@ -113,23 +114,18 @@ def rating_vs_happiness(spark: SparkSession, tables: str) -> DataFrame:
     return plan.rating_vs(episode_happiness(spark, tables), ["Happiness"])
 
 
-def _feature_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return (
-        episode_locations(spark, tables),
-        episode_cast(spark, tables),
-        episode_dialogue(spark, tables),
-        episode_happiness(spark, tables),
-    )
+def _feature_tables(spark: SparkSession, tables: str) -> list[tuple[DataFrame, list[str]]]:
+    return plan.feature_tables(_episodes(spark, tables), _lines(spark, tables), _characters(spark, tables), lexicon_entries(spark, tables))
 
 
 def rating_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """The seven rating correlations: ``feature, pearson_r, n``."""
-    return plan.rating_correlations(*_feature_tables(spark, tables))
+    return plan.rating_correlations(_feature_tables(spark, tables))
 
 
 def episode_features(spark: SparkSession, tables: str) -> DataFrame:
     """All seven features of each episode present in every feature table, in one row."""
-    return plan.episode_features(*_feature_tables(spark, tables))
+    return plan.episode_features(_feature_tables(spark, tables))
 
 
 def feature_correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,7 +135,7 @@ def feature_correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def rating_spearman_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Spearman rank correlation of rating with each feature, each over its own table."""
-    return plan.rating_spearman(*_feature_tables(spark, tables))
+    return plan.rating_spearman(_feature_tables(spark, tables))
 
 
 def happiest_episodes(spark: SparkSession, tables: str) -> DataFrame:
@@ -176,7 +172,7 @@ def approx_character_episode_counts(spark: SparkSession, tables: str) -> DataFra
 def approx_episode_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Like episode_locations with a fixed-size distinct-count sketch per episode."""
     located = _lines(spark, tables).filter(F.col("episode_id").isNotNull() & F.col("location_id").isNotNull())
-    counts = located.groupBy("episode_id").agg(F.approx_count_distinct("location_id", 0.01).alias("num_locations"))
+    counts = located.groupBy("episode_id").agg(approx_distinct("location_id").alias("num_locations"))
     return plan.attach_rating(_episodes(spark, tables), counts)
 
 
@@ -302,6 +298,7 @@ def run_rating_correlations_job(
     }
     for name, table in features.items():
         table.write.mode("overwrite").parquet(f"{output_path}/{name}")
-    written = [spark.read.parquet(f"{output_path}/{name}") for name in features]
-    plan.rating_correlations(*written).write.mode("overwrite").parquet(f"{output_path}/rating_correlations")
+    names = (["num_locations"], plan.CAST_FEATURES, plan.DIALOGUE_FEATURES, ["Happiness"])
+    written = [(spark.read.parquet(f"{output_path}/{table}"), own) for table, own in zip(features, names)]
+    plan.rating_correlations(written).write.mode("overwrite").parquet(f"{output_path}/rating_correlations")
     return spark.read.parquet(f"{output_path}/rating_correlations")

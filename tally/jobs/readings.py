@@ -10,7 +10,7 @@ from tally.operators import store as store_ops
 from tally.plans import readings as plan
 from tally.sinks.text import write_keyed_json, write_lines
 from tally.sources.tables import read_table
-from tally.sources.text import scan_text_lines
+from tally.sources.text import scan_numbered_lines, scan_text_lines
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,30 +135,32 @@ def read_monthly_summary(spark: SparkSession, store: str) -> DataFrame:
     return summary.select("month", "max", (F.col("total") / F.col("n")).alias("avg"), "min", "total", "n")
 
 
+HEADER_RULES = {"digit": plan.digit_lines, "letter": plan.non_header_lines}
+
+
 def run_monthly_battery_job(
     spark: SparkSession,
     input_path: str,
     output_path: str,
     input_format: str = "text",
+    header_rule: str = "digit",
 ) -> None:
     """The whole monthly job: read raw log lines, write keyed JSON stats and the reject list.
 
     ``input_format='text'`` reads a folder of raw log files (one row per line, each file holding
     its lines once); ``'parquet'`` reads a table shaped like ``sensor_lines``, whose repeated
-    deliveries are removed. Writes ``{output_path}/stats`` (JSON lines) and
-    ``{output_path}/rejects`` (Parquet), replacing earlier output.
+    deliveries are removed. ``header_rule`` says which lines hold data: ``'digit'`` takes those that start with a
+    digit, ``'letter'`` all that are not empty and do not start with ``d``. Writes ``{output_path}/stats`` (JSON
+    lines) and ``{output_path}/rejects`` (Parquet, with file name and line number), replacing earlier output.
     """
+    is_data = HEADER_RULES[header_rule]
     if input_format == "text":
-        lines = scan_text_lines(spark, input_path).withColumn("line_no", F.lit(None).cast("bigint"))
-        data = plan.digit_lines(lines)
+        accepted = plan.parse_readings(is_data(scan_text_lines(spark, input_path).withColumn("line_no", F.lit(None).cast("bigint"))))
+        rejects = plan.reading_rejects(is_data(scan_numbered_lines(spark, input_path)))
     elif input_format == "parquet":
-        lines = spark.read.parquet(input_path).select("file_name", "line_no", "line")
-        data = plan.distinct_deliveries(plan.digit_lines(lines))
+        data = is_data(spark.read.parquet(input_path).select("file_name", "line_no", "line"))
+        accepted, rejects = (plan.distinct_deliveries(part) for part in (plan.parse_readings(data), plan.reading_rejects(data)))
     else:
         raise ValueError(f"unknown input format {input_format!r}")
-    data = data.persist()
-    try:
-        write_keyed_json(plan.monthly_stats(plan.parse_readings(data)), "month", f"{output_path}/stats", mode="overwrite")
-        plan.reading_rejects(data).write.mode("overwrite").parquet(f"{output_path}/rejects")
-    finally:
-        data.unpersist()
+    write_keyed_json(plan.monthly_stats(accepted), "month", f"{output_path}/stats", mode="overwrite")
+    rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")

@@ -75,6 +75,8 @@ def comembership_pagerank(
         dangling = summary["dangling"] or 0.0
         if summary["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} iterations (last change {summary['change']:.3g})")
     result = state.select(F.col("m").alias(member), "rank").checkpoint()
     if previous is not None:
         previous.unpersist()

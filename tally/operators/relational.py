@@ -1,4 +1,4 @@
-"""Generic relational operators: keyed de-duplication, keyed top-1, size-checked joins, ordering."""
+"""Generic relational operators: keyed de-duplication, keyed top-1, ordering."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def join_aggregates(frames: Sequence[DataFrame], key: str | Sequence[str]) -> DataFrame:
     """Aligns separately computed per-key tables in one row per key present in all of them.
@@ -73,36 +70,6 @@ def argmax_by_key(
     return df.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only after checking its size.
-
-    The row count of ``small`` is measured first; when it is within ``max_rows`` the side is
-    broadcast and ``big`` is never shuffled for the join. Otherwise the join is left to Spark's
-    sort-merge join with adaptive skew handling.
-    """
-    if row_count_at_most(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
-def sort_by_key(df: DataFrame, key: str, num_partitions: int | None = None) -> DataFrame:
-    """Total ascending order by ``key``: a sampled range partitioning, then a sort per partition."""
-    if num_partitions is None:
-        return df.orderBy(F.col(key).asc())
-    return df.repartitionByRange(num_partitions, F.col(key).asc()).sortWithinPartitions(key)
-
-
 def first_rows(df: DataFrame, order_by: Sequence[Column], n: int = 20, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order, numbered 1.. in ``rank_col``.
 

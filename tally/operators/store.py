@@ -15,18 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.config import path_exists
+
 COMMITS = "commits"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The dataset at ``path``, or None when nothing was written there; a damaged one is an error."""
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def current_version(spark: SparkSession, store: str) -> int | None:

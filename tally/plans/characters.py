@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_decimal
-from tally.plans.episodes import distinct_lines, known_episode_lines
-from tally.plans.lexicon import text_scores
+from tally.operators.sketches import approx_distinct
+from tally.plans.episodes import known_episode_lines
+from tally.plans.lexicon import line_scores
 
 
 def character_lines_per_episode(lines: DataFrame) -> DataFrame:
@@ -42,10 +43,10 @@ def episodes_per(lines: DataFrame, episodes: DataFrame, key: str) -> DataFrame:
     return known.groupBy(key).agg(F.count(F.lit(1)).alias("num_episodes"))
 
 
-def approx_episodes_per(lines: DataFrame, episodes: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
-    """Like :func:`episodes_per` with a fixed-size HyperLogLog++ sketch per key."""
+def approx_episodes_per(lines: DataFrame, episodes: DataFrame, key: str) -> DataFrame:
+    """Like :func:`episodes_per` with a fixed-size distinct-count sketch per key."""
     known = known_episode_lines(lines.filter(F.col(key).isNotNull()), episodes)
-    return known.groupBy(key).agg(F.approx_count_distinct("episode_id", rsd).alias("num_episodes"))
+    return known.groupBy(key).agg(approx_distinct("episode_id").alias("num_episodes"))
 
 
 def happiness_per(lines: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
@@ -53,13 +54,13 @@ def happiness_per(lines: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
 
     ``lines`` may hold copies of a line (same ``line_id``); each line counts once.
     """
-    distinct = distinct_lines(lines.filter(F.col(key).isNotNull()), (key, "text"))
-    return text_scores(distinct, [key], lexicon, out="Happiness")
+    scores = line_scores(lines.filter(F.col(key).isNotNull()), [key], lexicon)
+    return scores.groupBy(key).agg(F.sum("happiness").alias("Happiness"))
 
 
 def line_happiness(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``line_id, episode_id, happiness`` for every distinct line (copies count once)."""
-    return text_scores(distinct_lines(lines, ("episode_id", "text")), ["line_id", "episode_id"], lexicon, out="happiness")
+    return line_scores(lines, ["episode_id"], lexicon)
 
 
 def script_line_orphans(lines: DataFrame, episodes: DataFrame, characters: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ partial aggregation keeps a hot episode, character or location cheap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tally.config import checkpoint_root
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
 from tally.operators.relational import category_counts, distinct_copies, join_aggregates
-from tally.plans.lexicon import text_scores
+from tally.plans.lexicon import line_scores
 
 CAST_FEATURES = ["count", "female_characters", "male_characters"]
 DIALOGUE_FEATURES = ["Total_spoken_words", "Total_lines"]
@@ -107,10 +109,19 @@ def episode_dialogue(episodes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def episode_happiness(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``episode_id, imdb_rating, Happiness``: lexicon score of all distinct lines of the episode."""
-    scores = text_scores(distinct_lines(lines, ("episode_id", "text")), ["episode_id"], lexicon, out="Happiness")
+    scores = line_scores(lines, ["episode_id"], lexicon).groupBy("episode_id").agg(F.sum("happiness").alias("Happiness"))
     return attach_rating(episodes, scores)
 
 
+def episode_speech(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The columns of :func:`episode_dialogue` and :func:`episode_happiness` from one pass over the lines."""
+    spoken = lines.select("line_id", "episode_id", "text", parse_decimal(F.col("word_count")).alias("words"))
+    totals = line_scores(spoken, ["episode_id", "words"], lexicon).groupBy("episode_id").agg(
+        F.sum("words").alias("Total_spoken_words"), F.count(F.lit(1)).alias("Total_lines"), F.sum("happiness").alias("Happiness")
+    )
+    return attach_rating(episodes, totals)
+
+
 def happiness_per_word(dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
     """``episode_id, imdb_rating, Happiness, Total_spoken_words, happiness_per_word``.
 
@@ -129,10 +140,20 @@ def happiness_per_word(dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
     )
 
 
-def episode_features(locations: DataFrame, cast: DataFrame, dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
+def feature_tables(episodes: DataFrame, lines: DataFrame, characters: DataFrame, lexicon: DataFrame) -> list[tuple[DataFrame, list[str]]]:
+    """The feature tables, each with ``episode_id`` and ``imdb_rating``, and the features that they hold."""
+    return [
+        (episode_locations(episodes, lines), ["num_locations"]),
+        (episode_cast(episodes, lines, characters), CAST_FEATURES),
+        (episode_speech(episodes, lines, lexicon), [*DIALOGUE_FEATURES, "Happiness"]),
+    ]
+
+
+def episode_features(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """All features in one row per episode present in every feature table."""
-    tables = [locations, cast.drop("imdb_rating"), dialogue.drop("imdb_rating"), happiness.drop("imdb_rating")]
-    return join_aggregates(tables, "episode_id").select("episode_id", "imdb_rating", *ALL_FEATURES)
+    (first, _), *rest = tables
+    aligned = join_aggregates([first, *(table.drop("imdb_rating") for table, _ in rest)], "episode_id")
+    return aligned.select("episode_id", "imdb_rating", *ALL_FEATURES)
 
 
 def rating_vs(table: DataFrame, features: list[str]) -> DataFrame:
@@ -140,29 +161,18 @@ def rating_vs(table: DataFrame, features: list[str]) -> DataFrame:
     return stats.pearson(table, "imdb_rating", features)
 
 
-def rating_correlations(locations: DataFrame, cast: DataFrame, dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
+def rating_correlations(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """The seven rating correlations, each over its own feature table: ``feature, pearson_r, n``."""
-    return (
-        rating_vs(locations, ["num_locations"])
-        .unionByName(rating_vs(cast, CAST_FEATURES))
-        .unionByName(rating_vs(dialogue, DIALOGUE_FEATURES))
-        .unionByName(rating_vs(happiness, ["Happiness"]))
-    )
+    return reduce(DataFrame.unionByName, (rating_vs(table, names) for table, names in tables))
 
 
-def rating_spearman(locations: DataFrame, cast: DataFrame, dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
+def rating_spearman(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Spearman rank correlation of the rating with each of the seven features, each over its own table.
 
     The seven (rating, feature) pair sets are stacked and ranked together, keyed by feature.
     The stacked pairs (one row per episode and feature) are checkpointed into the session's
     checkpoint folder, so the ranking passes do not rescan the script lines.
     """
-    tables = [
-        (locations, ["num_locations"]),
-        (cast, CAST_FEATURES),
-        (dialogue, DIALOGUE_FEATURES),
-        (happiness, ["Happiness"]),
-    ]
     stacked = None
     for table, names in tables:
         for name in names:

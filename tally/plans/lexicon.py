@@ -2,8 +2,8 @@
 
 A token scores the score of the exactly equal lexicon word (case and punctuation matter); misses
 and NULL scores add 0, and a text scores the sum over its whitespace-separated tokens, so the
-score grows with length. The lexicon is a word list; it is joined to the tokens as a broadcast
-after its row count has been checked, so the token side is never shuffled for the lookup.
+score grows with length. The lexicon is a word list, small enough for Spark to broadcast by its own size
+estimate; the token side is then never shuffled for the lookup.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tally.functions.numbers import parse_decimal
 from tally.functions.text import score_tokens
-from tally.operators.relational import join_small
 
 
 def lexicon_entries(raw: DataFrame, word: str = "word", score: str = "happiness_average", order: str = "line_no") -> DataFrame:
@@ -50,14 +49,29 @@ def lexicon_duplicate_words(raw: DataFrame, word: str = "word", score: str = "ha
     )
 
 
+def token_scores(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame, text: str = "text") -> DataFrame:
+    """``keys, at, score``: one row per token with its place in the text; a text without tokens has one row of NULLs."""
+    tokens = texts.select(*keys, F.posexplode_outer(score_tokens(F.col(text))).alias("at", "word"))
+    scores = lexicon.filter(F.col("score").isNotNull()).select("word", "score")
+    return tokens.join(scores, "word", "left").select(*keys, "at", "score")
+
+
 def text_scores(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame, text: str = "text", out: str = "happiness") -> DataFrame:
     """Sum of token scores per ``keys``: one row per key present in ``texts``, 0.0 without hits.
 
     ``keys`` may identify a line or any group of lines (an episode, a character). NULL or
     blank text contributes 0.
     """
-    tokens = texts.select(*keys, F.explode_outer(score_tokens(F.col(text))).alias("word"))
-    scores = lexicon.filter(F.col("score").isNotNull()).select("word", "score")
-    scored = join_small(tokens, scores, "word", "left")
-    return scored.groupBy(*keys).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias(out))
+    return token_scores(texts, keys, lexicon, text).groupBy(*keys).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias(out))
 
+
+def line_scores(lines: DataFrame, keys: Sequence[str], lexicon: DataFrame, out: str = "happiness") -> DataFrame:
+    """``line_id, keys, out``: the score of each script line, whose copies (same ``line_id``) count once.
+
+    Copies are scored too and the sum is divided by their number, so that only small rows per line are
+    shuffled and never a text. ``keys`` are other columns that copies share.
+    """
+    columns = ["line_id", *(k for k in keys if k != "line_id")]
+    copies = F.count_if(F.coalesce(F.col("at"), F.lit(0)) == 0)
+    total = F.coalesce(F.sum("score") / copies, F.lit(0.0))
+    return token_scores(lines, columns, lexicon).groupBy(*columns).agg(total.alias(out))

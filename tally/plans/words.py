@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import word_tokens
 from tally.operators.relational import argmax_by_key
+from tally.operators.sketches import approx_distinct
 
 
 def top_level_files(corpus_lines: DataFrame, folder: str = "corpus") -> DataFrame:
@@ -57,13 +58,9 @@ def word_file_spread(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.count(F.lit(1)).alias("num_files"))
 
 
-def approx_distinct_words_per_file(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated vocabulary size per file with a HyperLogLog++ sketch per file: ``file, num_words``.
-
-    Each file keeps a sketch of fixed size (set by ``rsd``, the relative standard deviation),
-    merged across partitions; small vocabularies are counted exactly by the sparse encoding.
-    """
-    return tokens.groupBy("file").agg(F.approx_count_distinct("word", rsd).alias("num_words"))
+def approx_distinct_words_per_file(tokens: DataFrame) -> DataFrame:
+    """Estimated vocabulary size per file from a sketch of fixed size, merged across partitions: ``file, num_words``."""
+    return tokens.groupBy("file").agg(approx_distinct("word").alias("num_words"))
 
 
 def word_index_lines(top: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.config import path_exists
+
 BATCH = "batch_id"
 
 
@@ -29,11 +30,17 @@ def read_latest(
 
     None when nothing has been written yet.
     """
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, f"{path}/{BATCH}=*"):
         return None
+    log = spark.read.parquet(path)
     if before is not None:
         log = log.filter(F.col(BATCH) < before)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_result(spark: SparkSession, path: str, schema: str, keys: int = 1) -> DataFrame:
+    """Current value per key with the columns of ``schema``, whose first ``keys`` are the key; empty before the first write."""
+    empty = spark.createDataFrame([], schema)
+    latest = read_latest(spark, path, empty.columns[:keys], empty.columns[keys:])
+    return empty if latest is None else latest.select(empty.columns)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tally.functions.numbers import parse_decimal
 from tally.plans.episodes import attach_rating, known_episode_lines
 from tally.plans.lexicon import text_scores
-from tally.streaming.changelog import read_latest, write_changes
+from tally.streaming.changelog import read_result, write_changes
 
 LINE_SCHEMA = (
     "line_id bigint, episode_id bigint, line_number bigint, raw_text string, offset_ms bigint, "
@@ -76,10 +76,9 @@ def start_episode_happiness(
 
 def read_episode_dialogue(spark: SparkSession, output: str, episodes: DataFrame) -> DataFrame:
     """Current ``episode_id, imdb_rating, Total_spoken_words, Total_lines`` of a running stream."""
-    latest = read_latest(spark, output, ["episode_id"], ["Total_spoken_words", "Total_lines"])
-    return attach_rating(episodes, latest)
+    return attach_rating(episodes, read_result(spark, output, "episode_id long, Total_spoken_words double, Total_lines long"))
 
 
 def read_episode_happiness(spark: SparkSession, output: str, episodes: DataFrame) -> DataFrame:
     """Current ``episode_id, imdb_rating, Happiness`` of a running stream."""
-    return attach_rating(episodes, read_latest(spark, output, ["episode_id"], ["Happiness"]))
+    return attach_rating(episodes, read_result(spark, output, "episode_id long, Happiness double"))

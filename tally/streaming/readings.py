@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans import readings as plan
-from tally.streaming.changelog import read_latest, write_changes
+from tally.streaming.changelog import read_result, write_changes
 
 SENSOR_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
-SUMMARY = ["max", "min", "total", "n"]
+SUMMARY_SCHEMA = "month string, max double, min double, total double, n long"
 
 
-def monthly_summary_stream(lines: DataFrame, dedup_horizon: str = "7 days") -> DataFrame:
+def monthly_summary_stream(lines: DataFrame) -> DataFrame:
     """Streaming per-month ``max, min, total, n`` over arriving raw log lines.
 
-    Copies of a line are identical, arrival time included, so a line is de-duplicated by
-    (file_name, line_no) within ``dedup_horizon`` of arrival time and its state is then dropped.
-    The months themselves are not windowed: a reading that arrives long after it was taken
-    still counts in its month.
+    A line counts once by (file_name, line_no), however late it or its copies arrive. The keys of all lines seen stay in
+    the state store, which grows with the log: give the session the RocksDB state store, which keeps them on disk.
     """
-    once = lines.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    once = lines.dropDuplicates(["file_name", "line_no"])
     readings = plan.parse_readings(plan.digit_lines(once.select("file_name", "line_no", "line")))
     return plan.partial_stats(readings, keys=("month",))
 
@@ -50,5 +48,5 @@ def start_monthly_stats(
 
 def read_monthly_stats(spark: SparkSession, output: str) -> DataFrame:
     """The running result: ``month, max, avg, min``."""
-    latest = read_latest(spark, output, ["month"], SUMMARY)
+    latest = read_result(spark, output, SUMMARY_SCHEMA)
     return latest.select("month", "max", (F.col("total") / F.col("n")).alias("avg"), "min")

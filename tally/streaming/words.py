@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tally.plans import words as plan
-from tally.streaming.changelog import read_latest, write_changes
+from tally.streaming.changelog import read_latest, read_result, write_changes
 
 CORPUS_SCHEMA = "path string, line_no bigint, line string"
 
@@ -61,9 +61,9 @@ def start_word_index(
 
 def read_word_file_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current word-file counts of a running word stream: ``word, file, n``."""
-    return read_latest(spark, f"{output}/counts", ["word", "file"], ["n"])
+    return read_result(spark, f"{output}/counts", "word string, file string, n long", keys=2)
 
 
 def read_top_file_per_word(spark: SparkSession, output: str) -> DataFrame:
     """The current top file per word of a running word stream: ``word, file, n``."""
-    return read_latest(spark, f"{output}/top", ["word"], ["file", "n"]).select("word", "file", "n")
+    return read_result(spark, f"{output}/top", "word string, file string, n long")

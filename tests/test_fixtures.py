@@ -167,13 +167,8 @@ def test_episode_features(show):
 
 def test_rating_correlations(show):
     episodes, lines, characters, lexicon = show
-    tables = (
-        ep.episode_locations(episodes, lines),
-        ep.episode_cast(episodes, lines, characters),
-        ep.episode_dialogue(episodes, lines),
-        ep.episode_happiness(episodes, lines, lexicon),
-    )
-    got = {r.feature: (r.pearson_r, r.n) for r in ep.rating_correlations(*tables).collect()}
+    tables = ep.feature_tables(episodes, lines, characters, lexicon)
+    got = {r.feature: (r.pearson_r, r.n) for r in ep.rating_correlations(tables).collect()}
     assert got["num_locations"] == (pytest.approx(1.0), 2)
     assert got["count"] == (None, 1) and got["female_characters"] == (None, 1) and got["male_characters"] == (None, 1)
     assert got["Total_spoken_words"] == (pytest.approx(1.0), 2)

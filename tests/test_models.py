@@ -107,6 +107,24 @@ def test_heavy_hitters_exact_counts(spark):
     assert [r for r, _, _ in got] == list(range(1, 21))
 
 
+def test_heavy_hitters_of_equally_frequent_values(spark):
+    df = spark.range(5000).select(F.format_string("w%05d", "id").alias("word")).repartition(3)
+    assert [(r["rank"], r.word, r.n) for r in heavy_hitters(df, "word", k=100).collect()] == [(i + 1, f"w{i:05d}", 1) for i in range(100)]
+
+
+def test_pagerank_that_does_not_converge_is_an_error(spark):
+    pairs = spark.createDataFrame([(g, m) for g in range(4) for m in range(g, g + 3)], "g long, m long")
+    with pytest.raises(RuntimeError, match="not converged"):
+        comembership_pagerank(pairs, "g", "m", max_iter=2)
+
+
+def test_small_distinct_counts_are_exact(spark, tables_small):
+    pairs = [(jobs.approx_character_episode_counts, jobs.character_episode_counts, "character_id", "num_episodes"), (jobs.approx_episode_locations, jobs.episode_locations, "episode_id", "num_locations")]
+    for approximate, exact, key, value in pairs:
+        got, want = ({r[key]: r[value] for r in query(spark, tables_small).collect()} for query in (approximate, exact))
+        assert got.keys() == want.keys() and all(abs(got[k] - n) <= 0.05 * n for k, n in want.items())
+
+
 def test_approx_distinct_within_tolerance(spark):
     rows = [("f1", f"w{i}") for i in range(3000)] + [("f2", "a"), ("f2", "b"), ("f2", "a")]
     df = spark.createDataFrame(rows, "file string, word string")
@@ -130,10 +148,17 @@ def test_quantiles_within_rank_tolerance(spark):
         assert positions.size and min(abs(positions - exact_rank)) <= max(1, math.ceil(0.01 * n))
 
 
-def test_linear_model_rows(spark, tables_small):
-    rows = {r.term: r for r in jobs.rating_linear_model(spark, tables_small).collect()}
-    assert list(rows) == jobs.MODEL_TERMS
-    assert len({r.n for r in rows.values()}) == 1
+def test_linear_model_equals_numpy(spark, tables_medium):
+    features = jobs.episode_features(spark, tables_medium).toPandas().dropna(subset=jobs.plan.ALL_FEATURES).set_index("episode_id")
+    rated = features.dropna()
+    design = lambda rows: np.column_stack([np.ones(len(rows)), rows[jobs.plan.ALL_FEATURES].to_numpy(float)])
+    beta = np.linalg.lstsq(design(rated), rated["imdb_rating"].to_numpy(float), rcond=None)[0]
+    rows = {r.term: r for r in jobs.rating_linear_model(spark, tables_medium).collect()}
+    assert list(rows) == jobs.MODEL_TERMS and {r.n for r in rows.values()} == {len(rated)}
+    if len(rated) > len(beta) and rows["intercept"].coefficient is not None:
+        assert [r.coefficient for r in rows.values()] == pytest.approx(beta, rel=1e-6, abs=1e-9)
+        predicted = {r.episode_id: r.predicted_rating for r in jobs.rating_predictions(spark, tables_medium).collect()}
+        assert predicted == pytest.approx(dict(zip(features.index.tolist(), design(features) @ beta)), rel=1e-6)
 
 
 def test_predictions_cover_unrated_episodes(spark, tables_small):

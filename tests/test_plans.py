@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from tally.jobs import episodes, readings, words
 
@@ -47,17 +48,12 @@ def test_feature_tables_stay_in_the_jvm(spark, tables_small):
         assert no_python(plan_text(df))
 
 
-def test_size_checked_broadcast_falls_back_to_a_shuffle_join(spark):
-    from tally.operators.relational import join_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(50).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan_text(join_small(big, small, "k", max_rows=100))
-        fallback = join_small(big, small, "k", max_rows=10)
-        assert "BroadcastHashJoin" not in plan_text(fallback)
-        assert fallback.count() == 50
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+def test_no_text_is_shuffled_for_happiness(spark, tables_small):
+    for query in (episodes.episode_happiness, episodes.character_happiness, episodes.location_happiness, episodes.line_happiness):
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan_text(query(spark, tables_small)))
+        assert keys and not any("text#" in key for key in keys)
+
+
+def test_episode_features_scan_the_script_three_times(spark, tables_small):
+    text = plan_text(episodes.episode_features(spark, tables_small))
+    assert text.count("script_lines.parquet") <= 3

@@ -4,8 +4,10 @@ import json
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tally.config import scratch_path
 from tally.jobs import readings, words
 from tally.operators import store
 from tally.sinks.text import write_range_files, write_sorted_single_file
@@ -118,7 +120,10 @@ def test_whole_monthly_job_from_text_files(spark, workdir):
     (lines,) = read_parts(os.path.join(out, "stats")) or [[]]
     assert lines == ['"01/2018"\t{"max": 5.0, "avg": 4.0, "min": 3.0}']
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
-    assert [(r.line, r.reason) for r in rejects] == [("2018-01-03,1", "short_row")]
+    assert [(r.file_name, r.line_no, r.line, r.reason) for r in rejects] == [("device_1.csv", 6, "2018-01-03,1", "short_row")]
+    readings.run_monthly_battery_job(spark, logs, out, header_rule="letter")
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert sorted((r.line_no, r.line) for r in rejects) == [(4, "#x"), (6, "2018-01-03,1")]
 
 
 def test_whole_word_job_from_folder(spark, workdir):
@@ -204,3 +209,22 @@ def test_command_line_word_index(spark, workdir):
     main(["word-index", corpus, out])
     (lines,) = read_parts(out)
     assert lines == ["moon\t <b, 2>", "sun\t <a, 2>"]
+
+
+def test_a_damaged_commit_table_is_an_error(spark, workdir):
+    folder = os.path.join(workdir, "store", "commits")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.parquet"), "w") as handle:
+        handle.write("not a table")
+    with pytest.raises(Exception):
+        store.current_version(spark, os.path.join(workdir, "store"))
+    assert store.current_version(spark, os.path.join(workdir, "nothing")) is None
+
+
+def test_scratch_space_needs_a_shared_folder():
+    class Session:  # stands for a session without any checkpoint folder
+        conf = {}
+        sparkContext = type("Context", (), {"getCheckpointDir": lambda self: None})()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(Session(), "x")

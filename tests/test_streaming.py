@@ -81,3 +81,16 @@ def test_episode_streams_count_copies_once(spark, workdir):
         else:
             got = {r.episode_id: r.Happiness for r in stream_episodes.read_episode_happiness(spark, out, episodes).collect()}
             assert got == {1: 17.0, 2: 2.0}
+
+
+def test_late_lines_count_and_an_unwritten_stream_is_empty(spark, workdir):
+    landing, out, ckpt = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
+    assert stream_readings.read_monthly_stats(spark, out).count() == 0
+    assert stream_words.read_top_file_per_word(spark, out).count() == 0
+    when = dt.datetime(2018, 5, 20, 12)
+    for days, value in ((0, 1.0), (10, 7.0)):  # the second line arrives after newer ones, ten days behind
+        row = (f"f{days}", 1, f"2018-01-01 00:00,,,,,,,,{value}", when - dt.timedelta(days=days))
+        spark.createDataFrame([row, row], stream_readings.SENSOR_SCHEMA).write.mode("append").parquet(landing)
+        stream_readings.start_monthly_stats(spark, landing, out, ckpt).awaitTermination()
+    (row,) = stream_readings.read_monthly_stats(spark, out).collect()
+    assert (row.max, row.avg, row.min) == (7.0, 4.0, 1.0)
