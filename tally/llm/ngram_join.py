@@ -11,7 +11,7 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
    search (DivideSkip). Queries are the hub and each document that does not link with it: all that do are in
    one group already, so links among them add nothing.
 
-Shingles move as packed 64-bit hashes. Those that more than one in ``COMMON`` documents hold skip the
+Shingles move as packed 48-bit hashes. Those that more than one in ``COMMON`` documents hold skip the
 buckets, so that no bucket gathers a list as long as the table.
 """
 
@@ -36,7 +36,7 @@ COMMON = 50
 BLOCK = 512
 COUNT, FOUND, SIZES = 0, 1, 2  # kinds of packets: shingles to count, counted shingles, set sizes
 PACKET = "bucket int, kind int, keys binary, counts binary, shingles binary, spread binary"
-_MOST = np.uint32(0xFFFFFFFF)
+MANY = 65534  # documents that hold a shingle are counted up to here
 
 
 def distinct_shingles(batch: pa.RecordBatch, text: str, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -75,6 +75,22 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(often.toArrow().column("shingle").to_numpy().view(np.uint64))
 
 
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    shingles = np.zeros((len(packed) // 6, 8), np.uint8)
+    shingles[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return shingles.view(np.uint64).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Keys as steps from one to the next, which compress well where a table is in order of its key."""
+    return np.diff(keys, prepend=0).tobytes()
+
+
 def _packets(kind: int, bucket: np.ndarray, owner: np.ndarray, keys: np.ndarray, shingles: np.ndarray, spread: np.ndarray | None = None) -> pa.RecordBatch:
     """One packet for each bucket, with its shingles by document. ``owner`` holds places in ``keys``."""
     order = np.argsort(owner.astype(np.uint16) if len(keys) <= 65536 else owner, kind="stable")
@@ -88,9 +104,9 @@ def _packets(kind: int, bucket: np.ndarray, owner: np.ndarray, keys: np.ndarray,
     edges = np.append(starts, len(order))
     for first, n in zip(groups.tolist(), sizes.tolist()):
         low, high = edges[first], edges[first + n]
-        pieces["keys"].append(names[first : first + n].tobytes())
+        pieces["keys"].append(_pack_keys(names[first : first + n]))
         pieces["counts"].append(counts[first : first + n].tobytes())
-        pieces["shingles"].append(shingles[low:high].tobytes())
+        pieces["shingles"].append(_pack(shingles[low:high]))
         pieces["spread"].append(b"" if spread is None else spread[low:high].tobytes())
     return _batch(kind, bucket[starts[groups]], pieces)
 
@@ -108,14 +124,16 @@ def _home(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _read(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys, counts, shingles and spread of all packets of a kind."""
     rows = table.filter(pc.equal(table.column("kind"), kind))
-    kinds = (("keys", np.int64), ("counts", np.uint32), ("shingles", np.uint64), ("spread", np.uint32))
-    return tuple(np.frombuffer(b"".join(rows.column(name).to_pylist()), t) for name, t in kinds)
+    keys = [np.cumsum(np.frombuffer(x, np.int64)) for x in rows.column("keys").to_pylist()]
+    counts, shingles, spread = (b"".join(rows.column(name).to_pylist()) for name in ("counts", "shingles", "spread"))
+    return np.concatenate([np.empty(0, np.int64), *keys]), np.frombuffer(counts, np.uint32), _unpack(shingles), np.frombuffer(spread, np.uint16)
 
 
 def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row for each key: ``key, n`` (its set's size) and, where a partner is possible, ``shingles, seeds, whole``.
 
-    ``shingles`` are the packed hashes that other documents also hold, ``whole`` says that these are all it has.
+    ``shingles`` are the packed hashes that other documents also hold, ``whole`` says that these are all it has. A seed has
+    in its lower 16 bits how many documents hold it.
     """
     buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
@@ -131,7 +149,7 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 counts = np.bincount(owner, minlength=len(keys)).astype(np.uint32)
                 cuts = [order[a : a + n] for a, n in zip(groups, lengths)]
                 yield _batch(SIZES, home[order][groups], {
-                    "keys": [keys[c].tobytes() for c in cuts], "counts": [counts[c].tobytes() for c in cuts], "shingles": [b""] * len(cuts), "spread": [b""] * len(cuts),
+                    "keys": [_pack_keys(keys[c]) for c in cuts], "counts": [counts[c].tobytes() for c in cuts], "shingles": [b""] * len(cuts), "spread": [b""] * len(cuts),
                 })
                 edges = np.zeros(len(shingles) + 1, np.int64)  # the shingles are in order, so each common one is a run of them
                 np.add.at(edges, np.searchsorted(shingles, common, "left"), 1)
@@ -140,7 +158,7 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 rare = ~often
                 yield _packets(COUNT, ((shingles[rare] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), owner[rare], keys, shingles[rare])
                 if often.any():
-                    yield _packets(FOUND, home[owner[often]], owner[often], keys, shingles[often], np.full(often.sum(), _MOST))
+                    yield _packets(FOUND, home[owner[often]], owner[often], keys, shingles[often], np.full(often.sum(), MANY, np.uint16))
 
     def count(table: pa.Table) -> pa.Table:
         keys, counts, shingles, _ = _read(table, COUNT)
@@ -152,7 +170,7 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         names, place = np.unique(keys, return_inverse=True)
         keep = spread > 1
         owner = place[owner[keep]]
-        found = _packets(FOUND, _home(names, buckets)[owner], owner, names, shingles[keep], np.minimum(spread[keep], _MOST - 1).astype(np.uint32))
+        found = _packets(FOUND, _home(names, buckets)[owner], owner, names, shingles[keep], np.minimum(spread[keep], MANY).astype(np.uint16))
         passed = table.filter(pc.not_equal(table.column("kind"), COUNT))
         return pa.concat_tables([pa.Table.from_batches([found]), passed.select(found.schema.names).cast(found.schema)])
 
@@ -173,8 +191,9 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         packed, seeds = [None] * len(names), [None] * len(names)
         for i in np.flatnonzero((have >= need) & (sizes > 0)).tolist():
             own, rarity = shingles[edges[i] : edges[i + 1]], spread[edges[i] : edges[i + 1]]
-            packed[i] = own.tobytes()
-            seeds[i] = own[np.lexsort((own, rarity))[: have[i] - need[i] + 1]].view(np.int64)
+            rarest = np.lexsort((own, rarity))[: have[i] - need[i] + 1]
+            packed[i] = _pack(own)
+            seeds[i] = (own[rarest] | rarity[rarest]).view(np.int64)  # the hashes leave room for the count
         return pa.table({
             "key": names, "n": sizes, "shingles": pa.array(packed, pa.binary()), "seeds": pa.array(seeds, pa.list_(pa.int64())), "whole": have == sizes,
         })
@@ -231,7 +250,7 @@ def _search_block(percent: int):
     def search(table: pa.Table) -> pa.Table:
         keys, sizes = table.column("key").to_numpy(), table.column("n").to_numpy()
         asks, blocks = table.column("asks").to_numpy(zero_copy_only=False).astype(bool), table.column("blocks")[0].as_py()
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sets = [_unpack(x) for x in table.column("shingles").to_pylist()]
         lists, links, linked = InvertedLists(sets, sizes), [], set(np.flatnonzero(asks).tolist())
         for q in np.flatnonzero(asks).tolist():
             hits = lists.search(sets[q], int(sizes[q]), percent)
@@ -264,28 +283,33 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Documents with equal sets are one class, and the smallest of them stands for all.
     kept = sets.filter("shingles IS NOT NULL")
     content = kept.select("key", F.when(F.col("whole"), F.sha1("shingles")).otherwise(F.col("key").cast("string")).alias("content"))
-    classes = materialize(content.join(content.groupBy("content").agg(F.min("key").alias("leader")), "content").select("key", "leader"), "shingle-classes")
-    leaders = kept.join(classes.filter("key = leader"), "key", "left_semi").select("key", "n", "shingles", "seeds")
+    alike = content.groupBy("content").agg(F.min("key").alias("leader"), F.count("*").alias("copies"))
+    classes = materialize(content.join(alike, "content").select("key", "leader", "copies"), "shingle-classes")
 
-    seeds = leaders.select("key", F.explode("seeds").alias("seed"))
+    # A seed that only the copies of a document hold leads nowhere.
+    seeds = kept.select("key", "seeds").join(classes.filter("key = leader"), "key").select("key", "copies", F.explode("seeds").alias("seed"))
+    held_by = F.col("seed").bitwiseAND(0xFFFF)
+    seeds = seeds.filter((held_by >= MANY) | (held_by > F.col("copies"))).select("key", F.shiftright("seed", 16).alias("seed"))
     hubs = seeds.groupBy("seed").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last").select("seed", "hub")
     near = materialize(seeds.join(hubs, "seed").filter("key <> hub").select("hub", "key").distinct(), "shingle-hubs")
     blocks = near.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = near.join(blocks, "hub").select("hub", "key", "blocks", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks"))
-
-    def everywhere(queries: DataFrame) -> DataFrame:
-        return queries.select("hub", "key", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"))
+    gathered = near.union(blocks.select("hub", F.col("hub").alias("key"))).join(blocks, "hub")
+    gathered = materialize(gathered.join(kept.select("key", "n", "shingles"), "key").select("hub", "key", "blocks", "n", "shingles"), "shingle-gathered")
 
-    def search(rows: DataFrame) -> DataFrame:
-        rows = rows.join(leaders.drop("seeds"), "key")
-        return materialize(rows.groupBy("hub", "block").applyInArrow(_search_block(percent), "hub long, key long, other long"), "shingle-links")
+    def search(members: DataFrame, queries: DataFrame) -> DataFrame:
+        """Hold every query of a hub against all blocks of its members."""
+        members = members.filter("key <> hub").withColumns({"block": F.pmod(F.xxhash64("key"), "blocks").cast("int"), "asks": F.lit(False)})
+        queries = queries.withColumns({"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "asks": F.lit(True)})
+        found = members.unionByName(queries).groupBy("hub", "block").applyInArrow(_search_block(percent), "hub long, key long, other long")
+        return materialize(found, "shingle-links")
 
-    links = search(members.union(everywhere(blocks.withColumn("key", F.col("hub")))))
+    links = search(gathered, gathered.filter("key = hub"))
     rest = links.filter("other IS NULL").select("hub", "key")
     links = links.filter("other IS NOT NULL")
     if not rest.isEmpty():
-        again = members.join(rest.select("hub").distinct(), "hub", "left_semi").union(everywhere(rest.join(blocks, "hub")))
-        links = links.union(search(again).filter("other IS NOT NULL"))
+        large = gathered.filter("blocks > 1")
+        again = search(large.join(rest.select("hub").distinct(), "hub", "left_semi"), large.join(rest, ["hub", "key"], "left_semi"))
+        links = links.union(again.filter("other IS NOT NULL"))
 
     groups = connected_components(links.select("key", "other")).withColumnRenamed("node", "leader")
     placed = classes.join(groups, "leader", "left").select("key", F.coalesce("component", "leader").alias("component_id"))
