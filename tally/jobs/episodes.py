@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.config import checkpoint_root
+from tally.config import checkpoint_root, materialize, scratch_path
 from tally.operators import stats
 from tally.operators.graph import comembership_pagerank
 from tally.operators.relational import first_rows
@@ -222,9 +222,7 @@ def rating_predictions(spark: SparkSession, tables: str) -> DataFrame:
     if coefficients is None:
         predicted = F.lit(None).cast("double")
     else:
-        predicted = F.lit(coefficients[0])
-        for name, beta in zip(plan.ALL_FEATURES, coefficients[1:]):
-            predicted = predicted + F.lit(beta) * F.col(name).cast("double")
+        predicted = _predicted(coefficients)
     return complete.select("episode_id", "imdb_rating", predicted.alias("predicted_rating"))
 
 
@@ -302,3 +300,52 @@ def run_rating_correlations_job(
     written = [(spark.read.parquet(f"{output_path}/{table}"), own) for table, own in zip(features, names)]
     plan.rating_correlations(written).write.mode("overwrite").parquet(f"{output_path}/rating_correlations")
     return spark.read.parquet(f"{output_path}/rating_correlations")
+
+
+def _season_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "show_episodes").select("episode_id", "season")
+
+
+def episode_features_by_season(spark: SparkSession, tables: str, output_path: str | None = None) -> DataFrame:
+    """Correlation of each feature with the rating within every season; also writes the features with their season.
+
+    Shows whether a relation holds within seasons or only across eras. The table of :func:`episode_features` with
+    ``season`` goes to ``output_path``, by default a new folder below the session's checkpoint folder.
+    """
+    seasons = _season_episodes(spark, tables)
+    features = [(materialize(table, "season-features"), names) for table, names in _feature_tables(spark, tables)]
+    plan.episode_features(features).join(seasons, "episode_id").write.mode("overwrite").parquet(output_path or scratch_path(spark, "episode-features"))
+    return plan.features_by_season(seasons, features)
+
+
+def episode_mood_arc(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean word happiness in ten successive parts of each episode: ``episode_id, part, mean_happiness, scored_words``."""
+    lines = read_table(spark, tables, "script_lines").select("line_id", "episode_id", "line_number", "text")
+    return plan.mood_arc(_episodes(spark, tables), lines, lexicon_entries(spark, tables))
+
+
+def lexicon_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of the dialogue without a happiness score, how often they occur and what plainer spelling would score."""
+    return lex.lexicon_gaps(_lines(spark, tables), lexicon_entries(spark, tables))
+
+
+def rating_model_validation(spark: SparkSession, tables: str, folds: int = 5) -> DataFrame:
+    """Errors of the linear model and of the plain mean on episodes not used to fit them: ``fold, n, model_rmse, mean_rmse``."""
+    features = materialize(episode_features(spark, tables).dropna(subset=["imdb_rating", *plan.ALL_FEATURES]), "rated-features")
+    features = features.withColumn("fold", F.pmod("episode_id", F.lit(folds)))
+    off_model, off_mean = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for fold in range(folds):
+        moments = stats.least_squares_moments(features.filter(F.col("fold") != fold), "imdb_rating", plan.ALL_FEATURES)
+        coefficients = stats.solve_least_squares(moments, len(plan.ALL_FEATURES))
+        own = F.col("fold") == fold
+        if coefficients is not None:
+            off_model = F.when(own, _predicted(coefficients) - F.col("imdb_rating")).otherwise(off_model)
+        if moments["n"]:
+            off_mean = F.when(own, F.lit(moments["mean_0"]) - F.col("imdb_rating")).otherwise(off_mean)
+    root = lambda off: F.sqrt(F.avg(off * off))
+    return features.groupBy("fold").agg(F.count("*").alias("n"), root(off_model).alias("model_rmse"), root(off_mean).alias("mean_rmse"))
+
+
+def _predicted(coefficients: list[float]) -> Column:
+    terms = (F.lit(beta) * F.col(name).cast("double") for name, beta in zip(plan.ALL_FEATURES, coefficients[1:]))
+    return sum(terms, F.lit(coefficients[0]))

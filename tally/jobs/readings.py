@@ -164,3 +164,9 @@ def run_monthly_battery_job(
         raise ValueError(f"unknown input format {input_format!r}")
     write_keyed_json(plan.monthly_stats(accepted), "month", f"{output_path}/stats", mode="overwrite")
     rejects.write.mode("overwrite").parquet(f"{output_path}/rejects")
+
+
+def low_battery_periods(spark: SparkSession, tables: str, level: float = 20.0) -> DataFrame:
+    """When each device ran low on battery, for how many readings and how far down."""
+    parsed = plan.parse_device_readings(plan.digit_lines(_lines(spark, tables)))
+    return plan.low_battery_periods(plan.distinct_deliveries(parsed), level)

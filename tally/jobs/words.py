@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tally.config import scratch_path
+from tally.config import materialize, scratch_path
 from tally.operators.sketches import heavy_hitters
 from tally.operators import store as store_ops
 from tally.plans import words as plan
@@ -53,7 +53,7 @@ def word_file_tfidf(spark: SparkSession, tables: str) -> DataFrame:
 
     Ranks the words that characterize a file above words common to all files.
     """
-    counts = word_file_counts(spark, tables)
+    counts = materialize(word_file_counts(spark, tables), "word-file-counts")
     total_files = counts.select("file").distinct().count()
     return plan.tf_idf(counts, total_files)
 
@@ -173,3 +173,25 @@ def run_word_index_job(spark: SparkSession, corpus_folder: str, output_path: str
     """
     top = plan.top_file_per_word(plan.word_file_counts(plan.corpus_tokens(scan_corpus(spark, corpus_folder))))
     write_word_index(top, output_path, num_files)
+
+
+def _file_languages(spark: SparkSession, tables: str) -> DataFrame:
+    return plan.file_languages(read_table(spark, tables, "corpus_files").select("path", "language"))
+
+
+def word_index_by_language(spark: SparkSession, tables: str, output_path: str | None = None) -> DataFrame:
+    """For every language, the file in which each word occurs most; also written as one word index per language.
+
+    The indexes go to folders ``language=CODE`` in ``output_path`` (by default a new folder below the session's
+    checkpoint folder), in files that are in word order when read by name.
+    """
+    top = materialize(plan.top_file_per_language(word_file_counts(spark, tables), _file_languages(spark, tables)), "language-index")
+    lines = plan.word_index_lines(top, "language")
+    ordered = lines.repartitionByRange("language", "word").sortWithinPartitions("language", "word").select("language", "line")
+    ordered.write.mode("overwrite").partitionBy("language").text(output_path or scratch_path(spark, "language-indexes"))
+    return top
+
+
+def corpus_file_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every corpus file as listed and as its words suggest: ``file, listed_language, predicted_language``."""
+    return plan.predict_languages(materialize(word_file_counts(spark, tables), "word-file-counts"), _file_languages(spark, tables))

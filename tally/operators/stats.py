@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pearson_parts(y: Column, x: Column) -> tuple[Column, Column]:
+def pearson_parts(y: Column, x: Column) -> tuple[Column, Column]:
     """(r, n) over rows where both are non-NULL; r is NULL when n < 2 or a column is constant."""
     y, x = y.cast("double"), x.cast("double")
     spread = F.regr_sxx(y, x) * F.regr_syy(y, x)
@@ -31,7 +31,7 @@ def pearson(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """
     cells = []
     for name in features:
-        r, n = _pearson_parts(F.col(target), F.col(name))
+        r, n = pearson_parts(F.col(target), F.col(name))
         cells.append(F.struct(F.lit(name).alias("feature"), r.alias("pearson_r"), n.alias("n")))
     return df.agg(F.array(*cells).alias("_rows")).select(F.inline("_rows"))
 
@@ -44,7 +44,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = []
     for i, a in enumerate(columns):
         for b in columns[i + 1 :]:
-            r, n = _pearson_parts(F.col(a), F.col(b))
+            r, n = pearson_parts(F.col(a), F.col(b))
             cells.append(
                 F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("pearson_r"), n.alias("n"))
             )
@@ -126,7 +126,7 @@ def spearman_by(df: DataFrame, key: str, y: str, x: str) -> DataFrame:
     ry = average_rank_table(pairs, "_y", [key]).withColumnRenamed("rank", "_ry")
     rx = average_rank_table(pairs, "_x", [key]).withColumnRenamed("rank", "_rx")
     ranked = pairs.join(ry, [key, "_y"]).join(rx, [key, "_x"])
-    r, n = _pearson_parts(F.col("_ry"), F.col("_rx"))
+    r, n = pearson_parts(F.col("_ry"), F.col("_rx"))
     return ranked.groupBy(key).agg(r.alias("spearman_r"), n.alias("n"))
 
 

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.config import checkpoint_root
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
 from tally.operators.relational import category_counts, distinct_copies, join_aggregates
-from tally.plans.lexicon import line_scores
+from tally.plans.lexicon import line_scores, token_scores
 
 CAST_FEATURES = ["count", "female_characters", "male_characters"]
 DIALOGUE_FEATURES = ["Total_spoken_words", "Total_lines"]
@@ -184,3 +184,41 @@ def rating_spearman(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
             stacked = pairs if stacked is None else stacked.unionByName(pairs)
     checkpoint_root(stacked.sparkSession)
     return stats.spearman_by(stacked.checkpoint(), "feature", "y", "x")
+
+
+def features_by_season(episodes: DataFrame, tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """``season, feature, mean_rating, mean_value, pearson_r, n``: each feature against the rating within every season.
+
+    ``episodes`` has ``episode_id, season``; episodes without a season form one group. The means and the
+    correlation are over the episodes of the season that have both the rating and the feature.
+    """
+
+    def of_table(table: DataFrame, names: list[str]) -> DataFrame:
+        cells = []
+        for name in names:
+            paired = F.col("imdb_rating").isNotNull() & F.col(name).isNotNull()
+            r, n = stats.pearson_parts(F.col("imdb_rating"), F.col(name))
+            means = [F.avg(F.when(paired, F.col(c).cast("double"))) for c in ("imdb_rating", name)]
+            cells.append(F.struct(F.lit(name).alias("feature"), means[0].alias("mean_rating"), means[1].alias("mean_value"), r.alias("pearson_r"), n.alias("n")))
+        rows = table.join(episodes.select("episode_id", "season"), "episode_id")
+        return rows.groupBy("season").agg(F.array(*cells).alias("_rows")).select("season", F.inline("_rows"))
+
+    return reduce(DataFrame.unionByName, (of_table(table, names) for table, names in tables))
+
+
+def mood_arc(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame, parts: int = 10) -> DataFrame:
+    """``episode_id, part, mean_happiness, scored_words``: mean word score in successive parts of each known episode.
+
+    An episode's lines, stage directions included, are dealt to the parts in order of ``line_number`` and ``line_id``.
+    Tokens are scored before the lines are put in order, so only one small row per line moves.
+    """
+    keys = ["line_id", "episode_id", "line_number"]
+    copies = F.count_if(F.coalesce(F.col("at"), F.lit(0)) == 0)
+    scores = token_scores(known_episode_lines(lines, episodes), keys, lexicon).groupBy(*keys).agg(
+        (F.sum("score") / copies).alias("total"), (F.count("score") / copies).cast("long").alias("words")
+    )
+    episode = Window.partitionBy("episode_id")
+    place = F.row_number().over(episode.orderBy("line_number", "line_id"))
+    part = F.floor((place - 1) * parts / F.count("*").over(episode)) + 1
+    totals = scores.withColumn("part", part).groupBy("episode_id", "part").agg(F.sum("total").alias("total"), F.sum("words").alias("scored_words"))
+    return totals.select("episode_id", "part", F.try_divide("total", "scored_words").alias("mean_happiness"), "scored_words")

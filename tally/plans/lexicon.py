@@ -75,3 +75,19 @@ def line_scores(lines: DataFrame, keys: Sequence[str], lexicon: DataFrame, out:
     copies = F.count_if(F.coalesce(F.col("at"), F.lit(0)) == 0)
     total = F.coalesce(F.sum("score") / copies, F.lit(0.0))
     return token_scores(lines, columns, lexicon).groupBy(*columns).agg(total.alias(out))
+
+
+def lexicon_gaps(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``token, reason, n, plain_score``: tokens of the script lines that have no score, and how often they occur.
+
+    ``reason`` is ``no_score`` for words that the lexicon lists without one, else ``missing``. ``plain_score`` is the score
+    that the token would have in lower case and without ASCII punctuation at its ends. Copies of a line count once;
+    only the tokens without a score are shuffled to remove them.
+    """
+    tokens = lines.select("line_id", F.posexplode(score_tokens(F.col("text"))).alias("at", "token"))
+    listed = lexicon.select(F.col("word").alias("token"), "score", F.lit(True).alias("listed"))
+    gaps = tokens.join(listed, "token", "left").filter("score IS NULL").select("line_id", "at", "token", "listed").distinct()
+    reason = F.when(F.col("listed"), "no_score").otherwise("missing").alias("reason")
+    plain = F.regexp_replace(F.lower("token"), r"\A\p{Punct}+|\p{Punct}+\z", "")
+    counts = gaps.groupBy("token", reason).agg(F.count("*").alias("n")).withColumn("word", plain)
+    return counts.join(lexicon, "word", "left").select("token", "reason", "n", F.col("score").alias("plain_score"))

@@ -12,7 +12,7 @@ a third of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.dates import month_label
@@ -161,3 +161,36 @@ def keyed_json_lines(stats: DataFrame, key: str = "month") -> DataFrame:
         F.lit("}"),
     )
     return stats.select(F.col(key), F.concat(quoted_key, F.lit("\t"), record).alias("line"))
+
+
+def reading_time(date_text: F.Column) -> F.Column:
+    """``YYYY-MM-DD`` or ``YYYY/MM/DD``, a blank or ``T``, and ``hh:mm`` or ``hh:mm:ss`` as a time without zone; else NULL."""
+    known = date_text.rlike(r"\A\d{4}([-/])\d{2}\1\d{2}[ T]\d{2}:\d{2}(:\d{2})?\z")
+    return F.when(known, F.translate(date_text, "/T", "- ").try_cast("timestamp_ntz"))
+
+
+def low_battery_periods(readings: DataFrame, level: float = 20.0) -> DataFrame:
+    """``device, started_at, ended_at, readings, lowest``: unbroken runs of readings below ``level`` of each device.
+
+    ``readings`` has ``file_name, line_no, device, date_text, value``, each line once; readings without a readable time or
+    number are left out. Runs are found within each day of a device, and those that go on over days are joined from
+    their summaries, so that no task has to order the whole log of a busy device.
+    """
+    timed = readings.withColumn("time", reading_time(F.col("date_text"))).filter(F.col("time").isNotNull() & ~F.isnan("value"))
+    order = ["time", "file_name", "line_no"]
+    timed = timed.withColumns({"day": F.to_date("time"), "low": F.col("value") < level})
+    in_day = Window.partitionBy("device", "day")
+    breaks = F.count_if(~F.col("low"))
+    timed = timed.withColumns({"run": breaks.over(in_day.orderBy(*order)), "breaks": breaks.over(in_day)})
+    runs = timed.groupBy("device", "day", "run").agg(
+        F.min(F.when(F.col("low"), F.col("time"))).alias("started_at"), F.max(F.when(F.col("low"), F.col("time"))).alias("ended_at"),
+        F.count_if("low").alias("readings"), F.min("value").alias("lowest"), F.max("breaks").alias("breaks"),
+    )
+    # The last run of a day goes on in the first of the device's next day with readings, if neither is cut off by a break.
+    whole = Window.partitionBy("device").orderBy("day", "run")
+    goes_on = (F.col("run") == 0) & (F.lag("run").over(whole) == F.lag("breaks").over(whole)) & (F.lag("readings").over(whole) > 0)
+    runs = runs.withColumn("new", F.when(goes_on, 0).otherwise(1))
+    runs = runs.withColumn("period", F.sum("new").over(whole)).filter("readings > 0")
+    return runs.groupBy("device", "period").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("readings").alias("readings"), F.min("lowest").alias("lowest")
+    ).drop("period")

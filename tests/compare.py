@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "sensor_lines",
     "corpus_lines",
+    "corpus_files",
     "show_episodes",
     "show_characters",
     "script_lines",
