@@ -109,43 +109,44 @@ def update_word_index(spark: SparkSession, store: str, batch_lines: DataFrame, b
     ``batch_lines`` holds ``file, line`` rows of the new files; old files are never reread. The
     store keeps ``counts`` (word, file, n) and ``top`` (word, file, n) as a snapshot followed by
     deltas: a batch appends only its own counts and the new top rows of the words it touches,
-    so the cost of a batch follows the batch, not the index. A touched word's new top file is
+    and words are stored in buckets of which a batch reads those it touches. A touched word's new top file is
     among its touched files (with their updated totals) and its previous top, because counts
     only grow. A batch id already applied is skipped. Returns the store version holding the
     result; :func:`compact_word_index` folds the deltas into a new snapshot.
     """
     if store_ops.is_applied(spark, store, batch_id):
         return store_ops.current_version(spark, store)
-    batch = plan.word_file_counts(plan.corpus_tokens(batch_lines))
+    batch = store_ops.with_bucket(plan.word_file_counts(plan.corpus_tokens(batch_lines)), "word")
+    batch = materialize(batch, "word-index-batch")
+    counts = batch.drop(store_ops.BUCKET)
     version = store_ops.current_version(spark, store)
     if version is None:
-        store_ops.commit(spark, store, {"counts": batch, "top": plan.top_file_per_word(batch)}, batch_id, 0)
+        top = store_ops.with_bucket(plan.top_file_per_word(counts), "word")
+        store_ops.commit(spark, store, {"counts": batch, "top": top}, batch_id, 0)
         return 0
-    pairs = batch.select("word", "file")
-    touched_words = batch.select("word").distinct()
-    history = store_ops.read_history(spark, store, "counts", version).select("word", "file", "n")
+    history = store_ops.of_buckets(store_ops.read_history(spark, store, "counts", version), batch).select("word", "file", "n")
     updated = (
-        history.join(pairs, ["word", "file"], "left_semi")
-        .unionByName(batch)
+        history.join(counts.select("word", "file"), ["word", "file"], "left_semi")
+        .unionByName(counts)
         .groupBy("word", "file")
         .agg(F.sum("n").alias("n"))
     )
-    previous_top = _latest_top(spark, store, version).join(touched_words, "word", "left_semi")
-    refreshed = plan.top_file_per_word(updated.unionByName(previous_top))
+    previous_top = _latest_top(store_ops.of_buckets(store_ops.read_history(spark, store, "top", version), batch))
+    previous_top = previous_top.join(counts.select("word").distinct(), "word", "left_semi")
+    refreshed = store_ops.with_bucket(plan.top_file_per_word(updated.unionByName(previous_top)), "word")
     base = store_ops.base_version(spark, store, version)
     store_ops.commit(spark, store, {"counts": batch, "top": refreshed}, batch_id, version + 1, base=base)
     return version + 1
 
 
-def _latest_top(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    top = store_ops.read_history(spark, store, "top", version)
+def _latest_top(top: DataFrame) -> DataFrame:
     latest = top.groupBy("word").agg(F.max_by(F.struct("file", "n"), "version").alias("_t"))
     return latest.select("word", F.col("_t.file").alias("file"), F.col("_t.n").alias("n"))
 
 
 def read_word_index(spark: SparkSession, store: str) -> DataFrame:
     """The top file per word held by a stored index: ``word, file, n``."""
-    return _latest_top(spark, store)
+    return _latest_top(store_ops.read_history(spark, store, "top"))
 
 
 def read_word_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -160,6 +161,7 @@ def compact_word_index(spark: SparkSession, store: str) -> int:
     if version is None or store_ops.base_version(spark, store, version) == version:
         return version
     datasets = {"counts": read_word_counts(spark, store), "top": read_word_index(spark, store)}
+    datasets = {name: store_ops.with_bucket(table, "word") for name, table in datasets.items()}
     store_ops.commit(spark, store, datasets, f"compaction-of-{version}", version + 1)
     return version + 1
 

@@ -48,12 +48,15 @@ def comembership_pagerank(
         return nodes.select(F.col("m").alias(member), F.lit(None).cast("double").alias("rank"))
     state = nodes.withColumn("rank", F.lit(1.0 / total))
     dangling = nodes.filter(F.col("weight") == 0).count() / total
+    # Two copies of the membership table, one partitioned by each side of it, so that an iteration moves only ranks and sums.
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_member, by_group = (pairs.repartition(partitions, side).cache() for side in ("m", "g"))
     share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(F.lit(0.0))
     previous = None
     for step in range(1, max_iter + 1):
         shares = state.select("m", share.alias("share"))
-        group_sums = pairs.join(shares, "m").groupBy("g").agg(F.sum("share").alias("s"))
-        inflow = pairs.join(group_sums, "g").groupBy("m").agg(F.sum("s").alias("inflow"))
+        group_sums = by_member.join(shares, "m").groupBy("g").agg(F.sum("share").alias("s"))
+        inflow = by_group.join(group_sums, "g").groupBy("m").agg(F.sum("s").alias("inflow"))
         # Each member receives the share sums of its groups minus its own share once per group.
         received = F.col("inflow") - F.col("deg") * share
         new = state.join(inflow, "m").select(
@@ -78,6 +81,7 @@ def comembership_pagerank(
     else:
         raise RuntimeError(f"PageRank has not converged after {max_iter} iterations (last change {summary['change']:.3g})")
     result = state.select(F.col("m").alias(member), "rank").checkpoint()
-    if previous is not None:
-        previous.unpersist()
+    for cached in (previous, by_member, by_group):
+        if cached is not None:
+            cached.unpersist()
     return result

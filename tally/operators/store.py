@@ -21,6 +21,27 @@ from pyspark.sql import functions as F
 from tally.config import path_exists
 
 COMMITS = "commits"
+BUCKET = "bucket"
+BUCKETS = 16
+
+
+def with_bucket(df: DataFrame, key: str) -> DataFrame:
+    """Add the bucket that rows of a key are stored in, so that a small batch reads only the buckets it touches."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+
+
+def of_buckets(df: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a stored, bucketed table in the buckets of ``batch``; the others are not read."""
+    touched = [row[0] for row in batch.select(BUCKET).distinct().collect()]  # at most ``BUCKETS``
+    return df.filter(F.col(BUCKET).isin(touched))
+
+
+def write_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` by ``column``, and by bucket if it has one, replacing only the partitions that it has rows for."""
+    by = [c for c in (column, BUCKET) if c in df.columns]
+    if BUCKET in by:
+        df = df.repartition(BUCKETS, BUCKET)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -76,13 +97,7 @@ def commit(
 ) -> None:
     """Write ``datasets`` as ``version`` and then record the commit (a snapshot unless ``base`` is given)."""
     for name, frame in datasets.items():
-        (
-            frame.withColumn("version", F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(f"{store}/{name}")
-        )
+        write_partitions(frame.withColumn("version", F.lit(version)), f"{store}/{name}", "version")
     base = version if base is None else base
     marker = spark.createDataFrame([(batch_id, version, base)], "batch_id string, version int, base int")
     marker.write.mode("append").parquet(f"{store}/{COMMITS}")

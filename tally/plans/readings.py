@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.dates import month_label
 from tally.functions.numbers import parse_reading
-from tally.operators.relational import distinct_copies
+from tally.operators.relational import distinct_copies, pack_record
 
 LINE_KEY = ["file_name", "line_no"]
 DATE_FIELD = 0
@@ -154,13 +154,13 @@ def _json_number(value: F.Column) -> F.Column:
 def keyed_json_lines(stats: DataFrame, key: str = "month") -> DataFrame:
     """``key, line`` where line is ``"KEY"<TAB>{"max": .., "avg": .., "min": ..}``."""
     quoted_key = F.regexp_extract(F.to_json(F.array(F.col(key))), r"^\[(.*)\]$", 1)
-    record = F.concat(
-        F.lit('{"max": '), _json_number(F.col("max")),
-        F.lit(', "avg": '), _json_number(F.col("avg")),
-        F.lit(', "min": '), _json_number(F.col("min")),
+    text = F.concat(
+        F.lit('{"max": '), _json_number(F.col("record.max")),
+        F.lit(', "avg": '), _json_number(F.col("record.avg")),
+        F.lit(', "min": '), _json_number(F.col("record.min")),
         F.lit("}"),
     )
-    return stats.select(F.col(key), F.concat(quoted_key, F.lit("\t"), record).alias("line"))
+    return pack_record(stats, key, ["max", "avg", "min"]).select(F.col(key), F.concat(quoted_key, F.lit("\t"), text).alias("line"))
 
 
 def reading_time(date_text: F.Column) -> F.Column:

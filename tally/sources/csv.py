@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tally.operators.relational import drop_header_rows
+from tally.operators.relational import drop_header_rows, select_rename
 
 
 def scan_csv_columns(
@@ -33,7 +33,7 @@ def scan_csv_columns(
     width = width or (max(positions) + 1)
     schema = StructType([StructField(f"_c{i}", StringType(), True) for i in range(width)])
     frame = spark.read.schema(schema).options(**options).csv(path)
-    picked = frame.select([F.col(f"_c{p}").alias(n) for p, n in zip(positions, names)])
+    picked = select_rename(frame, {f"_c{p}": n for p, n in zip(positions, names)})
     if header_value is not None:
         picked = drop_header_rows(picked, names[0], header_value)
     return picked

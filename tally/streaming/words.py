@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.operators.store import BUCKET, with_bucket
 from tally.plans import words as plan
 from tally.streaming.changelog import read_latest, read_result, write_changes
 
@@ -21,15 +22,15 @@ def _apply_changes(spark: SparkSession, changes: DataFrame, output: str, batch_i
 
     Counts only grow, so a word's new top file is among its changed files and its previous top.
     """
-    changes = changes.persist()
+    changes = with_bucket(changes, "word").persist()
     try:
         write_changes(changes, f"{output}/counts", batch_id)
         touched = changes.select("word").distinct()
-        candidates = changes
-        previous = read_latest(spark, f"{output}/top", ["word"], ["file", "n"], before=batch_id)
+        candidates = changes.drop(BUCKET)
+        previous = read_latest(spark, f"{output}/top", ["word"], ["file", "n"], before=batch_id, batch=changes)
         if previous is not None:
             candidates = candidates.unionByName(previous.join(touched, "word", "left_semi"))
-        write_changes(plan.top_file_per_word(candidates), f"{output}/top", batch_id)
+        write_changes(with_bucket(plan.top_file_per_word(candidates), "word"), f"{output}/top", batch_id)
     finally:
         changes.unpersist()
 

@@ -228,3 +228,13 @@ def test_scratch_space_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(Session(), "x")
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, workdir):
+    rows = store.with_bucket(spark.range(2000).select(F.col("id").cast("string").alias("word")), "word")
+    path = os.path.join(workdir, "buckets")
+    store.write_partitions(rows.withColumn("version", F.lit(0)), path, "version")
+    kept = store.of_buckets(spark.read.parquet(path), rows.filter("word = '7'"))
+    scan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "bucket" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert kept.filter("word = '7'").count() == 1
