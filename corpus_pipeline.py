@@ -19,7 +19,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Drop the documents that the quality classifier rejects."""
     stats = quality.text_statistics(docs.select("doc_id", "text")).drop("text")
     model = quality_model(stats, read_table(spark, folder, "labels"))
-    return quality.score(quality.text_statistics(docs), model).filter(F.col("score") >= KEEP_SCORE).select(docs.columns)
+    return quality.keep_good(docs, model, KEEP_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,11 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, and whether decoding them gives back its text: ``doc_id, n_tokens, ids, text_sha256, restored``."""
-    ranks = byte_pairs.read_ranks()
-    hashed = docs.select(F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest")).alias("document"), "text")
-    decoded = byte_pairs.decode_texts(byte_pairs.encode_texts(hashed, ranks, key="document"), ranks)
-    return decoded.select("document.doc_id", "n_tokens", "ids", F.col("document.digest").alias("text_sha256"), (F.sha2("decoded", 256) == F.col("document.digest")).alias("restored"))
+    """Token ids of every document, checked by decoding them: ``doc_id, n_tokens, ids``."""
+    return byte_pairs.encode_texts(docs, byte_pairs.read_ranks(), verify=True)
 
 
 STAGES = [

@@ -100,18 +100,25 @@ def codec(ranks_file: bytes) -> TreeCodec:
     return TreeCodec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
 
 
-def encode_texts(docs: DataFrame, ranks_file: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_file: bytes, key: str = "doc_id", text: str = "text", verify: bool = False) -> DataFrame:
     """Token ids of every text.
 
     Returns the key, ``n_tokens`` and ``ids``, the token ids as little-endian unsigned 32-bit integers. A null
     text counts as empty and has no tokens; repeated rows stay. No special tokens are added or recognised.
+    With ``verify`` every text is decoded again, and one that does not come back unchanged is an error.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)  # one vocabulary file, whatever the data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = codec(shared.value)
         for batch in _by_size(batches, 1):
-            ids = [np.array(tree.encode(x.as_py() or ""), "<u4") for x in batch.column(1)]
+            ids = []
+            for value, name in zip(batch.column(1), batch.column(0)):
+                own = value.as_py() or ""
+                tokens = tree.encode(own)
+                if verify and tree.decode(tokens) != own.encode():
+                    raise ValueError(f"The text of {name} does not survive encoding and decoding")
+                ids.append(np.array(tokens, "<u4"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                 ["key", "n_tokens", "ids"],

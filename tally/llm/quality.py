@@ -40,6 +40,37 @@ def _distinct(values: np.ndarray, owner: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(owner[new], minlength=rows)
 
 
+def _measure(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of rows with the statistics of their texts."""
+    for rows, data, bounds in slices(batch, text):
+        n = len(rows)
+        starts, ends, words = word_bounds(data, bounds)
+        hashes = word_hashes(data, starts, ends)
+        owner, counts = np.repeat(np.arange(n), np.diff(words)), np.diff(words)
+
+        def share(table, of=data):
+            return np.diff(np.concatenate([[0], np.cumsum(table[of])])[bounds])
+
+        size, many = np.maximum(1, np.diff(bounds)), np.maximum(1, counts)
+        same = np.zeros(len(hashes), bool)
+        same[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+        ends_odd = _SYMBOL[data[ends - 1]] | (data[ends - 1] == 33)
+        breaks = np.zeros(len(data) + 1, bool)
+        breaks[bounds[:-1]] = True
+        breaks[1:] |= data == 10
+        # A line is known by the sum of the hashes of its words and their number.
+        line = np.cumsum(breaks)[starts]
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        lines = np.add.reduceat(hashes, first) if len(first) else np.empty(0, np.uint64)
+        with_words = np.bincount(owner[first], minlength=n)
+        stats = np.column_stack([
+            np.log1p(counts), np.bincount(owner, ends - starts, n) / many, share(_CAPITAL) / np.maximum(1, share(_LETTER)), share(_SYMBOL) / size,
+            share(_MARK) / size, share(_DIGIT) / size, np.bincount(owner[same], minlength=n) / many, _distinct(hashes, owner, n) / many,
+            1 - _distinct(lines, owner[first], n) / np.maximum(1, with_words), np.bincount(owner[ends_odd], minlength=n) / many,
+        ])
+        yield rows, stats
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``stats``, the numbers named in ``STATISTICS`` for every whole text; a null text counts as empty.
 
@@ -49,33 +80,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, bounds in slices(batch, text):
-                n = len(rows)
-                starts, ends, words = word_bounds(data, bounds)
-                hashes = word_hashes(data, starts, ends)
-                owner, counts = np.repeat(np.arange(n), np.diff(words)), np.diff(words)
-
-                def share(table, of=data):
-                    return np.diff(np.concatenate([[0], np.cumsum(table[of])])[bounds])
-
-                size, many = np.maximum(1, np.diff(bounds)), np.maximum(1, counts)
-                same = np.zeros(len(hashes), bool)
-                same[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
-                ends_odd = _SYMBOL[data[ends - 1]] | (data[ends - 1] == 33)
-                breaks = np.zeros(len(data) + 1, bool)
-                breaks[bounds[:-1]] = True
-                breaks[1:] |= np.append(data, 0)[:-1] == 10 if len(data) else False
-                # A line is known by the sum of the hashes of its words and their number.
-                line = np.cumsum(breaks)[starts]
-                first = np.flatnonzero(np.diff(line, prepend=-1))
-                lines = np.add.reduceat(hashes, first) if len(first) else np.empty(0, np.uint64)
-                with_words = np.bincount(owner[first], minlength=n)
-                stats = np.column_stack([
-                    np.log1p(counts), np.bincount(owner, ends - starts, n) / many, share(_CAPITAL) / np.maximum(1, share(_LETTER)), share(_SYMBOL) / size,
-                    share(_MARK) / size, share(_DIGIT) / size, np.bincount(owner[same], minlength=n) / many, _distinct(hashes, owner, n) / many,
-                    1 - _distinct(lines, owner[first], n) / np.maximum(1, with_words), np.bincount(owner[ends_odd], minlength=n) / many,
-                ])
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * stats.shape[1]), pa.array(stats.ravel()))
+            for rows, stats in _measure(batch, text):
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * stats.shape[1]), pa.array(stats.ravel()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "stats"])
 
     return docs.mapInArrow(measure, StructType(docs.schema.fields + [StructField("stats", ArrayType(DoubleType()))]))
@@ -178,3 +184,15 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     rest = [field for field in docs.schema.fields if field.name != "stats"]
     return docs.mapInArrow(apply, StructType([*rest, StructField("score", DoubleType())]))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float, text: str = "text") -> DataFrame:
+    """The rows whose text scores ``least`` or more, with the same columns. Texts are measured and judged in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, stats in _measure(batch, text):
+                yield rows.filter(pa.array(shared.value.score(stats) >= least))
+
+    return docs.mapInArrow(judge, docs.schema)

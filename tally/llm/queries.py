@@ -34,7 +34,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(stats: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn from the text statistics of labelled documents that are not held out."""
     known = labels.select("doc_id", "quality").filter(~held_out() & F.col("quality").isNotNull()).dropDuplicates(["doc_id"])
-    return quality.fit(stats.join(known, "doc_id"))
+    return quality.fit(materialize(stats.join(known, "doc_id").select("stats", "quality"), "labelled-statistics"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

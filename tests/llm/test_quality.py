@@ -29,6 +29,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
     rows = scored.collect()
     assert scored.columns == ["doc_id", "text", "quality", "score"] and len(rows) == 300
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in rows]) > 0.97
+    assert {r.doc_id for r in quality.keep_good(test, model, 0.5).collect()} == {r.doc_id for r in rows if r.score >= 0.5}
     odd = spark.createDataFrame([(1, None, 1, 0.0), (2, "", 1, 0.0), (3, "\n \n", 1, 0.0), (4, "word " * 300000, 1, 0.0)], columns)
     assert all(0 <= r.score <= 1 for r in quality.score(quality.text_statistics(odd), model).collect())
     assert quality.score(quality.text_statistics(odd.limit(0)), quality.fit(quality.text_statistics(odd.limit(0)))).count() == 0
