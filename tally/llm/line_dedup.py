@@ -3,13 +3,16 @@
 Equal lines meet by their hash. Near copies are found by segments: a line is cut into one segment more than the
 edits allowed, so that a near copy has one of them unchanged, at a place that the lengths of the two
 lines narrow down. Every different line is indexed by its segments, probed with the substrings that may equal a
-segment of a line as long or slightly shorter, and the pairs that meet are compared by banded edit distance.
+segment of a line as long or slightly shorter. Pairs that meet and have nearly the same number of each of some letters
+are compared by banded edit distance.
 
 Only hashes are shuffled, but for the texts of lines that met.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from tally.llm.expressions import let
 
 MIN_CHARS = 30
 MAX_EDITS = 1
+LETTERS = "etainors"  # common in many languages; any would give right results
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -53,6 +57,19 @@ def probe_keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often the line has each of ``LETTERS``, 255 at most, in one byte of a long each."""
+    bytes_without = lambda letter: F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+    counts = (F.shiftleft(F.least(F.octet_length(line) - bytes_without(letter), F.lit(255)).cast("long"), 8 * i) for i, letter in enumerate(LETTERS))
+    return reduce(Column.bitwiseOR, counts)
+
+
+def _letters_differ(left: Column, right: Column) -> Column:
+    """By how much two letter counts differ in all; each edit changes it by two at most."""
+    one = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
+    return reduce(lambda a, b: a + b, (F.abs(one(left, i) - one(right, i)) for i in range(len(LETTERS))))
+
+
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Lines long enough to count: ``key, at, line, id``."""
     rows = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -62,11 +79,12 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def near_copies(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """``id`` of the lines within the edits of a line that comes first at an earlier place.
 
-    ``lines`` has a row for each different line: ``id, first`` (key and place), ``segments, probes``.
+    ``lines`` has a row for each different line: ``id, first`` (key and place), ``segments, probes, letters``.
     """
-    index = lines.select(F.col("id").alias("left"), F.explode("segments").alias("segment"))
-    probe = lines.select(F.col("id").alias("right"), F.explode("probes").alias("segment"))
-    met = index.join(probe, "segment").filter("left <> right")
+    index = lines.select(F.col("id").alias("left"), F.col("letters").alias("left_letters"), F.explode("segments").alias("segment"))
+    probe = lines.select(F.col("id").alias("right"), F.col("letters").alias("right_letters"), F.explode("probes").alias("segment"))
+    close = _letters_differ(F.col("left_letters"), F.col("right_letters")) <= 2 * edits
+    met = index.join(probe, "segment").filter((F.col("left") != F.col("right")) & close)
     pairs = materialize(met.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct(), "line-pairs")
     wanted = pairs.select("left").union(pairs.select("right")).distinct().withColumnRenamed("left", "id")
     places = materialize(lines.select("id", "first").join(wanted, "id").select("id", "first", "first.key", "first.at"), "line-places")
@@ -101,8 +119,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     docs = docs.drop("n_lines", "n_dropped")
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
     rows = _lines(named, min_chars)
-    different = rows.select("id", F.struct("key", "at").alias("place"), segment_keys(F.col("line"), edits).alias("segments"), probe_keys(F.col("line"), edits).alias("probes"))
-    lines = different.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("probes").alias("probes"))
+    different = rows.select("id", F.struct("key", "at").alias("place"), segment_keys(F.col("line"), edits).alias("segments"), probe_keys(F.col("line"), edits).alias("probes"), letter_counts(F.col("line")).alias("letters"))
+    lines = different.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("probes").alias("probes"), F.first("letters").alias("letters"))
     lines = materialize(lines, "lines")
     near = near_copies(named, lines, edits).withColumn("near", F.lit(True))
     gone = materialize(lines.select("id", "first", "n").join(near, "id", "left").filter("n > 1 OR near").select("id", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")

@@ -29,7 +29,7 @@ def brute_force(texts, least, edits):
 @pytest.mark.parametrize("edits", [0, 1, 2, 3])
 def test_equals_brute_force(spark, edits):
     rng = random.Random(edits)
-    pool = ["".join(rng.choice("abé ") for _ in range(rng.randrange(8, 30))) for _ in range(40)]
+    pool = ["".join(rng.choice("abét ") for _ in range(rng.randrange(8, 30))) for _ in range(40)]
 
     def line():
         text = list(rng.choice(pool))
