@@ -242,26 +242,38 @@ class InvertedLists:
 
 
 def _search_block(percent: int):
-    """Links found in one block of a hub's documents.
+    """Links found in one block of a hub's documents, but for those between documents that others connect already.
 
     A row with no ``other`` is a document of a hub with more blocks that does not link with it.
     """
 
     def search(table: pa.Table) -> pa.Table:
-        keys, sizes = table.column("key").to_numpy(), table.column("n").to_numpy()
+        keys, sizes = table.column("key").to_pylist(), table.column("n").to_numpy()
         asks, blocks = table.column("asks").to_numpy(zero_copy_only=False).astype(bool), table.column("blocks")[0].as_py()
         sets = [_unpack(x) for x in table.column("shingles").to_pylist()]
-        lists, links, linked = InvertedLists(sets, sizes), [], set(np.flatnonzero(asks).tolist())
-        for q in np.flatnonzero(asks).tolist():
-            hits = lists.search(sets[q], int(sizes[q]), percent)
-            linked.update(hits)
-            links += [(keys[q], keys[hit]) for hit in hits if keys[hit] != keys[q]]
-        rest = [i for i in range(len(keys)) if i not in linked]
-        if blocks == 1:
-            for q in rest:
-                links += [(keys[q], keys[hit]) for hit in lists.search(sets[q], int(sizes[q]), percent) if keys[hit] != keys[q]]
-        else:
-            links += [(keys[q], None) for q in rest]
+        lists, links, above = InvertedLists(sets, sizes), [], {key: key for key in keys}
+
+        def root(key: int) -> int:
+            while above[key] != key:
+                above[key] = above[above[key]]
+                key = above[key]
+            return key
+
+        def connect(query: int) -> list[int]:
+            hits = lists.search(sets[query], int(sizes[query]), percent)
+            for hit in hits:
+                if root(keys[hit]) != root(keys[query]):
+                    above[root(keys[hit])] = root(keys[query])
+                    links.append((keys[query], keys[hit]))
+            return hits
+
+        queries = np.flatnonzero(asks).tolist()
+        linked = set(queries).union(*map(connect, queries))
+        for other in set(range(len(keys))) - linked:
+            if blocks == 1:
+                connect(other)
+            else:
+                links.append((keys[other], None))
         hub = table.column("hub")[0].as_py()
         return pa.table({"hub": pa.array([hub] * len(links), pa.int64()), "key": pa.array([a for a, _ in links], pa.int64()), "other": pa.array([b for _, b in links], pa.int64())})
 
