@@ -1,30 +1,27 @@
 """Removal of lines that repeat an earlier line, exactly or but for a few edits.
 
-Equal lines meet by their hash. Near copies are found by segments: a line is cut into one segment more than the
-edits allowed, so that a near copy has one of them unchanged, at a place that the lengths of the two
-lines narrow down. Every different line is indexed by its segments, probed with the substrings that may equal a
-segment of a line as long or slightly shorter. Pairs that meet and have nearly the same number of each of some letters
-are compared by banded edit distance.
+Equal lines meet by their hash. Near copies differ by few characters or, in longer lines, by few words. They are found
+by segments: a line is cut into one segment more than the edits allowed, so that a near copy has one of them
+unchanged, at a place that the lengths of the two lines narrow down. Every different line is indexed by its segments,
+and probed with the stretches that may equal a segment of a line as long or slightly shorter. Lines that share a
+segment are compared by banded edit distance until an earlier near copy is found.
 
-Only hashes are shuffled, but for the texts of lines that met.
+Only hashes are shuffled, but for the texts of lines that share a segment.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.config import materialize
-from tally.llm.expressions import let
+from tally.llm.expressions import let, words
 
 MIN_CHARS = 30
 MAX_EDITS = 1
-LETTERS = "etainors"  # common in many languages; any would give right results
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
+def _segment(length: Column, number: int | Column, edits: int | Column) -> tuple[Column, Column]:
     """Start, from 0, and length of a segment of a line of this length; the last ones are one longer if need be."""
     size = F.floor(length / (edits + 1))
     longer = length - size * (edits + 1)
@@ -57,17 +54,49 @@ def probe_keys(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def letter_counts(line: Column) -> Column:
-    """How often the line has each of ``LETTERS``, 255 at most, in one byte of a long each."""
-    bytes_without = lambda letter: F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
-    counts = (F.shiftleft(F.least(F.octet_length(line) - bytes_without(letter), F.lit(255)).cast("long"), 8 * i) for i, letter in enumerate(LETTERS))
-    return reduce(Column.bitwiseOR, counts)
+def word_edits(count: Column) -> Column:
+    """Word edits allowed in a line of so many words: 1 from 8 words on, 2 from 32, 3 from 128 and so on; -1 below 8."""
+    return F.when(count >= 8, F.floor(F.length(F.bin(count)) / 2).cast("int") - 1).otherwise(-1)
+
+
+def _word_key(hashes: Column, count: Column, number: Column, start: Column, size: Column) -> Column:
+    return F.xxhash64(F.lit("words"), count.cast("int"), number, F.slice(hashes, (start + 1).cast("int"), size.cast("int")))
+
+
+def _for_each(low: Column | int, high: Column, use) -> Column:
+    return F.transform(F.sequence(F.lit(low).cast("int"), high.cast("int")), use)
+
+
+def word_keys(hashes: Column) -> Column:
+    """``segments`` and ``probes`` as ``segment_keys`` and ``probe_keys`` have them, for a line given by the hashes of its words.
+
+    The shorter line of a pair says how many edits are allowed.
+    """
+    none = F.array().cast("array<bigint>")
+
+    def segments(count: Column, edits: Column) -> Column:
+        return _for_each(0, edits, lambda i: _word_key(hashes, count, i, *_segment(count, i, edits)))
+
+    def of_length(count: Column, shorter: Column, edits: Column) -> Column:
+        def of_segment(i: Column) -> Column:
+            places = lambda at: _for_each(F.greatest(-i, shorter - edits + i), F.least(i, shorter + edits - i), lambda moved: _word_key(hashes, count, i, at["start"] + moved, at["size"]))
+            start, size = _segment(count, i, edits)
+            return let(F.struct(start.alias("start"), size.alias("size")), places)
+
+        return F.when(shorter <= edits, F.flatten(_for_each(0, edits, of_segment))).otherwise(none)
 
+    def both(edits: Column) -> Column:
+        count = F.size(hashes)
+        probes = _for_each(0, edits, lambda shorter: let(word_edits(count - shorter), lambda allowed: of_length(count - shorter, shorter, allowed)))
+        return F.struct(F.when(edits >= 0, segments(count, edits)).otherwise(none).alias("segments"), F.when(edits >= 0, F.flatten(probes)).otherwise(none).alias("probes"))
 
-def _letters_differ(left: Column, right: Column) -> Column:
-    """By how much two letter counts differ in all; each edit changes it by two at most."""
-    one = lambda counts, i: F.shiftrightunsigned(counts, 8 * i).bitwiseAND(255)
-    return reduce(lambda a, b: a + b, (F.abs(one(left, i) - one(right, i)) for i in range(len(LETTERS))))
+    return let(word_edits(F.size(hashes)), both)
+
+
+def _word_codes(line: Column, part: int) -> Column:
+    """The line with one character for each word, made of 15 bits of the word's hash, for a character edit distance of words."""
+    code = lambda word: F.hex(F.shiftrightunsigned(F.xxhash64(word), 15 * part).bitwiseAND(0x7FFF) + 0x1000)
+    return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -79,20 +108,29 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def near_copies(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """``id`` of the lines within the edits of a line that comes first at an earlier place.
 
-    ``lines`` has a row for each different line: ``id, first`` (key and place), ``segments, probes, letters``.
+    ``lines`` has a row for each different line: ``id, first`` (key and place), ``segments, probes``.
     """
-    index = lines.select(F.col("id").alias("left"), F.col("letters").alias("left_letters"), F.explode("segments").alias("segment"))
-    probe = lines.select(F.col("id").alias("right"), F.col("letters").alias("right_letters"), F.explode("probes").alias("segment"))
-    close = _letters_differ(F.col("left_letters"), F.col("right_letters")) <= 2 * edits
-    met = index.join(probe, "segment").filter((F.col("left") != F.col("right")) & close)
-    pairs = materialize(met.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct(), "line-pairs")
-    wanted = pairs.select("left").union(pairs.select("right")).distinct().withColumnRenamed("left", "id")
-    places = materialize(lines.select("id", "first").join(wanted, "id").select("id", "first", "first.key", "first.at"), "line-places")
+    index = lines.select("id", F.explode("segments").alias("segment"), F.lit(True).alias("indexed"))
+    probe = lines.select("id", F.explode("probes").alias("segment"), F.lit(False).alias("indexed"))
+    alike = Window.partitionBy("segment")
+    met = index.union(probe).withColumns({"low": F.min("id").over(alike), "high": F.max("id").over(alike), "any": F.max("indexed").over(alike)})
+    met = materialize(met.filter(F.col("any") & (F.col("low") < F.col("high"))).select("id", "segment", "indexed"), "line-segments")
+    places = materialize(lines.select("id", "first").join(met.select("id").distinct(), "id").select("id", "first", "first.key", "first.at"), "line-places")
     found = docs.join(places, "key").select("id", "first", F.get(F.split("text", "\n"), F.col("at")).alias("line")).filter(F.xxhash64("line") == F.col("id"))
-    found = materialize(found.dropDuplicates(["id"]), "line-texts")
-    left, right = (found.select(*(F.col(c).alias(f"{side}_{c}" if c != "id" else side) for c in found.columns)) for side in ("left", "right"))
-    close = pairs.join(left, "left").join(right, "right").filter(F.levenshtein("left_line", "right_line", edits) >= 0)
-    return close.select(F.when(F.col("left_first") < F.col("right_first"), F.col("right")).otherwise(F.col("left")).alias("id")).distinct()
+    found = found.dropDuplicates(["id"]).withColumns({"n_words": F.size(words(F.col("line"))), **{f"words{i}": _word_codes(F.col("line"), i) for i in range(3)}})
+    met = materialize(met.join(materialize(found, "line-texts"), "id"), "line-candidates")
+
+    def later(own: DataFrame, others: DataFrame) -> DataFrame:
+        """Those of ``own`` with an earlier near copy among the others; one is enough, however many there are."""
+        own, others = own.alias("own"), others.alias("other")
+        both = lambda name: (F.col(f"own.{name}"), F.col(f"other.{name}"))
+        allowed = word_edits(F.least(*both("n_words")))
+        few_words = [F.call_function("levenshtein", *both(f"words{i}"), allowed) >= 0 for i in range(3)]
+        near = (F.levenshtein(*both("line"), edits) >= 0) | ((allowed >= 0) & few_words[0] & few_words[1] & few_words[2])
+        return own.join(others, (F.col("own.segment") == F.col("other.segment")) & (F.col("other.first") < F.col("own.first")) & near, "left_semi").select("id")
+
+    index, probe = met.filter("indexed"), met.filter("NOT indexed")
+    return later(index, probe).union(later(probe, index)).distinct()
 
 
 def _without(text: Column, places: Column) -> Column:
@@ -112,15 +150,18 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """The documents without the lines that repeat an earlier one, and ``n_lines, n_dropped``.
 
     The first place of a line, by key and place in the text, keeps it; every other place of it goes, and so do all
-    places of a line that is within ``edits`` character edits of a line that comes first earlier. Lines shorter than
-    ``min_chars`` characters stay. All columns stay; ``n_lines`` and ``n_dropped`` are replaced if they exist. A null text
+    places of a line that is within ``edits`` character edits, or the word edits that ``word_edits`` allows, of a line that
+    comes first earlier. Lines shorter than ``min_chars`` characters stay. All columns stay; ``n_lines`` and ``n_dropped`` are replaced if they exist. A null text
     stays null and has no lines. Rows repeated with their key keep the same lines, and rows without a key keep all.
     """
     docs = docs.drop("n_lines", "n_dropped")
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
     rows = _lines(named, min_chars)
-    different = rows.select("id", F.struct("key", "at").alias("place"), segment_keys(F.col("line"), edits).alias("segments"), probe_keys(F.col("line"), edits).alias("probes"), letter_counts(F.col("line")).alias("letters"))
-    lines = different.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("probes").alias("probes"), F.first("letters").alias("letters"))
+    line, long = F.col("line"), F.char_length("line") >= min_chars
+    hashes = F.transform(words(line), lambda word: F.xxhash64(word))
+    different = rows.select("id", F.struct("key", "at").alias("place"), F.when(long, let(hashes, word_keys)).alias("of_words"), F.when(long, segment_keys(line, edits)).alias("segments"), F.when(long, probe_keys(line, edits)).alias("probes"))
+    lines = different.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("probes").alias("probes"), F.first("of_words").alias("of_words"))
+    lines = lines.withColumns({name: F.concat(name, f"of_words.{name}") for name in ("segments", "probes")}).drop("of_words")
     lines = materialize(lines, "lines")
     near = near_copies(named, lines, edits).withColumn("near", F.lit(True))
     gone = materialize(lines.select("id", "first", "n").join(near, "id", "left").filter("n > 1 OR near").select("id", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")

@@ -15,13 +15,23 @@ def distance(a, b):
     return row[-1]
 
 
+def near_copy(a, b, edits):
+    if abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
+        return True
+    a, b = a.split(), b.split()
+    few = min(len(a), len(b))
+    allowed = sum(few >= 8 * 4**i for i in range(9))
+    return allowed > 0 and abs(len(a) - len(b)) <= allowed and distance(a, b) <= allowed
+
+
 def brute_force(texts, least, edits):
     first = {}
     for key, text in sorted(texts.items()):
         for at, line in enumerate((text or "").split("\n")):
             if len(line) >= least:
                 first.setdefault(line, (key, at))
-    near = {a for a in first for b in first if a != b and first[b] < first[a] and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits}
+    long = [line for line in first if len(line) >= least]
+    near = {a for a in long for b in long if first[b] < first[a] and near_copy(a, b, edits)}
     keep = lambda key, at, line: len(line) < least or (line not in near and first[line] == (key, at))
     return {k: None if t is None else "\n".join(x for at, x in enumerate(t.split("\n")) if keep(k, at, x)) for k, t in texts.items()}
 
@@ -49,6 +59,23 @@ def test_equals_brute_force(spark, edits):
     assert all(r.n_dropped in (lost(i), lost(i) + 1) for i, r in found.items())
 
 
+def test_lines_with_few_words_changed_equal_brute_force(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 12)))
+    pool = [[word() for _ in range(n)] for n in [6, 7, 8, 9, 10, 20, 31, 32, 33, 34, 60, 127, 128, 130, 140]]
+
+    def line():
+        words = list(rng.choice(pool))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], [word()], [word()], [words[at], word()]])
+        return " ".join(words)
+
+    texts = {i: "\n".join(line() for _ in range(2)) for i in range(40)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == brute_force(texts, 30, 1)
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
