@@ -19,6 +19,7 @@ from tally.llm.expressions import let, words
 
 MIN_CHARS = 30
 MAX_EDITS = 1
+HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def _segment(length: Column, number: int | Column, edits: int | Column) -> tuple[Column, Column]:
@@ -99,10 +100,10 @@ def _word_codes(line: Column, part: int) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Lines long enough to count: ``key, at, line, id``."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Lines that have a word: ``key, at, line, id``."""
     rows = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return rows.filter(F.char_length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
+    return rows.filter(F.col("line").rlike(HAS_WORD)).withColumn("id", F.xxhash64("line"))
 
 
 def near_copies(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -151,12 +152,13 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     The first place of a line, by key and place in the text, keeps it; every other place of it goes, and so do all
     places of a line that is within ``edits`` character edits, or the word edits that ``word_edits`` allows, of a line that
-    comes first earlier. Lines shorter than ``min_chars`` characters stay. All columns stay; ``n_lines`` and ``n_dropped`` are replaced if they exist. A null text
+    comes first earlier. Lines shorter than ``min_chars`` characters have no near copies, only exact ones. Lines without a
+    word stay. All columns stay; ``n_lines`` and ``n_dropped`` are replaced if they exist. A null text
     stays null and has no lines. Rows repeated with their key keep the same lines, and rows without a key keep all.
     """
     docs = docs.drop("n_lines", "n_dropped")
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
-    rows = _lines(named, min_chars)
+    rows = _lines(named)
     line, long = F.col("line"), F.char_length("line") >= min_chars
     hashes = F.transform(words(line), lambda word: F.xxhash64(word))
     different = rows.select("id", F.struct("key", "at").alias("place"), F.when(long, let(hashes, word_keys)).alias("of_words"), F.when(long, segment_keys(line, edits)).alias("segments"), F.when(long, probe_keys(line, edits)).alias("probes"))

@@ -28,11 +28,11 @@ def brute_force(texts, least, edits):
     first = {}
     for key, text in sorted(texts.items()):
         for at, line in enumerate((text or "").split("\n")):
-            if len(line) >= least:
+            if line.strip():
                 first.setdefault(line, (key, at))
     long = [line for line in first if len(line) >= least]
     near = {a for a in long for b in long if first[b] < first[a] and near_copy(a, b, edits)}
-    keep = lambda key, at, line: len(line) < least or (line not in near and first[line] == (key, at))
+    keep = lambda key, at, line: not line.strip() or (line not in near and first[line] == (key, at))
     return {k: None if t is None else "\n".join(x for at, x in enumerate(t.split("\n")) if keep(k, at, x)) for k, t in texts.items()}
 
 
@@ -76,6 +76,12 @@ def test_lines_with_few_words_changed_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == brute_force(texts, 30, 1)
 
 
+def test_short_lines_go_if_repeated_exactly(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved."), (3, "All rights reserved!")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert kept == {1: "All rights reserved.\n\nfirst", 2: "second\n", 3: "All rights reserved!"}
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
