@@ -1,7 +1,8 @@
 """Benchmark decontamination: find texts that hold test items, also edited or paraphrased ones.
 
-Word n-grams of an item that few texts hold are its seeds. A text with a seed is aligned with the item by the
-Smith-Waterman method around the places where seeds meet, and the score says how much of the item it holds.
+All word n-grams of an item are its seeds, common ones too: an edited copy may have no others. A text with a seed and
+enough of the item's words to reach the least score is aligned with the item by the Smith-Waterman method around the
+places where seeds meet, and the score says how much of the item it holds.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from tally.llm.texts import slices, windows, word_bounds, word_hashes
 
 GRAM = 3
-RARE_SHARE = 0.001
 MIN_SCORE = 0.5
 BLOCK_BYTES = 16 << 20
 MATCH, MISMATCH, GAP = 1.0, 0.5, 0.5
@@ -78,19 +78,6 @@ class Items:
         self.grams = np.concatenate(grams or [np.empty(0, np.uint64)])
         self.owners, self.places = np.concatenate(owners or empty), np.concatenate(places or empty)
 
-    def keep_rare(self, spread: dict[int, int], limit: float) -> None:
-        """Keep as seeds the n-grams that at most ``limit`` texts hold, and the rarer half of each item's in any case.
-
-        An item that very many texts hold has no n-gram below the limit. Those that no text holds are of no use.
-        """
-        rarity = np.array([spread.get(g, 0) for g in self.grams.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((self.grams, rarity, self.owners))
-        order = order[rarity[order] > 0]
-        counts = np.bincount(self.owners[order], minlength=len(self.ids))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-        order = order[(rarity[order] <= limit) | (rank < (counts[self.owners[order]] + 1) // 2)]
-        self.grams, self.owners, self.places = self.grams[order], self.owners[order], self.places[order]
-
 
 def _grams(batch: pa.RecordBatch):
     for rows, data, bounds in slices(batch, "text"):
@@ -99,25 +86,6 @@ def _grams(batch: pa.RecordBatch):
         yield rows, words, edges, *windows(words, edges, GRAM)
 
 
-def gram_spread(docs: DataFrame, grams: np.ndarray) -> dict[int, int]:
-    """In how many texts each of the given n-grams occurs, over all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = HashSet(shared.value)
-        total = np.zeros(len(wanted.members), np.int64)
-        for batch in batches:
-            for _, _, _, found, owner, _ in _grams(batch):
-                at, member = wanted.places(found)
-                pairs = np.unique(np.column_stack([owner[at], member]), axis=0)
-                total += np.bincount(pairs[:, 1], minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(wanted.members[used].view(np.int64)), pa.array(total[used])], ["gram", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    return dict(zip(counts.column("gram").to_pylist(), counts.column("n").to_pylist()))
-
-
 def _regions(hits: list[tuple[int, int]], length: int, total: int) -> list[tuple[int, int]]:
     """Where the item may lie in the text, by the places (in text, in item) where seeds meet; overlapping ones are merged."""
     slack, out = length // 2 + 4, []
@@ -143,12 +111,10 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     tests = items.select(F.col(item_key).cast("long").alias("id"), F.col(item_text).alias("text")).filter("text IS NOT NULL")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    rare = max(10, RARE_SHARE * docs.count())
     found = session.createDataFrame([], f"`{key}` {kind}, {MATCHES}")
     for block in range(blocks):
         rows = tests.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         wanted = Items(rows.column("id").to_pylist(), rows.column("text").to_pylist())
-        wanted.keep_rare(gram_spread(named, wanted.grams), rare)
         found = found.union(named.mapInArrow(_aligner(session.sparkContext.broadcast(wanted), min_score), f"key {kind}, {MATCHES}"))
     return found
 
@@ -160,6 +126,7 @@ def _aligner(shared, min_score: float):
         by_seed = defaultdict(list)
         for gram, owner, place in zip(np.searchsorted(seeds.members, items.grams).tolist(), items.owners.tolist(), items.places.tolist()):
             by_seed[gram].append((owner, place))
+        item_words = [words.tolist() for words in items.words]
         for batch in batches:
             for rows, words, edges, found, owner, place in _grams(batch):
                 hits = defaultdict(list)
@@ -167,11 +134,18 @@ def _aligner(shared, min_score: float):
                 for row, start, seed in zip(owner[at].tolist(), place[at].tolist(), member.tolist()):
                     for item, inside in by_seed[seed]:
                         hits[row, item].append((start - int(edges[row]), inside))
-                out = []
+                out, last, held = [], None, set()
                 for (row, item), meets in hits.items():
                     own, wanted = words[edges[row] : edges[row + 1]], items.words[item]
+                    if row != last:
+                        last, held = row, set(own.tolist())
+                    least = min_score * len(wanted)  # a score is at most the number of the item's words that are there
+                    if sum(map(held.__contains__, item_words[item])) < least:
+                        continue
                     best = (0.0, 0, 0)
                     for low, high in _regions(meets, len(wanted), len(own)):
+                        if np.isin(wanted, own[low:high]).sum() < least:
+                            continue
                         score, end = align(wanted, own[low:high])
                         if score > best[0]:
                             best = (score, low, low + end)

@@ -47,6 +47,14 @@ def test_finds_copies_and_edited_copies_only(spark, monkeypatch):
         assert all((r.score == 1) == (r.doc_id % 4 == 0) for r in found)
 
 
+def test_finds_edited_copies_that_are_far_more_common_than_the_item(spark):
+    item = [f"w{i}" for i in range(15)]
+    edited = " ".join("changed" if i % 5 == 4 else word for i, word in enumerate(item))
+    docs = spark.createDataFrame([(i, f"before {edited if i > 1 else ' '.join(item)} after") for i in range(42)], "doc_id long, text string")
+    found = d.find_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.score, 2) for r in found} == {i: 0.73 if i > 1 else 1.0 for i in range(42)}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
     assert d.find_items(docs.limit(0), items).count() == 0 and d.find_items(docs, items.limit(0)).count() == 0
