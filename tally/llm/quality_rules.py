@@ -134,8 +134,8 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", langua
 
     A text is kept if it passes the fixed limits and is at most ``MAX_DISTANCE`` from its group's estimate. The group is
     the language and source, null being a value like any other; a source with fewer than ``MIN_GROUP`` texts of a language that
-    pass the limits is judged with the other small sources of the language, and if these are too few as well, its texts
-    are kept. Repeated rows are judged alike.
+    pass the limits is judged with the other small sources of the language, if these are too few as well, with those of all
+    such languages, and if even these are too few, by an estimate over all texts. Repeated rows are judged alike.
     """
     known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("\0"))
     named = docs.select(F.col(key).alias(key), F.col(text).alias("_text"), known(language).alias("_language"), known(source).alias("_source"))
@@ -146,10 +146,13 @@ def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", langua
         return rows.filter("NOT base_failed").groupBy(*by).count().filter(F.col("count") >= MIN_GROUP).drop("count")
 
     own = large("_language", "_source").withColumn("group", F.xxhash64("_language", "_source"))
-    rows = rows.join(own, ["_language", "_source"], "left").withColumn("group", F.coalesce("group", F.xxhash64("_language")))
+    rows = rows.join(own, ["_language", "_source"], "left")
+    languages = rows.filter("NOT base_failed AND group IS NULL").groupBy("_language").count().filter(F.col("count") >= MIN_GROUP)
+    rows = rows.join(languages.select("_language", F.xxhash64("_language").alias("of_language")), "_language", "left")
+    rows = rows.withColumn("group", F.coalesce("group", "of_language", F.lit(0).cast("long"))).drop("of_language")
     judged = rows.filter("NOT base_failed").select("group", *STATISTICS)
-    groups = group_estimates(judged)
-    enough = judged.groupBy("group").count().filter(F.col("count") >= MIN_GROUP).select("group")
-    rows = _with_distance(rows, groups.join(enough, "group", "left_semi")).withColumn("distance", F.sqrt("distance"))
+    if 0 < judged.filter("group = 0").count() < MIN_GROUP:
+        judged = judged.filter("group <> 0").union(judged.withColumn("group", F.lit(0).cast("long")))
+    rows = _with_distance(rows, group_estimates(judged)).withColumn("distance", F.sqrt("distance"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return rows.withColumn("kept", kept).drop("_language", "_source", "group", *STATISTICS)

@@ -40,6 +40,14 @@ def made_up_documents(rng):
     return rows
 
 
+def test_texts_of_rare_languages_are_judged(spark):
+    rows = made_up_documents(random.Random(10))
+    for n_rare in (20, 150):  # too few for an estimate of their own, alone and together
+        rare = [(i, text, f"rare{i % 5}", source, odd) for i, text, _, source, odd in rows[:n_rare]]
+        docs = spark.createDataFrame(rare + rows[n_rare:], "doc_id long, text string, lang string, source string, odd boolean").repartition(4)
+        assert {r.doc_id: r.kept for r in quality_rules.apply_rules(docs).collect()} == {r[0]: not r[4] for r in rows}
+
+
 def test_outliers_are_rejected_and_prose_is_kept(spark):
     rows = made_up_documents(random.Random(9))
     rows += [(1000, "too short", "en", "large", True), (1001, None, None, None, True), (1002, "same words here " * 40, "en", "large", True), (1003, rows[0][1] + " end", "xx", "rare", False)]
