@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and secrets found by the words that introduce them.
 
 The fixed patterns cover e-mail and IP addresses, payment cards and phone numbers. Secrets have no common form, so
-they are bootstrapped: strings that can only be keys (long hexadecimal ones) are seeds, and the words before them
-become patterns. A pattern is trusted as far as the strings that it introduces are known, and a string that a trusted
+they are bootstrapped: strings that can only be keys (long hexadecimal ones) and the matches of the fixed patterns are
+seeds, and the words before them become patterns. A pattern is trusted as far as the strings that it introduces are known, and a string that a trusted
 pattern introduces becomes known, round by round. Patterns trusted in the end point out secrets of any form.
 """
 
@@ -22,7 +22,7 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IDENTIFIER = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+"
+IDENTIFIER = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{6,}+"
 KEY = "^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"
 INTRODUCTION = r"((?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){2}[^\x20\x09-\x0D]*)$"
 INTRODUCTION_CHARS = 60
@@ -71,13 +71,27 @@ def fixed_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
+def _introduction(before: Column) -> Column:
+    return F.regexp_extract(F.lower(F.right(before, F.lit(INTRODUCTION_CHARS))), INTRODUCTION, 1)
+
+
+def introduced(text: Column, spans: Column) -> Column:
+    """The ``value`` of each span and the ``words`` that introduce it, as ``identifiers`` has them."""
+
+    def row(span: Column) -> Column:
+        low = F.greatest(span["start"] - INTRODUCTION_CHARS, F.lit(0))
+        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
+        return F.struct(value.alias("value"), _introduction(F.substring(text, low + 1, span["start"] - low)).alias("words"))
+
+    return F.transform(spans, row)
+
+
 def identifiers(text: Column) -> Column:
     """Strings that could be secrets, with their place and what introduces them: the two words before and any sign between."""
     kind = "array<struct<start:int,end:int,value:string,words:string>>"
 
     def row(start, end, match, before):
-        words = F.regexp_extract(F.lower(F.right(before, F.lit(INTRODUCTION_CHARS))), INTRODUCTION, 1)
-        return F.struct(start.alias("start"), end.alias("end"), match.alias("value"), words.alias("words"))
+        return F.struct(start.alias("start"), end.alias("end"), match.alias("value"), _introduction(before).alias("words"))
 
     return _matches(text, IDENTIFIER, row, kind)
 
@@ -104,9 +118,12 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     repeated with their key have the same spans; in rows without a key only the fixed patterns are found.
     """
     own = F.coalesce(F.col(text), F.lit(""))
-    rows = materialize(docs.select(F.col(key).alias("key"), fixed_spans(own).alias("fixed"), identifiers(own).alias("mentions")), "personal-data")
-    mentions = rows.filter("key IS NOT NULL AND size(mentions) > 0").select("key", F.inline("mentions")).withColumn("key_like", F.col("value").rlike(KEY))
-    trusted = trusted_introductions(mentions).withColumn("trusted", F.lit(True))
+    fixed = let(fixed_spans(own), lambda spans: F.struct(spans.alias("fixed"), introduced(own, spans).alias("seeds")))
+    rows = materialize(docs.select(F.col(key).alias("key"), fixed.alias("found"), identifiers(own).alias("mentions")), "personal-data").select("key", "found.*", "mentions")
+    apart = lambda m: m["value"].rlike(KEY) | ~F.exists("fixed", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    mentions = rows.filter("key IS NOT NULL AND size(mentions) > 0").select("key", F.inline(F.filter("mentions", apart))).withColumn("key_like", F.col("value").rlike(KEY))
+    seeds = rows.filter("key IS NOT NULL AND size(seeds) > 0").select(F.inline("seeds")).select("words", "value", F.lit(True).alias("key_like"))
+    trusted = trusted_introductions(mentions.select("words", "value", "key_like").union(seeds)).withColumn("trusted", F.lit(True))
     secrets = mentions.join(trusted, "words", "left").filter("key_like OR trusted")
     span = F.struct("start", F.lit(KINDS.index("secret")).alias("kind"), "end")
     secrets = secrets.groupBy("key").agg(F.collect_set(span).cast(SPAN).alias("secrets"))

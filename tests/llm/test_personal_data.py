@@ -52,3 +52,10 @@ def test_secrets_are_found_by_what_introduces_them(spark):
     assert all(got[i] == ["secret:20:60"] for i in range(30)) and all(got[i] == [""] for i in range(30, 60))
     assert "Python" not in found._jdf.queryExecution().toString()
     assert p.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_words_before_fixed_patterns_introduce_other_identifiers(spark):
+    texts = [f"you can call me at +1 234 555 {1000 + i} today" for i in range(30)] + ["so call me at 555-867-5309 then", "or call me at 078-05-1120 then", "on the day 2024-01-31 then"]
+    found = p.find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    got = {r.doc_id: r.spans for r in found.select("doc_id", p.describe(found.spans).alias("spans")).collect()}
+    assert got == {i: "phone:19:34" for i in range(30)} | {30: "secret:14:26", 31: "secret:14:25", 32: ""}
