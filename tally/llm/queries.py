@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.config import materialize
-from tally.llm import byte_pairs, decontamination, language, line_dedup, ngram_join, personal_data, quality, quality_rules
+from tally.config import materialize, scratch_path
+from tally.llm import byte_pairs, decontamination, language, line_dedup, ngram_join, personal_data, quality, quality_rules, token_files
 from tally.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -71,3 +71,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = (F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS[:4]))
     fixed, spans = personal_data.describe(F.col("fixed")), personal_data.describe(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(fixed, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as compressed files and read them back: each document's place, length and checksum."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, token_files.read_tokenizer(), end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
