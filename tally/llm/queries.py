@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.config import materialize, scratch_path
-from tally.llm import byte_pairs, decontamination, language, line_dedup, ngram_join, personal_data, quality, quality_rules, token_files
+from tally.llm import byte_pairs, decontamination, language, lexical_search, line_dedup, ngram_join, personal_data, quality, quality_rules, token_files
 from tally.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -78,3 +78,8 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, token_files.read_tokenizer(), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best: ``item_id, rank, doc_id, score``."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -50,10 +50,20 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         first = last
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words before each row bound."""
+def other_bytes(kept: str) -> np.ndarray:
+    """Which byte values part words that are made of the given ASCII characters and all others beyond ASCII."""
+    table = np.arange(256) < 128
+    table[list(kept.encode())] = False
+    return table
+
+
+def word_bounds(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words before each row bound.
+
+    ``between`` says of each byte value whether it parts words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))

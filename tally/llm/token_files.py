@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ class WordTokenizer(dict):
     """
 
     def __init__(self, file: bytes, end_id: int):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer, self.end_id = Tokenizer.from_str(file.decode()), end_id
         mark = self._ids([_MARK])[0]
         self.mark = mark[0] if len(mark) == 1 else None
@@ -53,19 +55,25 @@ class WordTokenizer(dict):
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _marked(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word, found by encoding all of them as one text with a mark between them."""
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids that hold those of every word, and where each word's begin and end: one text with a mark between the words."""
         ids = np.array(self._ids([f" {_MARK} ".join(words)])[0], np.uint32)
-        marks = np.flatnonzero(ids == self.mark)
-        if self.mark is None or len(marks) != len(words) - 1:  # a word holds the mark itself
-            return [np.array(own, np.uint32) for own in self._ids(words)]
-        return [own[1:] if i else own for i, own in enumerate(np.split(ids, marks))]
+        marks = np.flatnonzero(ids == self.mark) if self.mark is not None else []
+        if len(marks) == len(words) - 1:
+            return ids, np.append(0, marks + 1), np.append(marks, len(ids))
+        found = self._ids(words)  # a word holds the mark itself
+        ends = np.cumsum(list(map(len, found)))
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.append(0, ends[:-1]), ends
 
     def _learn(self) -> None:
-        found = [ids for i in range(0, len(self.new), 512) for ids in self._marked(self.new[i : i + 512])]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(size) - size])
-        self.size, self.ids = np.concatenate([self.size, size]), np.concatenate([self.ids, *found])
+        first, size, ids, total = [self.first], [self.size], [self.ids], len(self.ids)
+        for i in range(0, len(self.new), 512):
+            found, starts, ends = self._encode_words(self.new[i : i + 512])
+            first.append(starts + total)
+            size.append(ends - starts)
+            ids.append(found)
+            total += len(found)
+        self.first, self.size, self.ids = map(np.concatenate, (first, size, ids))
         self.chars += sum(map(len, self.new))
         self.new = []
 
@@ -74,14 +82,14 @@ class WordTokenizer(dict):
         if self.places > KNOWN_WORDS or self.chars > KNOWN_CHARS:
             self._forget()
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        places = [np.fromiter(map(self.__getitem__, own), np.int64, len(own)) for own in words]
+        last = np.cumsum([len(own) for own in words])
+        at = np.insert(np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, last[-1]), last, 0)
         if self.new:
             self._learn()
-        at = np.concatenate([part for own in places for part in (own, [0])]).astype(np.int64)
-        size = self.size[at]
+        size = self.size.take(at)
         ends = np.cumsum(size)
-        ids = self.ids[np.repeat(self.first[at] - ends + size, size) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum([len(own) + 1 for own in places]) - 1], prepend=0)
+        ids = self.ids.take(np.repeat(self.first.take(at) - ends + size, size) + np.arange(ends[-1]))
+        return ids, np.diff(ends[last + np.arange(len(last))], prepend=0)
 
 
 @functools.lru_cache(maxsize=2)
@@ -131,9 +139,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: bytes, end_id:
 
 def _run(part: int, run: int, before: int, keys: list[pa.Array], lengths: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
     ids = np.concatenate(ids)
-    alphabet, dense, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    parts = shares(counts)
-    blocks = encode_blocks(dense, parts)
+    counts = np.bincount(ids)
+    alphabet = np.flatnonzero(counts)
+    dense = np.cumsum(counts > 0) - 1
+    parts = shares(counts[alphabet])
+    blocks = encode_blocks(dense.take(ids), parts)
     cells = [pa.array([part], pa.int32()), pa.array([run], pa.int32()), pa.array([before], pa.int64()), _cell(pa.concat_arrays(keys))]
     cells += [_cell(pa.array(np.concatenate(lengths), pa.int64())), _cell(pa.array(alphabet.astype(np.int32))), _cell(pa.array(parts.astype(np.int32)))]
     cells += [_cell(pa.array(list(map(len, blocks)), pa.int32())), _cell(pa.array(checksums(ids), pa.int64())), pa.array([b"".join(blocks)], pa.binary())]
