@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.config import materialize, scratch_path
-from tally.llm import byte_pairs, decontamination, language, lexical_search, line_dedup, ngram_join, personal_data, quality, quality_rules, token_files
+from tally.llm import byte_pairs, decontamination, language, lexical_search, line_dedup, ngram_join, personal_data, quality, quality_rules, source_divergence, token_files
 from tally.sources.tables import read_table
 
 KEEP_SCORE = 0.3
@@ -83,3 +83,8 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that fit each benchmark item best: ``item_id, rank, doc_id, score``."""
     return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources and of its language."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
