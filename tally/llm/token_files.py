@@ -36,15 +36,25 @@ class WordTokenizer(dict):
 
     def __init__(self, file: bytes, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
-        self.tokenizer, self.end_id = Tokenizer.from_str(file.decode()), end_id
+        self.tokenizer = Tokenizer.from_str(file.decode())
         mark = self._ids([_MARK])[0]
         self.mark = mark[0] if len(mark) == 1 else None
-        self._forget()
+        self.new, self.chars, self.places, self.uses = [], 0, 1, np.full(1, 2)
+        self.first, self.size, self.ids = np.zeros(1, np.int64), np.ones(1, np.int64), np.array([end_id], np.uint32)
 
     def _forget(self) -> None:
+        """Drop the words that came once only, or nearly all words if these are too few."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = kept if len(kept) < KNOWN_WORDS // 2 and self.chars < 2 * KNOWN_CHARS else kept[:1]
+        size = self.size[kept]
+        ends = np.cumsum(size)
+        self.ids = self.ids[np.repeat(self.first[kept] - ends + size, size) + np.arange(ends[-1])]
+        self.first, self.size, self.uses, places = ends - size, size, np.full(len(kept), 1), np.zeros(self.places, np.int64)
+        places[kept] = np.arange(len(kept))
+        words = {word: place for word, place in zip(self, places[1:].tolist()) if place}  # in the order of their places
         self.clear()
-        self.new, self.chars, self.places = [], 0, 1
-        self.first, self.size, self.ids = np.zeros(1, np.int64), np.ones(1, np.int64), np.array([self.end_id], np.uint32)
+        self.update(words)
+        self.places, self.chars, self.uses[0] = len(kept), sum(map(len, words)), 2
 
     def __missing__(self, word: str) -> int:
         self[word] = place = self.places
@@ -86,7 +96,9 @@ class WordTokenizer(dict):
         at = np.insert(np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64, last[-1]), last, 0)
         if self.new:
             self._learn()
-        size = self.size.take(at)
+        uses = np.bincount(at, minlength=self.places)
+        uses[: len(self.uses)] += self.uses
+        self.uses, size = uses, self.size.take(at)
         ends = np.cumsum(size)
         ids = self.ids.take(np.repeat(self.first.take(at) - ends + size, size) + np.arange(ends[-1]))
         return ids, np.diff(ends[last + np.arange(len(last))], prepend=0)

@@ -56,3 +56,14 @@ def test_empty_table(spark, workdir):
     path = os.path.join(workdir, "ids")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, token_files.read_tokenizer(), 2)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("words, chars", [(30, 1 << 26), (400, 1 << 26), (400, 50)])
+def test_forgotten_words_are_learned_again(monkeypatch, words, chars):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", words)
+    monkeypatch.setattr(token_files, "KNOWN_CHARS", chars)
+    file, texts = token_files.read_tokenizer(), [text or "" for text in odd_texts()]
+    plain, known = Tokenizer.from_str(file.decode()), token_files.WordTokenizer(file, 2)
+    for first in [*range(0, len(texts), 5)] * 2:
+        ids, lengths = known.encode(texts[first : first + 5])
+        assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == [plain.encode(text, add_special_tokens=False).ids + [2] for text in texts[first : first + 5]]
