@@ -19,7 +19,7 @@ BLOCK_IDS = 2048
 SHARE_BITS = 18  # order-0 shares are counted in parts of 2 ** SHARE_BITS
 TOTAL_BITS = 24  # the whole mixture
 HALF = np.int64((1 << 30) - 1)
-_SLOTS = 1024
+_SLOTS = 512
 # Weight of a prediction, of 2 ** TOTAL_BITS, by how often in a row it came true.
 _WEIGHTS = (np.array([0.12, 0.4, 0.55, 0.65, 0.72, 0.78, 0.82, 0.86]) * (1 << TOTAL_BITS)).astype(np.int64)
 
@@ -41,7 +41,7 @@ class Mixture:
     """
 
     def __init__(self, blocks: int, parts: np.ndarray):
-        self.below = np.concatenate([[0], np.cumsum(parts)]).astype(np.int64)
+        self.parts, self.below = parts, np.cumsum(parts) - parts
         self.owner = np.repeat(np.arange(len(parts), dtype=np.int64), parts)
         self.seen = np.zeros(2 * blocks * _SLOTS, np.uint32)
         self.contexts = np.arange(2 * blocks).reshape(2, blocks) * _SLOTS
@@ -58,10 +58,13 @@ class Mixture:
         """Start and size of each id's part of the mixture; the expected ids come first, then all by their shares."""
         self.hits = self.guesses == ids
         start = self.both + ((self.room * self.below.take(ids)) >> SHARE_BITS)
-        end = self.both + ((self.room * self.below.take(ids + 1)) >> SHARE_BITS)
+        size = (self.room * self.parts.take(ids)) >> SHARE_BITS
         second, first = self.hits
-        start = np.where(second, 0, np.where(first, self.second, start))
-        return start, np.where(first, self.both, np.where(second, self.second, end)) - start
+        np.copyto(start, self.second, where=first)
+        np.copyto(size, self.both - self.second, where=first)
+        np.copyto(start, 0, where=second)
+        np.copyto(size, self.second, where=second)
+        return start, size
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The ids whose parts hold the values."""
