@@ -24,10 +24,7 @@ WORD_TOKEN = "\\A[\\p{Punct}¡¿]*([a-z]+)[\\p{Punct}¡¿]*\\z"
 # next line 0x85, no-break space 0xA0, ogham space 0x1680, en quad to hair space 0x2000-0x200A,
 # line separator 0x2028, paragraph separator 0x2029, narrow no-break space 0x202F,
 # medium mathematical space 0x205F and ideographic space 0x3000.
-SCORE_DELIMITERS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
-)
+SCORE_DELIMITERS = r"(?U)[\s\x1C-\x1F]+"
 
 
 def word_tokens(line: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tally.functions.numbers import parse_decimal
 from tally.operators.sketches import approx_distinct
 from tally.plans.episodes import known_episode_lines
-from tally.plans.lexicon import line_scores
+from tally.plans.lexicon import happiness_totals, line_scores
 
 
 def character_lines_per_episode(lines: DataFrame) -> DataFrame:
@@ -54,8 +54,7 @@ def happiness_per(lines: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
 
     ``lines`` may hold copies of a line (same ``line_id``); each line counts once.
     """
-    scores = line_scores(lines.filter(F.col(key).isNotNull()), [key], lexicon)
-    return scores.groupBy(key).agg(F.sum("happiness").alias("Happiness"))
+    return happiness_totals(lines.filter(F.col(key).isNotNull()), key, lexicon)
 
 
 def line_happiness(lines: DataFrame, lexicon: DataFrame) -> DataFrame:

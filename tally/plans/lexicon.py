@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.config import materialize
 from tally.functions.numbers import parse_decimal
-from tally.functions.text import score_tokens
+from tally.functions.text import SCORE_DELIMITERS, score_tokens
 
 
 def lexicon_entries(raw: DataFrame, word: str = "word", score: str = "happiness_average", order: str = "line_no") -> DataFrame:
@@ -77,6 +78,20 @@ def line_scores(lines: DataFrame, keys: Sequence[str], lexicon: DataFrame, out:
     return token_scores(lines, columns, lexicon).groupBy(*columns).agg(total.alias(out))
 
 
+def happiness_totals(lines: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+    """``key, Happiness``: the score of all script lines of each key, copies of a line (same ``line_id``) counting once.
+
+    The few lines that have copies are found first by their ids alone. Token scores are then summed for each number of
+    copies and the sums divided by it, so neither texts nor single lines are shuffled.
+    """
+    copies = materialize(lines.groupBy("line_id").agg(F.count("*").alias("copies")).filter("copies > 1"), "copied-lines")
+    scores = lexicon.filter("score IS NOT NULL AND word <> ''")
+    hits = lines.select("line_id", key, F.explode(F.split("text", SCORE_DELIMITERS)).alias("word")).join(scores, "word").join(copies, "line_id", "left")
+    sums = hits.groupBy(key, F.coalesce("copies", F.lit(1)).alias("copies")).agg(F.sum("score").alias("score"))
+    none = lines.select(key, F.lit(1).alias("copies"), F.lit(0.0).alias("score")).distinct()  # keys without any scored word
+    return sums.union(none).groupBy(key).agg(F.sum(F.col("score") / F.col("copies")).alias("Happiness"))
+
+
 def lexicon_gaps(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``token, reason, n, plain_score``: tokens of the script lines that have no score, and how often they occur.
 

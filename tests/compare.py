@@ -50,8 +50,8 @@ def normalize(rows, digits: int = 6) -> Counter:
 def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6, rel: float = 1e-9) -> None:
     """The Spark result and the SQL result hold the same multiset of rows.
 
-    Doubles are compared after rounding to ``digits`` places; rows that differ only by a
-    rounding boundary are matched again with a relative tolerance.
+    Doubles are compared after rounding to ``digits`` places. Rows that differ then may lie on either side of a rounding
+    boundary, so their unrounded values are compared with the tolerance.
     """
     cols, expected = duckdb_rows(sql, folder)
     actual_cols = spark_df.columns
@@ -61,12 +61,23 @@ def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 6, rel: floa
     left, right = normalize(actual, digits), normalize(expected, digits)
     if left == right:
         return
-    only_a = sorted((left - right).elements(), key=repr)
-    only_b = sorted((right - left).elements(), key=repr)
-    assert len(only_a) == len(only_b), (only_a[:5], only_b[:5])
-    for a, b in zip(only_a, only_b):
+    for a, b in zip(unmatched(actual, right, digits), unmatched(expected, left, digits), strict=True):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=10 ** -digits), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def unmatched(rows, others: Counter, digits: int) -> list[tuple]:
+    """The rows without an equal among the others after rounding, as they are, in order of their other values, then of the doubles."""
+    left = Counter(others)
+    out = []
+    for row in rows:
+        (rounded,) = normalize([row], digits)
+        if left[rounded] > 0:
+            left[rounded] -= 1
+        else:
+            out.append(row)
+    exact = lambda row: tuple(repr(v) for v in row if not isinstance(v, float))
+    return sorted(out, key=lambda row: (exact(row), tuple(v for v in row if isinstance(v, float) and not math.isnan(v))))
