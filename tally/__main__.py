@@ -7,6 +7,8 @@ Jobs:
   word-index CORPUS_FOLDER OUTPUT [--files K]
       For every word of the files directly in CORPUS_FOLDER, the file where it occurs most;
       writes one sorted text file (or K range-ordered files).
+  phrase-search CORPUS_FOLDER OUTPUT PHRASE...
+      The files directly in CORPUS_FOLDER that hold each phrase, how often and how well they fit, as Parquet.
   rating-correlations EPISODES LINES CHARACTERS LEXICON OUTPUT [--format parquet|csv]
       The four per-episode feature tables and the seven rating correlations, as Parquet.
 """
@@ -31,6 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     index.add_argument("corpus")
     index.add_argument("output")
     index.add_argument("--files", type=int, default=1)
+    search = jobs.add_parser("phrase-search")
+    search.add_argument("corpus")
+    search.add_argument("output")
+    search.add_argument("phrases", nargs="+")
     ratings = jobs.add_parser("rating-correlations")
     for name in ("episodes", "lines", "characters", "lexicon", "output"):
         ratings.add_argument(name)
@@ -46,6 +52,10 @@ def main(argv: list[str] | None = None) -> None:
         from tally.jobs.words import run_word_index_job
 
         run_word_index_job(spark, args.corpus, args.output, num_files=args.files)
+    elif args.job == "phrase-search":
+        from tally.jobs.words import run_phrase_search_job
+
+        run_phrase_search_job(spark, args.corpus, args.phrases, args.output)
     else:
         from tally.jobs.episodes import run_rating_correlations_job
 

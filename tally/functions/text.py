@@ -19,6 +19,9 @@ WORD_DELIMITERS = "[ \\t\\n\\r\\f]+"
 # \z is the very end; $ would also match before a final line terminator such as U+0085.
 WORD_TOKEN = "\\A[\\p{Punct}¡¿]*([a-z]+)[\\p{Punct}¡¿]*\\z"
 
+# Punctuation at either end of a token.
+WORD_EDGES = "\\A[\\p{Punct}¡¿]+|[\\p{Punct}¡¿]+\\z"
+
 # Separators of the scorer: every character that Python's str.isspace() accepts, namely
 # tab, newline, vertical tab, form feed, carriage return, the separators 0x1C to 0x1F, space,
 # next line 0x85, no-break space 0xA0, ogham space 0x1680, en quad to hair space 0x2000-0x200A,
@@ -43,3 +46,9 @@ def score_tokens(text: Column) -> Column:
     """
     raw = F.split(F.coalesce(text, F.lit("")), SCORE_DELIMITERS)
     return F.filter(raw, lambda token: token != "")
+
+
+def loose_words(text: Column, delimiters: str = WORD_DELIMITERS) -> Column:
+    """Array of lower-cased words without punctuation at their ends; ``don't`` and ``x2`` stay, empty words do not."""
+    bare = F.transform(F.split(F.lower(text), delimiters), lambda token: F.regexp_replace(token, WORD_EDGES, ""))
+    return F.filter(bare, lambda word: word != "")

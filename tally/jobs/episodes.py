@@ -10,6 +10,7 @@ from tally.operators import stats
 from tally.operators.graph import comembership_pagerank
 from tally.operators.relational import first_rows
 from tally.operators.sketches import approx_distinct
+from tally.plans import casts
 from tally.plans import characters as chars
 from tally.plans import episodes as plan
 from tally.plans import lexicon as lex
@@ -349,3 +350,19 @@ def rating_model_validation(spark: SparkSession, tables: str, folds: int = 5) ->
 def _predicted(coefficients: list[float]) -> Column:
     terms = (F.lit(beta) * F.col(name).cast("double") for name, beta in zip(plan.ALL_FEATURES, coefficients[1:]))
     return sum(terms, F.lit(coefficients[0]))
+
+
+def season_cast_changes(spark: SparkSession, tables: str, share: float = 0.5) -> DataFrame:
+    """Characters who joined or left the regular cast from one season to the next."""
+    return casts.season_cast_changes(episode_appearances(spark, tables), _season_episodes(spark, tables), share)
+
+
+def rating_correlation_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """The seven rating correlations with their 95% bootstrap intervals: ``feature, pearson_r, low, high, n``."""
+    pairs = materialize(plan.rating_pairs(_feature_tables(spark, tables)), "rating-pairs")
+    return stats.bootstrap_correlations(pairs, "feature", "episode_id", "y", "x")
+
+
+def character_catchphrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Phrases of two to four words that one character says far more often than the others do."""
+    return casts.catchphrases(_lines(spark, tables).select("line_id", "character_id", "text"))

@@ -170,3 +170,8 @@ def low_battery_periods(spark: SparkSession, tables: str, level: float = 20.0) -
     """When each device ran low on battery, for how many readings and how far down."""
     parsed = plan.parse_device_readings(plan.digit_lines(_lines(spark, tables)))
     return plan.low_battery_periods(plan.distinct_deliveries(parsed), level)
+
+
+def device_reading_gaps(spark: SparkSession, tables: str, factor: float = 2.0) -> DataFrame:
+    """Stretches in which a device sent no lines, with its usual interval and the battery level before each."""
+    return plan.reading_gaps(plan.device_times(plan.digit_lines(_lines(spark, tables))), factor)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tally.config import materialize, scratch_path
 from tally.operators.sketches import heavy_hitters
 from tally.operators import store as store_ops
+from tally.plans import phrases
 from tally.plans import words as plan
 from tally.sinks.text import write_range_files, write_sorted_single_file, write_word_index
 from tally.sources.tables import read_table
-from tally.sources.text import scan_corpus
+from tally.sources.text import scan_corpus, scan_numbered_lines
 
 
 def corpus_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,3 +198,17 @@ def word_index_by_language(spark: SparkSession, tables: str, output_path: str |
 def corpus_file_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every corpus file as listed and as its words suggest: ``file, listed_language, predicted_language``."""
     return plan.predict_languages(materialize(word_file_counts(spark, tables), "word-file-counts"), _file_languages(spark, tables))
+
+
+def corpus_phrase_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Episode titles as search phrases: the corpus files that hold each, how often, and how well they fit."""
+    lines = read_table(spark, tables, "corpus_lines")
+    files = plan.top_level_files(lines.select("path", F.struct("line_no", "line").alias("line"))).select("file", "line.*")
+    return phrases.phrase_search(files, read_table(spark, tables, "show_episodes").select("title"))
+
+
+def run_phrase_search_job(spark: SparkSession, corpus_folder: str, wanted: list[str], output_path: str) -> None:
+    """Search the files directly inside a folder for phrases; writes ``phrase, file, occurrences, score`` as Parquet."""
+    lines = scan_numbered_lines(spark, corpus_folder).withColumnRenamed("file_name", "file")
+    found = phrases.phrase_search(lines, spark.createDataFrame([(phrase,) for phrase in wanted], "phrase string"))
+    found.write.mode("overwrite").parquet(output_path)

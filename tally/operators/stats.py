@@ -6,7 +6,9 @@ co-moments, so the cost is one scan and one tiny shuffle regardless of row count
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -178,3 +180,28 @@ def solve_least_squares(moments: dict, num_features: int, rcond: float = 1e-10)
     means = np.array([moments[f"mean_{i}"] for i in range(size)])
     intercept = means[0] - float(beta @ means[1:])
     return [float(intercept), *map(float, beta)]
+
+
+def bootstrap_correlations(pairs: DataFrame, key: str, row: str, y: str, x: str, draws: int = 2000, level: float = 0.95) -> DataFrame:
+    """``key, pearson_r, low, high, n``: Pearson correlation per key with a bootstrap confidence interval.
+
+    Every row takes part in each draw 0, 1, 2 or more times, as often as a Poisson number with mean 1 says, so that all draws are
+    made in one pass and summed before the shuffle. The numbers come from a hash of ``row``, which names the rows of a
+    key, so a repeated task makes the same ones. Draws in which a column is constant are left out.
+    """
+    pairs = pairs.select(key, row, F.col(y).cast("double").alias("y"), F.col(x).cast("double").alias("x")).dropna(subset=["y", "x"])
+    r, n = pearson_parts(F.col("y"), F.col("x"))
+    whole = pairs.groupBy(key).agg(r.alias("pearson_r"), n.alias("n"), F.avg("y").alias("my"), F.avg("x").alias("mx"))
+    chance = F.shiftrightunsigned(F.xxhash64(row, "draw"), 11) / float(1 << 53)
+    bounds = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).tolist()
+    times = reduce(lambda a, b: a + b, ((F.col("chance") >= bound).cast("int") for bound in bounds))
+    drawn = pairs.join(whole, key).select(key, row, (F.col("y") - F.col("my")).alias("y"), (F.col("x") - F.col("mx")).alias("x"), F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw"))
+    drawn = drawn.withColumn("chance", chance).withColumn("w", times).filter("w > 0")
+    sums = drawn.groupBy(key, "draw").agg(*(F.sum(F.col("w") * value).alias(name) for name, value in {"s": F.lit(1.0), "sy": F.col("y"), "sx": F.col("x"), "syy": F.col("y") * F.col("y"), "sxx": F.col("x") * F.col("x"), "sxy": F.col("x") * F.col("y")}.items()))
+    spread = [F.col("s") * F.col(f"s{a}{a}") - F.col(f"s{a}") * F.col(f"s{a}") for a in "yx"]
+    constant = reduce(lambda a, b: a | b, (part <= 1e-12 * F.col("s") * F.col(f"s{a}{a}") for part, a in zip(spread, "yx")))
+    one = F.when(~constant, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / F.sqrt(spread[0] * spread[1]))))
+    tail = (1 - level) / 2
+    ranges = sums.groupBy(key).agg(F.percentile(one, F.array(F.lit(tail), F.lit(1 - tail))).alias("ends"))
+    known = F.col("pearson_r").isNotNull()
+    return whole.join(ranges, key).select(key, "pearson_r", F.when(known, F.col("ends")[0]).alias("low"), F.when(known, F.col("ends")[1]).alias("high"), "n")

@@ -157,24 +157,22 @@ def rating_correlations(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     return reduce(DataFrame.unionByName, (rating_vs(table, names) for table, names in tables))
 
 
+def rating_pairs(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """``feature, episode_id, y, x``: the rating and the value of every feature of each episode, one under the other."""
+    cells = lambda names: F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("x")) for name in names))
+    stacked = (table.select("episode_id", F.col("imdb_rating").cast("double").alias("y"), F.inline(cells(names))) for table, names in tables)
+    return reduce(DataFrame.unionByName, stacked).select("feature", "episode_id", "y", "x")
+
+
 def rating_spearman(tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Spearman rank correlation of the rating with each of the seven features, each over its own table.
 
-    The seven (rating, feature) pair sets are stacked and ranked together, keyed by feature.
-    The stacked pairs (one row per episode and feature) are checkpointed into the session's
+    All pairs are ranked together, keyed by feature. They are checkpointed into the session's
     checkpoint folder, so the ranking passes do not rescan the script lines.
     """
-    stacked = None
-    for table, names in tables:
-        for name in names:
-            pairs = table.select(
-                F.lit(name).alias("feature"),
-                F.col("imdb_rating").cast("double").alias("y"),
-                F.col(name).cast("double").alias("x"),
-            )
-            stacked = pairs if stacked is None else stacked.unionByName(pairs)
-    checkpoint_root(stacked.sparkSession)
-    return stats.spearman_by(stacked.checkpoint(), "feature", "y", "x")
+    pairs = rating_pairs(tables)
+    checkpoint_root(pairs.sparkSession)
+    return stats.spearman_by(pairs.checkpoint(), "feature", "y", "x")
 
 
 def features_by_season(episodes: DataFrame, tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:

@@ -78,13 +78,18 @@ def line_scores(lines: DataFrame, keys: Sequence[str], lexicon: DataFrame, out:
     return token_scores(lines, columns, lexicon).groupBy(*columns).agg(total.alias(out))
 
 
+def line_copies(lines: DataFrame) -> DataFrame:
+    """``line_id, copies`` of the few script lines that a table holds more than once, found by their ids alone."""
+    return materialize(lines.groupBy("line_id").agg(F.count("*").alias("copies")).filter("copies > 1"), "copied-lines")
+
+
 def happiness_totals(lines: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
     """``key, Happiness``: the score of all script lines of each key, copies of a line (same ``line_id``) counting once.
 
     The few lines that have copies are found first by their ids alone. Token scores are then summed for each number of
     copies and the sums divided by it, so neither texts nor single lines are shuffled.
     """
-    copies = materialize(lines.groupBy("line_id").agg(F.count("*").alias("copies")).filter("copies > 1"), "copied-lines")
+    copies = line_copies(lines)
     scores = lexicon.filter("score IS NOT NULL AND word <> ''")
     hits = lines.select("line_id", key, F.explode(F.split("text", SCORE_DELIMITERS)).alias("word")).join(scores, "word").join(copies, "line_id", "left")
     sums = hits.groupBy(key, F.coalesce("copies", F.lit(1)).alias("copies")).agg(F.sum("score").alias("score"))

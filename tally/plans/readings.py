@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.config import materialize
 from tally.functions.dates import month_label
 from tally.functions.numbers import parse_reading
 from tally.operators.relational import distinct_copies, pack_record
@@ -194,3 +195,44 @@ def low_battery_periods(readings: DataFrame, level: float = 20.0) -> DataFrame:
     return runs.groupBy("device", "period").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("readings").alias("readings"), F.min("lowest").alias("lowest")
     ).drop("period")
+
+
+def device_times(lines: DataFrame, device_field: int = 1) -> DataFrame:
+    """``device, time, last``: each time at which a device sent a data line, and the level of its last good reading at that time.
+
+    Every line with a device and a readable time counts, even if its battery level is bad; ``last`` is NULL then.
+    """
+    fields = _fields(lines).filter(F.col("_nfields") > device_field)
+    timed = fields.select(F.get(F.split("line", ",", -1), device_field).alias("device"), reading_time(F.col("date_text")).alias("time"), "file_name", "line_no", "value")
+    good = F.when(F.col("value").isNotNull() & ~F.isnan("value"), F.struct("file_name", "line_no", "value"))
+    return timed.filter("time IS NOT NULL").groupBy("device", "time").agg(F.max(good)["value"].alias("last"))
+
+
+def reading_gaps(times: DataFrame, factor: float = 2.0) -> DataFrame:
+    """``device, silent_from, silent_until, usual_seconds, last_level``: silent stretches of each device.
+
+    ``times`` is the result of :func:`device_times`. A stretch between two times of a device is silent if it is longer than
+    ``factor`` times the device's median interval; so is the time from its last line to the latest of any device,
+    whose ``silent_until`` is NULL. ``last_level`` is the last good level up to ``silent_from``. Times are put in order within
+    each day of a device, and days are then joined by their summaries, so no task orders the whole log of a busy device.
+    """
+    times = times.withColumn("day", F.to_date("time"))
+    in_day = Window.partitionBy("device", "day").orderBy("time")
+    level = F.last("last", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    steps = materialize(times.select("device", "day", F.lag("time").over(in_day).alias("before"), "time", level.alias("level")), "reading-steps")
+    days = times.groupBy("device", "day").agg(F.min("time").alias("first"), F.max("time").alias("end"), F.max(F.when(F.col("last").isNotNull(), F.struct("time", "last")))["last"].alias("last"))
+    of_device = Window.partitionBy("device").orderBy("day")
+    earlier = F.last("last", ignorenulls=True).over(of_device.rowsBetween(Window.unboundedPreceding, -1))
+    final = F.last("last", ignorenulls=True).over(of_device)
+    days = materialize(days.select("device", "day", "end", F.lag("end").over(of_device).alias("before"), earlier.alias("earlier"), final.alias("final"), F.lead("day").over(of_device).isNull().alias("latest")), "reading-days")
+
+    seconds = F.timestamp_diff("SECOND", F.col("silent_from"), F.col("until"))
+    inner = steps.join(days.select("device", "day", F.col("before").alias("day_before"), "earlier"), ["device", "day"]).select(
+        "device", F.coalesce("before", "day_before").alias("silent_from"), F.col("time").alias("until"), F.coalesce("level", "earlier").alias("last_level")
+    )
+    inner = inner.filter("silent_from IS NOT NULL").withColumn("seconds", seconds)
+    usual = inner.groupBy("device").agg(F.percentile("seconds", F.lit(0.5)).alias("usual_seconds"))
+    now = days.agg(F.max("end").alias("until"))  # one row
+    open_ended = days.filter("latest").crossJoin(F.broadcast(now)).select("device", F.col("end").alias("silent_from"), "until", F.col("final").alias("last_level")).withColumn("seconds", seconds)
+    stretches = inner.withColumn("silent_until", F.col("until")).unionByName(open_ended.withColumn("silent_until", F.lit(None).cast("timestamp_ntz")))
+    return stretches.join(usual, "device").filter(F.col("seconds") > factor * F.col("usual_seconds")).select("device", "silent_from", "silent_until", "usual_seconds", "last_level")
