@@ -366,3 +366,8 @@ def rating_correlation_intervals(spark: SparkSession, tables: str) -> DataFrame:
 def character_catchphrases(spark: SparkSession, tables: str) -> DataFrame:
     """Phrases of two to four words that one character says far more often than the others do."""
     return casts.catchphrases(_lines(spark, tables).select("line_id", "character_id", "text"))
+
+
+def cast_combinations(spark: SparkSession, tables: str, share: float = 0.5) -> DataFrame:
+    """The largest groups of characters who appear together in at least half of all episodes."""
+    return casts.cast_combinations(episode_appearances(spark, tables), share)

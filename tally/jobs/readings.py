@@ -175,3 +175,9 @@ def low_battery_periods(spark: SparkSession, tables: str, level: float = 20.0) -
 def device_reading_gaps(spark: SparkSession, tables: str, factor: float = 2.0) -> DataFrame:
     """Stretches in which a device sent no lines, with its usual interval and the battery level before each."""
     return plan.reading_gaps(plan.device_times(plan.digit_lines(_lines(spark, tables))), factor)
+
+
+def battery_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """When the level of each device's battery changed for good, and from which mean to which."""
+    parsed = plan.parse_device_readings(plan.digit_lines(_lines(spark, tables)))
+    return plan.level_shifts(plan.distinct_deliveries(parsed))

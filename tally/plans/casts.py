@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,3 +61,16 @@ def catchphrases(lines: DataFrame, sizes: tuple[int, ...] = (2, 3, 4), min_uses:
     score = 2 * (term(k, both, n) + term(n - k, total - both, n) + term(both - k, both, total - n) + term(total - n - both + k, total - both, total - n))
     rows = rows.filter(k * total > both * n).withColumn("score", score).filter(F.col("score") >= min_score)
     return rows.select("character_id", "phrase", "uses", "all_uses", "score")
+
+
+def cast_combinations(appearances: DataFrame, share: float = 0.5) -> DataFrame:
+    """``characters, num_episodes``: the largest groups of two or more characters who share at least ``share`` of all episodes.
+
+    ``appearances`` has ``episode_id, character_id``. Groups are frequent item sets, found by FP-growth; one that is part of a
+    larger such group is left out. Their number can double with every further character who is in most episodes.
+    """
+    casts = materialize(appearances.groupBy("episode_id").agg(F.collect_set("character_id").alias("items")), "casts")
+    sets = FPGrowth(itemsCol="items", minSupport=share).fit(casts).freqItemsets
+    groups = materialize(sets.filter(F.size("items") > 1).select(F.sort_array("items").alias("characters"), F.col("freq").alias("num_episodes")), "groups")
+    smaller = groups.select(F.explode(F.transform("characters", lambda one: F.array_remove("characters", one))).alias("characters"))
+    return groups.join(smaller.distinct(), "characters", "left_anti")

@@ -68,10 +68,10 @@ def parse_readings(lines: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.filter(F.col("value").isNotNull()).select("file_name", "line_no", "date_text", "value")
 
 
-def parse_device_readings(lines: DataFrame, device_field: int = 1) -> DataFrame:
-    """Accepted readings with the device name of field ``device_field``: ``device, date_text, value``."""
+def parse_device_readings(lines: DataFrame, device_field: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted readings with the device name of field ``device_field``: ``file_name, line_no, device, date_text, value, keep``."""
     parsed = _fields(lines).withColumn("device", F.get(F.split(F.col("line"), ",", -1), device_field))
-    return parsed.filter(F.col("value").isNotNull()).select("file_name", "line_no", "device", "date_text", "value")
+    return parsed.filter(F.col("value").isNotNull()).select("file_name", "line_no", "device", "date_text", "value", *keep)
 
 
 def reading_rejects(lines: DataFrame) -> DataFrame:
@@ -236,3 +236,30 @@ def reading_gaps(times: DataFrame, factor: float = 2.0) -> DataFrame:
     open_ended = days.filter("latest").crossJoin(F.broadcast(now)).select("device", F.col("end").alias("silent_from"), "until", F.col("final").alias("last_level")).withColumn("seconds", seconds)
     stretches = inner.withColumn("silent_until", F.col("until")).unionByName(open_ended.withColumn("silent_until", F.lit(None).cast("timestamp_ntz")))
     return stretches.join(usual, "device").filter(F.col("seconds") > factor * F.col("usual_seconds")).select("device", "silent_from", "silent_until", "usual_seconds", "last_level")
+
+
+def level_shifts(readings: DataFrame) -> DataFrame:
+    """``device, changed_at, mean_before, mean_after, explained``: the one cut that best parts each device's readings in two levels.
+
+    The cut leaves the smallest squared differences between the readings and the means of their parts; the earliest one counts if
+    several do. ``explained`` is the share of all squared differences that the two levels explain: near 1 for a lasting change, near 0
+    for ordinary ups and downs. ``readings`` are as in :func:`low_battery_periods`; devices with one value only are left out.
+    Running sums are kept within each day of a device and then moved by the sums of its earlier days.
+    """
+    timed = readings.withColumn("time", reading_time(F.col("date_text"))).filter(F.col("time").isNotNull() & ~F.isnan("value"))
+    timed = timed.withColumn("day", F.to_date("time"))
+    whole = timed.groupBy("device").agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"), F.min("value").alias("low"), F.max("value").alias("high"))
+    apart = timed.join(whole.filter("low < high"), "device").withColumn("off", F.col("value") - F.col("mean"))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    days = apart.groupBy("device", "day").agg(F.count("*").alias("rows"), F.sum("off").alias("total"))
+    before = earlier("device").orderBy("day")
+    days = days.select("device", "day", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("days_rows"), F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("days_total"))
+    in_day = earlier("device", "day").orderBy("time", "file_name", "line_no")
+    cuts = apart.select("*", F.count("off").over(in_day).alias("rows"), F.coalesce(F.sum("off").over(in_day), F.lit(0.0)).alias("total")).join(days, ["device", "day"])
+    k, total = F.col("rows") + F.col("days_rows"), F.col("total") + F.col("days_total")
+    rest = F.col("n") - k
+    explained = total * total / (k * rest) / F.col("variance")
+    # Rounding makes cuts equal that differ by the order of summation only.
+    rank = F.struct(F.round(explained, 11), -k)
+    cuts = cuts.filter(k > 0).select("device", rank.alias("rank"), F.struct(F.col("time").alias("changed_at"), (F.col("mean") + total / k).alias("mean_before"), (F.col("mean") - total / rest).alias("mean_after"), F.least(explained, F.lit(1.0)).alias("explained")).alias("cut"))
+    return cuts.groupBy("device").agg(F.max_by("cut", "rank").alias("cut")).select("device", "cut.*")

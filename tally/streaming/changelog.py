@@ -38,8 +38,11 @@ def read_latest(
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def read_result(spark: SparkSession, path: str, schema: str, keys: int = 1) -> DataFrame:
-    """Current value per key with the columns of ``schema``, whose first ``keys`` are the key; empty before the first write."""
+def read_result(spark: SparkSession, path: str, schema: str, keys: int = 1, before: int | None = None) -> DataFrame:
+    """Current value per key with the columns of ``schema``, whose first ``keys`` are the key; empty before the first write.
+
+    With ``before``, only batches below it count.
+    """
     empty = spark.createDataFrame([], schema)
-    latest = read_latest(spark, path, empty.columns[:keys], empty.columns[keys:])
+    latest = read_latest(spark, path, empty.columns[:keys], empty.columns[keys:], before)
     return empty if latest is None else latest.select(empty.columns)

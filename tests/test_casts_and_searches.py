@@ -73,3 +73,35 @@ def test_intervals_hold_the_seven_correlations(spark, tables_small):
         own = got.pop(row.feature)
         assert own.n == row.n and (own.pearson_r is None or own.pearson_r == pytest.approx(row.pearson_r) and -1 <= own.low <= own.high <= 1)
     assert not got
+
+
+def test_the_cut_parts_two_levels(spark):
+    values = {"a": [90, 92, 90, 40, 42, 41, 40], "b": [1, 2, 1], "same": [5, 5, 5], "one": [7], "steady": [3, 4, 3, 4, 3, 4]}
+    rows = [("f", i, device, f"2019-01-{1 + i // 2:02d} {i:02d}:00", float(v)) for device, own in values.items() for i, v in enumerate(own)]
+    got = {r.device: r for r in rd.level_shifts(spark.createDataFrame(rows, "file_name string, line_no long, device string, date_text string, value double")).collect()}
+    assert got.keys() == {"a", "b", "steady"} and str(got["a"].changed_at) == "2019-01-02 03:00:00" and got["a"].explained > 0.99
+    assert (got["a"].mean_before, got["a"].mean_after) == (pytest.approx(272 / 3), pytest.approx(163 / 4))
+    assert str(got["b"].changed_at) == "2019-01-01 01:00:00" and got["b"].explained == pytest.approx(0.25)  # both cuts are equally good
+
+
+def plain_combinations(casts, share):
+    """All groups by growing them one character at a time."""
+    wanted = share * len(casts)
+    held = lambda group: sum(group <= cast for cast in casts)
+    level = {frozenset([c]) for cast in casts for c in cast if held({c}) >= wanted}
+    singles, found = set().union(*level) if level else set(), set()
+    while level:
+        found |= level
+        level = {group | {c} for group in level for c in singles - group if held(group | {c}) >= wanted}
+    return {(tuple(sorted(g)), held(g)) for g in found if len(g) > 1 and not any(g < other for other in found)}
+
+
+def test_combinations_are_the_largest_regular_groups(spark, tables_small):
+    appearances = episodes.episode_appearances(spark, tables_small).collect()
+    made_up = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 2), (3, 1), (3, 3), (4, 4)]
+    for rows, share in (([(r.episode_id, r.character_id) for r in appearances], 0.5), (made_up, 0.5), (made_up, 0.25), ([], 0.5)):
+        by_episode = {}
+        for episode, character in rows:
+            by_episode.setdefault(episode, set()).add(character)
+        got = casts.cast_combinations(spark.createDataFrame(rows, "episode_id long, character_id long"), share).collect()
+        assert sorted((tuple(r.characters), r.num_episodes) for r in got) == sorted(plain_combinations(list(by_episode.values()), share))

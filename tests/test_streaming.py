@@ -94,3 +94,15 @@ def test_late_lines_count_and_an_unwritten_stream_is_empty(spark, workdir):
         stream_readings.start_monthly_stats(spark, landing, out, ckpt).awaitTermination()
     (row,) = stream_readings.read_monthly_stats(spark, out).collect()
     assert (row.max, row.avg, row.min) == (7.0, 4.0, 1.0)
+
+
+def test_low_battery_alerts_do_not_depend_on_batches(spark, workdir):
+    t0 = dt.datetime(2019, 1, 1, 23, 50, tzinfo=dt.timezone.utc)
+    levels = [(0, 50), (1, 19), (1, 19), (2, 15), (1, 90), (3, 20), (4, 5), (4, "err"), (5, 4), (3, 80), (6, 60), (7, "NaN"), (8, 1)]  # (hour, level); some hours come late
+    lines = [("f", i, f"2019-01-01 {hour:02d}:00,dev,,,,,,,{level}", t0 + dt.timedelta(minutes=3 * i)) for i, (hour, level) in enumerate(levels)]
+    for cuts in ([], [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12], [3, 8]):
+        landing, out, ckpt = (os.path.join(workdir, f"{len(cuts)}-{n}") for n in ("landing", "out", "ckpt"))
+        for low, high in zip([0, *cuts], [*cuts, len(lines)]):
+            land(spark, lines[low:high], stream_readings.SENSOR_SCHEMA, landing)
+            stream_readings.start_low_battery_alerts(spark, landing, out, ckpt).awaitTermination()
+        assert sorted((r.read_at.hour, r.level) for r in stream_readings.read_alerts(spark, out).collect()) == [(1, 19.0), (4, 5.0), (8, 1.0)]
