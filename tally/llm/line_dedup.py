@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.config import materialize
-from tally.llm.expressions import let, words
+from tally.llm.expressions import WHITE_SPACE, let, words
 
 MIN_CHARS = 30
 MAX_EDITS = 1
@@ -94,6 +94,23 @@ def word_keys(hashes: Column) -> Column:
     return let(word_edits(F.size(hashes)), both)
 
 
+def few_word_keys(text: Column, count: Column) -> tuple[Column, Column]:
+    """What ``word_keys`` gives for lines of 8 to 31 words, which allow one word edit, from the line with single blanks.
+
+    Both parts of such a line are cut out of the text itself, so nothing is done word by word. A line of 9 to 32 words
+    may also equal one with a word less in its first or last part.
+    """
+
+    def parts(count: Column) -> Column:
+        half = F.floor(count / 2).cast("int")
+        words = lambda n: F.call_function("substring_index", text, F.lit(" "), n)  # the first or, if negative, the last words
+        return F.array(F.xxhash64(F.lit("first words"), count, words(half)), F.xxhash64(F.lit("last words"), count, words(half - count)))
+
+    none = F.array().cast("array<bigint>")
+    own, shorter = F.when(count.between(8, 31), parts(count)).otherwise(none), F.when(count.between(9, 32), parts(count - 1)).otherwise(none)
+    return own, F.concat(own, shorter)
+
+
 def _word_codes(line: Column, part: int) -> Column:
     """The line with one character for each word, made of 15 bits of the word's hash, for a character edit distance of words."""
     code = lambda word: F.hex(F.shiftrightunsigned(F.xxhash64(word), 15 * part).bitwiseAND(0x7FFF) + 0x1000)
@@ -160,10 +177,14 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
     rows = _lines(named)
     line, long = F.col("line"), F.char_length("line") >= min_chars
-    hashes = F.transform(words(line), lambda word: F.xxhash64(word))
-    different = rows.select("id", F.struct("key", "at").alias("place"), F.when(long, let(hashes, word_keys)).alias("of_words"), F.when(long, segment_keys(line, edits)).alias("segments"), F.when(long, probe_keys(line, edits)).alias("probes"))
+    rows = rows.withColumn("plain", F.when(long, F.trim(F.regexp_replace("line", WHITE_SPACE, " "))))
+    rows = rows.withColumn("n_words", F.char_length("plain") - F.char_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1)
+    few = few_word_keys(F.col("plain"), F.col("n_words"))
+    many = F.when(F.col("n_words") >= 32, let(F.transform(words(line), lambda word: F.xxhash64(word)), word_keys))
+    keys = {name: F.when(long, F.concat(of_characters, of_few)) for name, of_characters, of_few in zip(("segments", "probes"), (segment_keys(line, edits), probe_keys(line, edits)), few)}
+    different = rows.select("id", F.struct("key", "at").alias("place"), many.alias("of_words"), *(column.alias(name) for name, column in keys.items()))
     lines = different.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("probes").alias("probes"), F.first("of_words").alias("of_words"))
-    lines = lines.withColumns({name: F.concat(name, f"of_words.{name}") for name in ("segments", "probes")}).drop("of_words")
+    lines = lines.withColumns({name: F.when(F.col("of_words").isNull(), F.col(name)).otherwise(F.concat(name, f"of_words.{name}")) for name in ("segments", "probes")}).drop("of_words")
     lines = materialize(lines, "lines")
     near = near_copies(named, lines, edits).withColumn("near", F.lit(True))
     gone = materialize(lines.select("id", "first", "n").join(near, "id", "left").filter("n > 1 OR near").select("id", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated-lines")
