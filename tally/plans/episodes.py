@@ -21,7 +21,7 @@ from tally.config import checkpoint_root
 from tally.functions.numbers import parse_decimal
 from tally.operators import stats
 from tally.operators.relational import category_counts, distinct_copies, join_aggregates
-from tally.plans.lexicon import happiness_totals, token_scores
+from tally.plans.lexicon import happiness_totals, line_scores, token_scores
 
 CAST_FEATURES = ["count", "female_characters", "male_characters"]
 DIALOGUE_FEATURES = ["Total_spoken_words", "Total_lines"]
@@ -112,6 +112,15 @@ def episode_happiness(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame)
     return attach_rating(episodes, happiness_totals(lines, "episode_id", lexicon))
 
 
+def episode_speech(episodes: DataFrame, lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The columns of :func:`episode_dialogue` and :func:`episode_happiness` from one pass over the lines."""
+    spoken = lines.select("line_id", "episode_id", "text", parse_decimal(F.col("word_count")).alias("words"))
+    totals = line_scores(spoken, ["episode_id", "words"], lexicon).groupBy("episode_id").agg(
+        F.sum("words").alias("Total_spoken_words"), F.count(F.lit(1)).alias("Total_lines"), F.sum("happiness").alias("Happiness")
+    )
+    return attach_rating(episodes, totals)
+
+
 def happiness_per_word(dialogue: DataFrame, happiness: DataFrame) -> DataFrame:
     """``episode_id, imdb_rating, Happiness, Total_spoken_words, happiness_per_word``.
 
@@ -135,8 +144,7 @@ def feature_tables(episodes: DataFrame, lines: DataFrame, characters: DataFrame,
     return [
         (episode_locations(episodes, lines), ["num_locations"]),
         (episode_cast(episodes, lines, characters), CAST_FEATURES),
-        (episode_dialogue(episodes, lines), DIALOGUE_FEATURES),
-        (episode_happiness(episodes, lines, lexicon), ["Happiness"]),
+        (episode_speech(episodes, lines, lexicon), [*DIALOGUE_FEATURES, "Happiness"]),
     ]
 
 

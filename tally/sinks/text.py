@@ -14,8 +14,7 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "ove
 def write_sorted_single_file(df: DataFrame, path: str, key: str, column: str = "line") -> None:
     """Write all rows as one text file in ascending ``key`` order, replacing earlier output.
 
-    The sort itself runs in parallel over range partitions; only the final write of the
-    already ordered partitions, concatenated in order, happens in one task.
+    One task sorts and writes everything; :func:`write_range_files` is the form for large tables.
     """
     ordered = df.orderBy(F.col(key).asc()).select(F.col(column).alias("value"))
     ordered.coalesce(1).write.mode("overwrite").text(path)
