@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tally.config import checkpoint_root, materialize, scratch_path
 from tally.operators import stats
-from tally.operators.graph import comembership_pagerank
+from tally.operators.graph import comembership_circles, comembership_pagerank
 from tally.operators.relational import first_rows
 from tally.operators.sketches import approx_distinct
 from tally.plans import casts
@@ -371,3 +371,13 @@ def character_catchphrases(spark: SparkSession, tables: str) -> DataFrame:
 def cast_combinations(spark: SparkSession, tables: str, share: float = 0.5) -> DataFrame:
     """The largest groups of characters who appear together in at least half of all episodes."""
     return casts.cast_combinations(episode_appearances(spark, tables), share)
+
+
+def character_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Circles of characters who mostly appear with each other: ``character_id, community``."""
+    return comembership_circles(episode_appearances(spark, tables), "episode_id", "character_id")
+
+
+def character_rating_effects(spark: SparkSession, tables: str, weight: float = 1.0) -> DataFrame:
+    """Rating points that go with each character, the rest of the cast being equal: ``character_id, num_episodes, effect``."""
+    return casts.rating_effects(episode_appearances(spark, tables), _episodes(spark, tables), weight)

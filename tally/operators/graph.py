@@ -1,4 +1,4 @@
-"""Weighted PageRank on a co-membership graph without materializing the pairs.
+"""Weighted PageRank and circles on a co-membership graph without materializing the pairs.
 
 Two members are linked with weight w(a, b) = number of groups both belong to. Listing every
 pair of a group would square the size of large groups, so the ranks are propagated through the
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.config import checkpoint_root
+from tally.config import checkpoint_root, materialize
 
 
 def comembership_pagerank(
@@ -85,3 +85,49 @@ def comembership_pagerank(
         if cached is not None:
             cached.unpersist()
     return result
+
+
+def comembership_circles(membership: DataFrame, group: str, member: str, circles: int = 12, starts: int = 3, passes: int = 12) -> DataFrame:
+    """``member, community``: a division of the co-membership graph into circles of high modularity.
+
+    All members start in one of ``circles`` random circles. In every pass each of them looks for the circle that it fits best, and half
+    of those who would gain move there, so that neighbours do not swap places for ever. The search runs from several
+    starts side by side, and the best division is returned. The best one into k circles reaches at least 1 - 1/k of the quality
+    that any number of circles can reach. A circle is named by its least member; members who share no group are their own circles.
+
+    As in :func:`comembership_pagerank`, links are summed through the groups and pairs are never listed: the work of a pass is at most
+    ``circles * starts`` rows for each row of the membership table, whatever the size of a group.
+    """
+    pairs = materialize(membership.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna().distinct(), "circle-pairs")
+    sizes = pairs.groupBy("g").agg(F.count("*").alias("size"))
+    nodes = materialize(pairs.join(sizes, "g").groupBy("m").agg(F.count("*").alias("deg"), F.sum(F.col("size") - 1).alias("weight")), "circle-members")
+    alone = nodes.filter("weight = 0").select("m", F.col("m").alias("community"))
+    ends = nodes.agg(F.sum("weight")).first()[0]  # each link counts at both its ends
+    if not ends:
+        return alone.withColumnRenamed("m", member)
+    state = nodes.filter("weight > 0").withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+    state = materialize(state.withColumns({"circle": F.pmod(F.xxhash64("m", "start"), F.lit(circles)), "step": F.lit(0), "gains": F.lit(True)}), "circles")
+
+    def fits(state: DataFrame) -> DataFrame:
+        """For each member and circle it is linked with: ``there``, ``links`` with the others in it, and their weight ``held``."""
+        in_group = pairs.join(state.select("m", "start", F.col("circle").alias("there")), "m").groupBy("g", "start", "there").agg(F.count("*").alias("n"))
+        near = pairs.join(in_group, "g").groupBy("m", "start", "there").agg(F.sum("n").alias("links"))
+        held = state.groupBy("start", F.col("circle").alias("there")).agg(F.sum("weight").alias("held"))
+        own = F.col("there") == F.col("circle")
+        found = near.join(state, ["m", "start"]).join(F.broadcast(held), ["start", "there"])  # circles * starts rows at most
+        return found.withColumns({"own": own, "links": F.col("links") - F.when(own, F.col("deg")).otherwise(0), "held": F.col("held") - F.when(own, F.col("weight")).otherwise(0)})
+
+    for _ in range(passes):
+        gain = F.col("links") - F.col("weight") * F.col("held") / float(ends)
+        best = fits(state).groupBy("m", "start", "deg", "weight", "circle", "step").agg(F.max(F.struct(gain.alias("gain"), "own", "there")).alias("best"))
+        turn = F.pmod(F.xxhash64("m", "start", "step"), F.lit(2)) == 0
+        state = materialize(best.select(
+            "m", "deg", "weight", "start", F.when(turn, F.col("best.there")).otherwise(F.col("circle")).alias("circle"),
+            (F.col("step") + 1).alias("step"), (~F.col("best.own")).alias("gains"),
+        ), "circles")
+        if state.filter("gains").isEmpty():
+            break
+    quality = fits(state).filter("own").groupBy("start").agg(F.sum(F.col("links") - F.col("weight") * (F.col("held") + F.col("weight")) / float(ends)).alias("quality"))
+    chosen = state.filter(F.col("start") == quality.agg(F.max_by("start", "quality")).first()[0])
+    names = chosen.groupBy("circle").agg(F.min("m").alias("community"))
+    return chosen.join(names, "circle").select("m", "community").union(alone).withColumnRenamed("m", member)

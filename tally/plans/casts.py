@@ -1,8 +1,10 @@
-"""Who belongs to the cast: regular characters by season, and the phrases that are typical of a character."""
+"""Who belongs to the cast: regular characters by season, their typical phrases, and how ratings move with them."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,3 +76,32 @@ def cast_combinations(appearances: DataFrame, share: float = 0.5) -> DataFrame:
     groups = materialize(sets.filter(F.size("items") > 1).select(F.sort_array("items").alias("characters"), F.col("freq").alias("num_episodes")), "groups")
     smaller = groups.select(F.explode(F.transform("characters", lambda one: F.array_remove("characters", one))).alias("characters"))
     return groups.join(smaller.distinct(), "characters", "left_anti")
+
+
+def rating_effects(appearances: DataFrame, episodes: DataFrame, weight: float = 1.0, exact_up_to: int = 4096) -> DataFrame:
+    """``character_id, num_episodes, effect``: rating points that go with a character, the rest of the cast being equal.
+
+    ``appearances`` has ``episode_id, character_id``, ``episodes`` ``episode_id, imdb_rating``; episodes without a rating or a cast
+    do not count. The effects are those of a ridge regression: they minimize the squared errors of the ratings plus ``weight`` times the squared
+    effects. A character who is in every episode cannot be told from the base rating and has a null effect. Up to
+    ``exact_up_to`` characters the equations are solved directly, beyond by iteration. The driver holds one number for each character.
+    """
+    rated = episodes.select("episode_id", F.col("imdb_rating").cast("double").alias("rating")).filter("rating IS NOT NULL")
+    pairs = materialize(appearances.select("episode_id", "character_id").distinct().join(rated, "episode_id"), "rated-appearances")
+    total = pairs.select("episode_id").distinct().count()
+    counts = materialize(pairs.groupBy("character_id").agg(F.count("*").alias("num_episodes")), "rated-episodes")
+    size = counts.filter(F.col("num_episodes") < total).count()
+    if not size:
+        return counts.withColumn("effect", F.lit(None).cast("double"))
+    told_apart = F.when(F.col("num_episodes") < total, F.col("character_id").cast("string"))
+    casts = pairs.join(counts, "character_id").groupBy("episode_id", "rating").agg(F.collect_list(told_apart).alias("cast"))
+    casts = materialize(casts, "rated-casts")
+    direct = size <= exact_up_to
+    # The solvers divide the penalty by the spread of the ratings, each by its own kind of it.
+    spread = casts.agg((F.stddev_pop if direct else F.stddev_samp)("rating")).first()[0]
+    words = CountVectorizer(inputCol="cast", outputCol="features", vocabSize=size, binary=True).fit(casts)
+    model = LinearRegression(
+        labelCol="rating", regParam=weight * spread / total, standardization=False, solver="normal" if direct else "l-bfgs", maxIter=1000, tol=1e-14
+    ).fit(words.transform(casts))
+    effects = casts.sparkSession.createDataFrame(list(zip(words.vocabulary, model.coefficients.toArray().tolist())), "name string, effect double")
+    return counts.join(effects, F.col("character_id").cast("string") == F.col("name"), "left").select("character_id", "num_episodes", "effect")

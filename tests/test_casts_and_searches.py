@@ -7,6 +7,7 @@ import pytest
 
 from tally.jobs import episodes, words
 from tally.operators import stats
+from tally.operators.graph import comembership_circles
 from tally.plans import casts, phrases
 from tally.plans import readings as rd
 
@@ -105,3 +106,86 @@ def test_combinations_are_the_largest_regular_groups(spark, tables_small):
             by_episode.setdefault(episode, set()).add(character)
         got = casts.cast_combinations(spark.createDataFrame(rows, "episode_id long, character_id long"), share).collect()
         assert sorted((tuple(r.characters), r.num_episodes) for r in got) == sorted(plain_combinations(list(by_episode.values()), share))
+
+
+def shared_groups(pairs):
+    """Members and the matrix of how many groups each two of them share."""
+    groups, members = (sorted({p[i] for p in pairs}) for i in (0, 1))
+    table = np.zeros((len(groups), len(members)))
+    for g, m in pairs:
+        table[groups.index(g), members.index(m)] = 1
+    shared = table.T @ table
+    np.fill_diagonal(shared, 0)
+    return members, shared
+
+
+def modularity(shared, names):
+    weight, twice = shared.sum(1), shared.sum()
+    return sum(shared[np.ix_(names == c, names == c)].sum() / twice - (weight[names == c].sum() / twice) ** 2 for c in np.unique(names))
+
+
+def best_by_single_moves(shared, circles=8, starts=5):
+    """The highest modularity found by moving one member after another until none gains."""
+    weight, twice, best = shared.sum(1), shared.sum(), 0.0
+    for seed in range(starts):
+        random = np.random.default_rng(seed)
+        at, moved = random.integers(0, circles, len(shared)), True
+        while moved:
+            moved = False
+            for i in random.permutation(len(shared)):
+                held = np.bincount(at, weight, circles)
+                held[at[i]] -= weight[i]
+                gain = np.bincount(at, shared[i], circles) - weight[i] * held / twice
+                if gain.max() > gain[at[i]] + 1e-9:
+                    at[i], moved = gain.argmax(), True
+        best = max(best, modularity(shared, at))
+    return best
+
+
+def test_circles_of_separate_casts(spark):
+    pairs = [(10 * cast + part, 100 * cast + who) for cast in range(1, 5) for part in range(4) for who in range(6) if who != part]
+    pairs += [(99, 1), (99, 1), (98, 999), (97, 999)]  # alone in their groups
+    frame = spark.createDataFrame([*pairs, (None, 5), (10, None)], "g long, m long")
+    got = {r.m: r.community for r in comembership_circles(frame, "g", "m").collect()}
+    assert set(got) == {m for _, m in pairs} and got[1] == 1 and got[999] == 999
+    assert all(got[c] == c and c <= m for m, c in got.items())
+    members, shared = shared_groups(pairs)
+    assert modularity(shared, np.array([got[m] for m in members])) >= 0.8 * 0.75
+    assert comembership_circles(frame.filter("g = 99"), "g", "m").collect() == [(1, 1)]
+    assert comembership_circles(frame.limit(0), "g", "m").collect() == []
+
+
+def test_circles_are_nearly_as_good_as_single_moves_find(spark, tables_medium):
+    pairs = [(r.episode_id, r.character_id) for r in episodes.episode_appearances(spark, tables_medium).collect()]
+    members, shared = shared_groups(pairs)
+    got = {r.character_id: r.community for r in episodes.character_communities(spark, tables_medium).collect()}
+    assert sorted(got) == members
+    assert modularity(shared, np.array([got[m] for m in members])) >= 0.85 * best_by_single_moves(shared)
+
+
+@pytest.mark.parametrize("exact_up_to, error", [(4096, 1e-8), (0, 1e-4)])
+def test_rating_effects_solve_the_normal_equations(spark, exact_up_to, error):
+    random = np.random.default_rng(5)
+    cast = [(e, c) for e in range(40) for c in range(25) if c == 0 or random.random() < 0.3] + [(3, 0), (77, 1), (78, 30)]
+    cast += [(e, 26) for e, c in cast if c == 4]  # always together with another
+    ratings = [(e, round(float(random.uniform(5, 9)), 1)) for e in range(40)] + [(77, None), (79, 1.0)]
+    made = spark.createDataFrame(cast, "episode_id long, character_id long"), spark.createDataFrame(ratings, "episode_id long, imdb_rating double")
+    got = {r.character_id: r for r in casts.rating_effects(*made, 2.0, exact_up_to).collect()}
+
+    seen = np.zeros((40, 27))
+    for e, c in cast:
+        if e < 40:
+            seen[e, c] = 1
+    assert {c: r.num_episodes for c, r in got.items()} == {c: int(n) for c, n in enumerate(seen.sum(0)) if n}
+    y, rest = np.array([r for _, r in ratings[:40]]), seen[:, 1:] - seen[:, 1:].mean(0)
+    want = np.linalg.solve(rest.T @ rest + 2.0 * np.eye(26), rest.T @ (y - y.mean()))
+    assert got[0].effect is None
+    assert max(abs(got[c].effect - want[c - 1]) for c in got if c) < error
+
+
+def test_rating_effects_without_differences(spark):
+    cast = spark.createDataFrame([(1, 1), (2, 1), (2, 2)], "episode_id long, character_id long")
+    of = lambda *ratings: spark.createDataFrame([*enumerate(ratings, 1)], "episode_id long, imdb_rating double")
+    assert sorted(map(tuple, casts.rating_effects(cast, of(7.0, 7.0)).collect())) == [(1, 2, None), (2, 1, 0.0)]
+    assert sorted(map(tuple, casts.rating_effects(cast, of(None, 7.0)).collect())) == [(1, 1, None), (2, 1, None)]
+    assert casts.rating_effects(cast, of(None, None)).collect() == []
