@@ -30,20 +30,18 @@ MAX_DISTANCE = 9.0
 def repeated_words(own: Column, count: Column) -> Column:
     """How many words lie in a three-word window that the text has twice or more.
 
-    Each window is one number: its hash above its place. Sorted, equal windows are neighbours.
+    Windows are sorted by their 64-bit hash, so that equal ones are neighbours.
     """
-    bits = F.when(count < 1 << 22, 22).otherwise(31)
-    up = lambda x: F.call_function("shiftleft", x, bits)
-    down = lambda x: F.call_function("shiftright", x, bits)
 
     def window(i: Column) -> Column:
-        return up(F.xxhash64(F.get(own, i), F.get(own, i + 1), F.get(own, i + 2))).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(F.get(own, i), F.get(own, i + 1), F.get(own, i + 2)).alias("hash"), i.alias("at"))
 
-    def twice(sorted_windows: Column) -> Column:
-        same = lambda x, i: F.coalesce(down(F.get(sorted_windows, i)) == down(x), F.lit(False))
-        return F.filter(sorted_windows, lambda x, i: same(x, i - 1) | same(x, i + 1))
+    def twice(windows: Column) -> Column:
+        same = lambda x, i: F.coalesce(F.get(windows, i)["hash"] == x["hash"], F.lit(False))
+        return F.filter(windows, lambda x, i: same(x, i - 1) | same(x, i + 1))
 
-    places = F.array_sort(F.transform(let(F.array_sort(F.transform(F.sequence(F.lit(0), count - 3), window)), twice), lambda x: x - up(down(x))))
+    found = let(F.sort_array(F.transform(F.sequence(F.lit(0), count - 3), window)), twice)
+    places = F.sort_array(F.transform(found, lambda x: x["at"].cast("long")))
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last"))
     covered = F.aggregate(places, start, lambda a, x: F.struct((a.n + F.least(F.lit(3), x - a.last)).alias("n"), x.alias("last")), lambda a: a.n)
     return F.when(count >= 4, covered).otherwise(F.lit(0).cast("long"))

@@ -27,6 +27,12 @@ def test_counts_equal_brute_force(spark):
     assert got == {i: counts(t) for i, t in enumerate(texts)}
 
 
+def test_different_windows_of_a_very_long_text_are_told_apart(spark):
+    text = "array_join(transform(sequence(1, 4200000), i -> lower(hex(i))), ' ') || ' 1 2 3'"
+    (row,) = quality_rules.text_counts(spark.range(1).selectExpr("id AS doc_id", f"{text} AS text")).select("n_words", "n_repeat_words").collect()
+    assert tuple(row) == (4200003, 6)
+
+
 def made_up_documents(rng):
     """Plain prose of two sources, one of them far larger, with a few texts full of symbols or capitals."""
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
