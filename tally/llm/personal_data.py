@@ -131,6 +131,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     return rows.select("key", "fixed").join(secrets, "key", "left").select(F.col("key").alias(key), "fixed", spans.alias("spans"))
 
 
+def count_kind(spans: Column, kind: str) -> Column:
+    """How many of the spans are of this kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def describe(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -68,7 +68,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts and digest of the fixed patterns' spans, and all spans as text."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
-    counts = (F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS[:4]))
+    counts = (personal_data.count_kind(F.col("fixed"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS[:4])
     fixed, spans = personal_data.describe(F.col("fixed")), personal_data.describe(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(fixed, 256).alias("base_sha256"), spans.alias("spans"))
 

@@ -1,7 +1,9 @@
+import hashlib
 import random
 import re
 
 from tally.llm import personal_data as p
+from tally.llm import queries
 
 # All addresses, numbers and keys here are made up for the tests.
 PATTERNS = {
@@ -59,3 +61,12 @@ def test_words_before_fixed_patterns_introduce_other_identifiers(spark):
     found = p.find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
     got = {r.doc_id: r.spans for r in found.select("doc_id", p.describe(found.spans).alias("spans")).collect()}
     assert got == {i: "phone:19:34" for i in range(30)} | {30: "secret:14:26", 31: "secret:14:25", 32: ""}
+
+
+def test_spans_are_counted_by_their_own_kind(spark, workdir):
+    texts = ["no 4111111111111111, call +1 234 555 0199", "at 10.0.0.1 and 10.0.0.2", "a.b@c.de or d@e.fg or +1 234 555 0199", "none", None]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    got = {r.doc_id: tuple(r)[1:6] for r in queries.personal_data_spans(spark, workdir).collect()}
+    digest = lambda text: hashlib.sha256(",".join(f"{p.KINDS[kind]}:{start}:{end}" for start, kind, end in plain_spans(text)).encode()).hexdigest()
+    counts = [(0, 0, 1, 1), (0, 2, 0, 0), (2, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert got == {i: (*n, digest(text)) for i, (n, text) in enumerate(zip(counts, texts))}
