@@ -7,9 +7,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
 2. Each remaining document names its rarest shared shingles as seeds, as many as it takes for two linked
    documents to have one in common. All documents with a seed gather at the smallest of them, the hub.
 3. The documents of a hub are indexed in blocks by inverted lists, and a T-occurrence search finds those that
-   hold enough of a query's shingles: short lists are merged with a heap, long ones are probed by binary
-   search (DivideSkip). Queries are the hub and each document that does not link with it: all that do are in
-   one group already, so links among them add nothing.
+   hold enough of a query's shingles, by counting in how many of its lists each stands. Queries are the hub and each
+   document that does not link with it: all that do are in one group already, so links among them add nothing.
 
 Shingles move as packed 48-bit hashes. Those that more than one in ``COMMON`` documents hold skip the
 buckets, so that no bucket gathers a list as long as the table.
@@ -17,9 +16,6 @@ buckets, so that no bucket gathers a list as long as the table.
 
 from __future__ import annotations
 
-import heapq
-import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -204,41 +200,43 @@ def shared_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 class InvertedLists:
-    """Inverted lists of a block of documents, for T-occurrence search."""
+    """Inverted lists of a block of documents, for T-occurrence search.
+
+    The list of a shingle that more than half of the documents hold has those without it, so that near copies of one text,
+    which hold almost the same shingles, have short lists too.
+    """
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
-        self.sizes, self.width = sizes, np.uint64(len(sets))
-        shingles = np.concatenate(sets)
+        self.sizes, shingles = sizes, np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
-        self.documents = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
-        starts, self.lengths = _runs(shingles[order])
-        self.starts, self.shingles = starts, shingles[order][starts]
-        # Every posting as one number, in order, to probe many lists for a document at once.
-        self.postings = np.repeat(np.arange(len(starts), dtype=np.uint64), self.lengths) * self.width + self.documents.astype(np.uint64)
+        documents = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+        starts, lengths = _runs(shingles[order])
+        self.shingles, self.inverse = shingles[order][starts], 2 * lengths > len(sets)
+        lists = np.repeat(np.arange(len(starts)), lengths)
+        often = self.inverse[lists]
+        without = np.ones((self.inverse.sum(), len(sets)), bool)  # fewer than two places for each shingle of a document
+        without[(np.cumsum(self.inverse) - 1)[lists[often]], documents[often]] = False
+        row, missing = np.nonzero(without)
+        lists = np.concatenate([lists[~often], np.flatnonzero(self.inverse)[row]])
+        self.documents = np.concatenate([documents[~often], missing])[np.argsort(lists, kind="stable")]
+        self.edges = np.concatenate([[0], np.cumsum(np.bincount(lists, minlength=len(starts)))])
+
+    def _occurrences(self, lists: np.ndarray) -> np.ndarray:
+        """In how many of the lists each document stands."""
+        lengths = self.edges[lists + 1] - self.edges[lists]
+        first = np.cumsum(lengths) - lengths
+        places = np.repeat(self.edges[lists] - first, lengths) + np.arange(lengths.sum())
+        return np.bincount(self.documents[places], minlength=len(self.sizes))
 
     def search(self, query: np.ndarray, size: int, percent: int) -> list[int]:
         """Documents whose similarity with the query is at least ``percent``."""
         lists = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
         lists = lists[self.shingles[lists] == query]
-        need = -(-size * percent // 100)
-        if len(lists) < need:
+        if 100 * len(lists) < percent * size:
             return []
-        lists = lists[np.argsort(self.lengths[lists], kind="stable")]
-        longest = int(self.lengths[lists[-1]])
-        n_long = min(need - 1, int(need / (0.01 * math.log2(longest + 1) + 1)))
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        merged = heapq.merge(*(self.documents[self.starts[i] : self.starts[i] + self.lengths[i]].tolist() for i in short))
-        found = []
-        for document, run in itertools.groupby(merged):
-            overlap = sum(1 for _ in run)
-            if overlap + n_long < need:
-                continue
-            wanted = long.astype(np.uint64) * self.width + np.uint64(document)
-            place = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
-            overlap += int((self.postings[place] == wanted).sum())
-            if 100 * overlap >= percent * (size + int(self.sizes[document]) - overlap):
-                found.append(document)
-        return found
+        inverse = self.inverse[lists]
+        overlap = inverse.sum() + self._occurrences(lists[~inverse]) - self._occurrences(lists[inverse])
+        return np.flatnonzero(100 * overlap >= percent * (size + self.sizes - overlap)).tolist()
 
 
 def _search_block(percent: int):

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tally.llm import ngram_join
@@ -66,6 +67,18 @@ def test_groups_equal_brute_force(spark, monkeypatch, seed, block):
     assert got == {i * 10: (n, c * 10) for i, (n, c) in brute_force(texts).items()}
 
 
+def test_lists_of_near_copies_hold_only_their_differences():
+    rng = np.random.default_rng(4)
+    base = np.unique(rng.integers(1, 1 << 62, 400, dtype=np.uint64))
+    sets = [base[rng.random(len(base)) < share] for share in np.linspace(0.6, 1, 200)]
+    sizes = np.array([len(s) for s in sets])
+    lists = ngram_join.InvertedLists(sets, sizes)
+    assert len(lists.documents) <= sum(len(base) - sizes)
+    for query in sets[::20]:
+        overlap = np.array([len(np.intersect1d(query, s)) for s in sets])
+        assert lists.search(query, len(query), 75) == np.flatnonzero(100 * overlap >= 75 * (len(query) + sizes - overlap)).tolist()
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
