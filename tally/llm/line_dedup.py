@@ -11,6 +11,8 @@ Only hashes are shuffled, but for the texts of lines that share a segment.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,10 @@ def segment_keys(line: Column, edits: int) -> Column:
 
 
 def probe_keys(line: Column, edits: int) -> Column:
-    """Keys of the substrings that equal a segment of any line within the edits that is no longer than this one.
+    """Keys under which a line that is as long as this one, or up to ``edits`` shorter, is indexed if it equals this one but for edits.
 
-    A segment moves at most as far as the edits before it allow, and those after it must make up the rest.
+    A segment moves at most as far as the edits before it allow, and those after it must make up the rest. Keys under
+    which this line is itself indexed are left out.
     """
     keys = []
     for shorter in range(edits + 1):
@@ -51,8 +54,9 @@ def probe_keys(line: Column, edits: int) -> Column:
         for i in range(edits + 1):
             start, size = _segment(length, i, edits)
             for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(_segment_key(line, length, i, start + moved, size))
-    return F.array(*keys)
+                if shorter or moved:
+                    keys.append(_segment_key(line, length, i, start + moved, size))
+    return F.array(*keys).cast("array<bigint>")
 
 
 def word_edits(count: Column) -> Column:
@@ -60,45 +64,64 @@ def word_edits(count: Column) -> Column:
     return F.when(count >= 8, F.floor(F.length(F.bin(count)) / 2).cast("int") - 1).otherwise(-1)
 
 
-def _word_key(hashes: Column, count: Column, number: Column, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit("words"), count.cast("int"), number, F.slice(hashes, (start + 1).cast("int"), size.cast("int")))
+def _word_key(words: Column, count: Column, number: int | Column, start: Column, size: Column) -> Column:
+    return F.xxhash64(F.lit("words"), count.cast("int"), F.lit(number).cast("int"), F.slice(words, (start + 1).cast("int"), size.cast("int")))
 
 
 def _for_each(low: Column | int, high: Column, use) -> Column:
     return F.transform(F.sequence(F.lit(low).cast("int"), high.cast("int")), use)
 
 
-def word_keys(hashes: Column) -> Column:
-    """``segments`` and ``probes`` as ``segment_keys`` and ``probe_keys`` have them, for a line given by the hashes of its words.
+def many_word_keys(words: Column) -> Column:
+    """``segments`` and ``probes`` as ``segment_keys`` and ``probe_keys`` have them, for edits of whole words in any line.
 
     The shorter line of a pair says how many edits are allowed.
     """
     none = F.array().cast("array<bigint>")
 
     def segments(count: Column, edits: Column) -> Column:
-        return _for_each(0, edits, lambda i: _word_key(hashes, count, i, *_segment(count, i, edits)))
+        return _for_each(0, edits, lambda i: _word_key(words, count, i, *_segment(count, i, edits)))
 
     def of_length(count: Column, shorter: Column, edits: Column) -> Column:
         def of_segment(i: Column) -> Column:
-            places = lambda at: _for_each(F.greatest(-i, shorter - edits + i), F.least(i, shorter + edits - i), lambda moved: _word_key(hashes, count, i, at["start"] + moved, at["size"]))
+            places = lambda at: _for_each(F.greatest(-i, shorter - edits + i), F.least(i, shorter + edits - i), lambda moved: _word_key(words, count, i, at["start"] + moved, at["size"]))
             start, size = _segment(count, i, edits)
             return let(F.struct(start.alias("start"), size.alias("size")), places)
 
         return F.when(shorter <= edits, F.flatten(_for_each(0, edits, of_segment))).otherwise(none)
 
     def both(edits: Column) -> Column:
-        count = F.size(hashes)
+        count = F.size(words)
         probes = _for_each(0, edits, lambda shorter: let(word_edits(count - shorter), lambda allowed: of_length(count - shorter, shorter, allowed)))
-        return F.struct(F.when(edits >= 0, segments(count, edits)).otherwise(none).alias("segments"), F.when(edits >= 0, F.flatten(probes)).otherwise(none).alias("probes"))
+        return F.struct(segments(count, edits).alias("segments"), F.flatten(probes).alias("probes"))
+
+    return let(word_edits(F.size(words)), both)
+
+
+def some_word_keys(words: Column, count: Column) -> Column:
+    """What ``many_word_keys`` gives for lines of 32 to 511 words, which allow two or three edits, with every key written out."""
+    none = F.array().cast("array<bigint>")
+
+    def of_length(shorter: int, edits: int, own: bool) -> Column:
+        keys, length = [], count - shorter
+        for i in range(edits + 1):
+            start, size = _segment(length, i, edits)
+            for moved in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
+                if own == (shorter == moved == 0):
+                    keys.append(_word_key(words, length, i, start + moved, size))
+        return F.array(*keys)
+
+    def by_length(shorter: int, own: bool) -> Column:
+        two = F.when((count - shorter).between(32, 127), of_length(shorter, 2, own)) if shorter <= 2 else F  # such lines allow two edits
+        return two.when((count - shorter).between(128, 511), of_length(shorter, 3, own)).otherwise(none)
 
-    return let(word_edits(F.size(hashes)), both)
+    return F.struct(by_length(0, True).alias("segments"), F.concat(*(by_length(shorter, False) for shorter in range(4))).alias("probes"))
 
 
 def few_word_keys(text: Column, count: Column) -> tuple[Column, Column]:
-    """What ``word_keys`` gives for lines of 8 to 31 words, which allow one word edit, from the line with single blanks.
+    """What ``many_word_keys`` gives for lines of 8 to 31 words, which allow one word edit, without a loop.
 
-    Both parts of such a line are cut out of the text itself, so nothing is done word by word. A line of 9 to 32 words
-    may also equal one with a word less in its first or last part.
+    A line of 9 to 32 words may also equal one with a word less in its first or last part.
     """
 
     def parts(count: Column) -> Column:
@@ -107,8 +130,7 @@ def few_word_keys(text: Column, count: Column) -> tuple[Column, Column]:
         return F.array(F.xxhash64(F.lit("first words"), count, words(half)), F.xxhash64(F.lit("last words"), count, words(half - count)))
 
     none = F.array().cast("array<bigint>")
-    own, shorter = F.when(count.between(8, 31), parts(count)).otherwise(none), F.when(count.between(9, 32), parts(count - 1)).otherwise(none)
-    return own, F.concat(own, shorter)
+    return F.when(count.between(8, 31), parts(count)).otherwise(none), F.when(count.between(9, 32), parts(count - 1)).otherwise(none)
 
 
 def _word_codes(line: Column, part: int) -> Column:
@@ -117,6 +139,11 @@ def _word_codes(line: Column, part: int) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words(line), code), "")), "UTF-16BE")
 
 
+def _odd_blanks(line: Column) -> Column:
+    """Whether words may be parted by anything but one blank; far cheaper than a pattern, and most lines have none."""
+    return reduce(Column.__or__, (line.contains(blank) for blank in ("  ", "\t", "\v", "\f", "\r")))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines that have a word: ``key, at, line, id``."""
     rows = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -148,7 +175,7 @@ def near_copies(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
         return own.join(others, (F.col("own.segment") == F.col("other.segment")) & (F.col("other.first") < F.col("own.first")) & near, "left_semi").select("id")
 
     index, probe = met.filter("indexed"), met.filter("NOT indexed")
-    return later(index, probe).union(later(probe, index)).distinct()
+    return later(index, met).union(later(probe, index)).distinct()
 
 
 def _without(text: Column, places: Column) -> Column:
@@ -177,11 +204,18 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
     rows = _lines(named)
     line, long = F.col("line"), F.char_length("line") >= min_chars
-    rows = rows.withColumn("plain", F.when(long, F.trim(F.regexp_replace("line", WHITE_SPACE, " "))))
-    rows = rows.withColumn("n_words", F.char_length("plain") - F.char_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1)
-    few = few_word_keys(F.col("plain"), F.col("n_words"))
-    many = F.when(F.col("n_words") >= 32, let(F.transform(words(line), lambda word: F.xxhash64(word)), word_keys))
-    keys = {name: F.when(long, F.concat(of_characters, of_few)) for name, of_characters, of_few in zip(("segments", "probes"), (segment_keys(line, edits), probe_keys(line, edits)), few)}
+    blanks = F.when(_odd_blanks(line), F.regexp_replace(line, WHITE_SPACE, " ")).otherwise(line)
+    rows = rows.withColumn("plain", F.when(long, F.trim(blanks)))
+    rows = rows.withColumn("n_words", F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1)
+    rows = rows.withColumn("words", F.when(F.col("n_words") >= 32, F.split("plain", " ")))
+    count = F.col("n_words")
+    few = few_word_keys(F.col("plain"), count)
+    many = F.when(count >= 512, many_word_keys(F.col("words"))).when(count >= 32, some_word_keys(F.col("words"), count))
+    # An edited character changes two words at most, so lines long enough for as many word edits need no keys of characters.
+    by_character = long & (count < 2 ** (4 * edits + 1) + edits)
+    none = F.array().cast("array<bigint>")
+    of_characters = [F.when(by_character, keys).otherwise(none) for keys in (segment_keys(line, edits), probe_keys(line, edits))]
+    keys = {name: F.when(long, F.concat(*both)) for name, *both in zip(("segments", "probes"), of_characters, few)}
     different = rows.select("id", F.struct("key", "at").alias("place"), many.alias("of_words"), *(column.alias(name) for name, column in keys.items()))
     lines = different.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("probes").alias("probes"), F.first("of_words").alias("of_words"))
     lines = lines.withColumns({name: F.when(F.col("of_words").isNull(), F.col(name)).otherwise(F.concat(name, f"of_words.{name}")) for name in ("segments", "probes")}).drop("of_words")

@@ -89,3 +89,24 @@ def test_empty_table(spark):
 def test_plan_has_no_python(spark):
     docs = spark.range(5).select(F.col("id").alias("doc_id"), F.lit("a line that is long enough to be counted").alias("text"))
     assert "Python" not in line_dedup.drop_repeated_lines(docs)._jdf.queryExecution().toString()
+
+
+def test_keys_written_out_equal_those_of_the_loop(spark):
+    counts = [34, 127, 128, 129, 130, 300, 511]
+    lines = spark.createDataFrame([(n, [f"w{i}" for i in range(n)]) for n in counts], "n int, words array<string>")
+    rows = lines.select("n", line_dedup.some_word_keys(F.col("words"), F.col("n")).alias("some"), line_dedup.many_word_keys(F.col("words")).alias("many")).collect()
+    for row in rows:
+        assert set(row.some.segments) == set(row.many.segments)
+        assert set(row.some.probes) == set(row.many.probes) - set(row.many.segments)
+    assert len(rows) == len(counts)
+
+
+@pytest.mark.parametrize("count, allowed", [(31, 1), (32, 2), (127, 2), (128, 3), (511, 3), (512, 4)])
+def test_near_copies_where_one_more_word_may_differ(spark, count, allowed):
+    words = [f"w{i}" for i in range(count)]
+    changed = lambda places, new: " ".join(new if i in places else word for i, word in enumerate(words))
+    spread = [i * (count - 1) // allowed for i in range(allowed + 1)]
+    texts = [" ".join(words), changed(spread[:-1], "other"), " ".join(["more"] * allowed + words), changed(spread, "another")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dropped = {row.doc_id: row.n_dropped for row in line_dedup.drop_repeated_lines(docs).collect()}
+    assert dropped == {0: 0, 1: 1, 2: 1, 3: 0}
