@@ -207,9 +207,9 @@ class InvertedLists:
     """
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
-        self.sizes, shingles = sizes, np.concatenate(sets)
+        self.sizes, self.held, shingles = sizes, np.array([len(s) for s in sets]), np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
-        documents = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+        documents = np.repeat(np.arange(len(sets)), self.held)[order]
         starts, lengths = _runs(shingles[order])
         self.shingles, self.inverse = shingles[order][starts], 2 * lengths > len(sets)
         lists = np.repeat(np.arange(len(starts)), lengths)
@@ -230,6 +230,9 @@ class InvertedLists:
 
     def search(self, query: np.ndarray, size: int, percent: int) -> list[int]:
         """Documents whose similarity with the query is at least ``percent``."""
+        most = np.minimum(self.held, len(query))
+        if not (100 * most >= percent * (size + self.sizes - most)).any():
+            return []
         lists = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
         lists = lists[self.shingles[lists] == query]
         if 100 * len(lists) < percent * size:
@@ -249,7 +252,9 @@ def _search_block(percent: int):
         keys, sizes = table.column("key").to_pylist(), table.column("n").to_numpy()
         asks, blocks = table.column("asks").to_numpy(zero_copy_only=False).astype(bool), table.column("blocks")[0].as_py()
         sets = [_unpack(x) for x in table.column("shingles").to_pylist()]
-        lists, links, above = InvertedLists(sets, sizes), [], {key: key for key in keys}
+        queries, members = np.flatnonzero(asks).tolist(), np.flatnonzero(~asks)
+        lists = InvertedLists([sets[i] for i in members], sizes[members]) if len(members) else None
+        links, above = [], {key: key for key in keys}
 
         def root(key: int) -> int:
             while above[key] != key:
@@ -258,16 +263,15 @@ def _search_block(percent: int):
             return key
 
         def connect(query: int) -> list[int]:
-            hits = lists.search(sets[query], int(sizes[query]), percent)
+            hits = members[lists.search(sets[query], int(sizes[query]), percent)].tolist()
             for hit in hits:
                 if root(keys[hit]) != root(keys[query]):
                     above[root(keys[hit])] = root(keys[query])
                     links.append((keys[query], keys[hit]))
             return hits
 
-        queries = np.flatnonzero(asks).tolist()
-        linked = set(queries).union(*map(connect, queries))
-        for other in set(range(len(keys))) - linked:
+        linked = set().union(*map(connect, queries if lists else []))
+        for other in set(members.tolist()) - linked:
             if blocks == 1:
                 connect(other)
             else:
@@ -318,7 +322,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = links.filter("other IS NOT NULL")
     if not rest.isEmpty():
         large = gathered.filter("blocks > 1")
-        again = search(large.join(rest.select("hub").distinct(), "hub", "left_semi"), large.join(rest, ["hub", "key"], "left_semi"))
+        # An overlap holds shared shingles only. Where these are too few even for the smallest document of the hub, there is no link.
+        smallest = large.filter("key <> hub").groupBy("hub").agg(F.min("n").alias("smallest"))
+        fits = (100 + percent) * F.octet_length("shingles") / 6 >= percent * (F.col("n") + F.col("smallest"))
+        queries = materialize(large.join(rest, ["hub", "key"], "left_semi").join(smallest, "hub").filter(fits).drop("smallest"), "shingle-queries")
+        again = search(large.join(queries.select("hub").distinct(), "hub", "left_semi"), queries)
         links = links.union(again.filter("other IS NOT NULL"))
 
     groups = connected_components(links.select("key", "other")).withColumnRenamed("node", "leader")

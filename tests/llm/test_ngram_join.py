@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tally.llm import ngram_join
@@ -79,6 +80,20 @@ def test_lists_of_near_copies_hold_only_their_differences():
         assert lists.search(query, len(query), 75) == np.flatnonzero(100 * overlap >= 75 * (len(query) + sizes - overlap)).tolist()
 
 
+def test_queries_are_held_against_the_members_only(monkeypatch):
+    indexed, lists = [], ngram_join.InvertedLists
+    monkeypatch.setattr(ngram_join, "InvertedLists", lambda sets, sizes: indexed.append(len(sets)) or lists(sets, sizes))
+    sets = [np.arange(i, i + 20, dtype=np.uint64) << np.uint64(16) for i in range(0, 60, 2)]
+    table = pa.table({
+        "hub": [0] * 30, "key": list(range(30)), "blocks": pa.array([2] * 30, pa.int32()), "n": [20] * 30,
+        "shingles": [ngram_join._pack(s) for s in sets], "asks": [i >= 4 for i in range(30)],
+    })
+    found = ngram_join._search_block(75)(table).to_pylist()
+    assert indexed == [4]
+    assert [(r["key"], r["other"]) for r in found if r["other"] is not None] == [(4, 3)]
+    assert ngram_join._search_block(75)(table.slice(4)).num_rows == 0
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
