@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,6 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 RUN_IDS = 1 << 22
 KNOWN_WORDS, KNOWN_CHARS = 1 << 20, 1 << 26
 _MARK = "\x01"
+# Latin letters, then perhaps ASCII punctuation other than an apostrophe.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@]*)")
 
 
 class WordTokenizer(dict):
@@ -39,6 +42,7 @@ class WordTokenizer(dict):
         self.tokenizer = Tokenizer.from_str(file.decode())
         mark = self._ids([_MARK])[0]
         self.mark = mark[0] if len(mark) == 1 else None
+        self.closing = self._closing_ids()
         self.new, self.chars, self.places, self.uses = [], 0, 1, np.full(1, 2)
         self.first, self.size, self.ids = np.zeros(1, np.int64), np.ones(1, np.int64), np.array([end_id], np.uint32)
 
@@ -65,8 +69,26 @@ class WordTokenizer(dict):
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids that hold those of every word, and where each word's begin and end: one text with a mark between the words."""
+    def _closing_ids(self) -> np.ndarray | None:
+        """Which ids end a run of letters, for tokenizers that part letters from punctuation, ignore case and have ids of their own for ends."""
+        suffix, (upper, word, stop, both) = getattr(self.tokenizer.model, "end_of_word_suffix", None), self._ids(["WÓRD", "wórd", "),", "Wórd),"])
+        if not suffix or upper != word or both != word + stop:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        closing[[place for token, place in vocabulary.items() if token.endswith(suffix)]] = True
+        return closing if closing[word].sum() == 1 else None
+
+    def _encode_words(self, words: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids that hold those of every word, and where each word's begin and end.
+
+        The ends of plain words, which are letters only, show in the ids. Others are told apart by a mark between them.
+        """
+        if plain:
+            ids = np.array(self._ids([" ".join(words)])[0], np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.append(0, ends[:-1]), ends
         ids = np.array(self._ids([f" {_MARK} ".join(words)])[0], np.uint32)
         marks = np.flatnonzero(ids == self.mark) if self.mark is not None else []
         if len(marks) == len(words) - 1:
@@ -76,17 +98,40 @@ class WordTokenizer(dict):
         return np.fromiter(chain.from_iterable(found), np.uint32), np.append(0, ends[:-1]), ends
 
     def _learn(self) -> None:
-        first, size, ids, total = [self.first], [self.size], [self.ids], len(self.ids)
-        for i in range(0, len(self.new), 512):
-            found, starts, ends = self._encode_words(self.new[i : i + 512])
-            first.append(starts + total)
-            size.append(ends - starts)
-            ids.append(found)
-            total += len(found)
-        self.first, self.size, self.ids = map(np.concatenate, (first, size, ids))
+        """Take in the new words. One with capitals or punctuation at its end is put together from its parts."""
+        known, plain, other, made, parts = len(self.first), [], [], [], []
+        for place, word in enumerate(self.new):  # parts that are new themselves are added on the way
+            found = _PLAIN.fullmatch(word) if self.closing is not None else None
+            if not found:
+                other.append(place)
+            elif (letters := found[1].lower()) == word:
+                plain.append(place)
+            else:
+                made.append(place)
+                parts += self[letters], self[found[2]]
+        first, size, ids, total = np.zeros(len(self.new), np.int64), np.zeros(len(self.new), np.int64), [self.ids], len(self.ids)
+        for places in (plain, other):
+            for i in range(0, len(places), 512):
+                own = places[i : i + 512]
+                found, starts, ends = self._encode_words([self.new[place] for place in own], places is plain)
+                first[own], size[own] = starts + total, ends - starts
+                ids.append(found)
+                total += len(found)
+        self.first, self.size, self.ids = np.append(self.first, first), np.append(self.size, size), np.concatenate(ids)
+        if made:
+            found, ends = self._gather(np.array(parts))
+            ends, made = ends[1::2], np.array(made) + known
+            self.first[made], self.size[made] = np.append(0, ends[:-1]) + total, np.diff(ends, prepend=0)
+            self.ids = np.append(self.ids, found)
         self.chars += sum(map(len, self.new))
         self.new = []
 
+    def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words in a row, and where each word's end."""
+        size = self.size.take(at)
+        ends = np.cumsum(size)
+        return self.ids.take(np.repeat(self.first.take(at) - ends + size, size) + np.arange(ends[-1])), ends
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with its end, and the number of ids of each text."""
         if self.places > KNOWN_WORDS or self.chars > KNOWN_CHARS:
@@ -98,9 +143,8 @@ class WordTokenizer(dict):
             self._learn()
         uses = np.bincount(at, minlength=self.places)
         uses[: len(self.uses)] += self.uses
-        self.uses, size = uses, self.size.take(at)
-        ends = np.cumsum(size)
-        ids = self.ids.take(np.repeat(self.first.take(at) - ends + size, size) + np.arange(ends[-1]))
+        self.uses = uses
+        ids, ends = self._gather(at)
         return ids, np.diff(ends[last + np.arange(len(last))], prepend=0)
 
 

@@ -67,3 +67,15 @@ def test_forgotten_words_are_learned_again(monkeypatch, words, chars):
     for first in [*range(0, len(texts), 5)] * 2:
         ids, lengths = known.encode(texts[first : first + 5])
         assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == [plain.encode(text, add_special_tokens=False).ids + [2] for text in texts[first : first + 5]]
+
+
+def test_forms_of_a_word_pass_the_tokenizer_once(monkeypatch):
+    file, passed = token_files.read_tokenizer(), []
+    plain, known = Tokenizer.from_str(file.decode()), token_files.WordTokenizer(file, 2)
+    ids = known._ids
+    monkeypatch.setattr(known, "_ids", lambda texts: passed.extend(texts) or ids(texts))
+    text = "Früher, FRÜHER früher). It's İt ǅ ẞa x́, Ⱥb; a.b don't' end<| |>"
+    found, lengths = known.encode([text, "früher!", ""])
+    expected = [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in (text, "früher!", "")]
+    assert found.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))
+    assert " ".join(passed).lower().count("früher") == 1
