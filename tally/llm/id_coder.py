@@ -22,6 +22,9 @@ HALF = np.int64((1 << 30) - 1)
 _SLOTS = 512
 # Weight of a prediction, of 2 ** TOTAL_BITS, by how often in a row it came true.
 _WEIGHTS = (np.array([0.12, 0.4, 0.55, 0.65, 0.72, 0.78, 0.82, 0.86]) * (1 << TOTAL_BITS)).astype(np.int64)
+# The weight of order 2, and of both orders together, by 8 * streak of order 2 + streak of order 1.
+_SECOND = np.repeat(_WEIGHTS, 8)
+_BOTH = _SECOND + ((((1 << TOTAL_BITS) - _SECOND) * np.tile(_WEIGHTS, 8)) >> TOTAL_BITS)
 
 
 def shares(counts: np.ndarray) -> np.ndarray:
@@ -45,36 +48,35 @@ class Mixture:
         self.owner = np.repeat(np.arange(len(parts), dtype=np.int64), parts)
         self.seen = np.zeros(2 * blocks * _SLOTS, np.uint32)
         self.contexts = np.arange(2 * blocks).reshape(2, blocks) * _SLOTS
-        self.at, self.last = self.contexts, np.zeros(blocks, np.int64)
+        self.at, self.last = self.contexts.copy(), np.zeros(blocks, np.int64)
 
     def predict(self) -> None:
-        entries = self.seen.take(self.at).astype(np.int64)
-        self.guesses, self.streaks = entries >> 3, entries & 7
-        self.second, first = _WEIGHTS.take(self.streaks)
-        self.both = self.second + ((((1 << TOTAL_BITS) - self.second) * first) >> TOTAL_BITS)
+        self.entries = self.seen.take(self.at)
+        self.guesses, self.streaks = self.entries >> 3, self.entries & 7
+        streaks = (self.streaks[0] << 3) | self.streaks[1]
+        self.second, self.both = _SECOND.take(streaks), _BOTH.take(streaks)
         self.room = (1 << TOTAL_BITS) - self.both
 
     def place(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the mixture; the expected ids come first, then all by their shares."""
-        self.hits = self.guesses == ids
+        self.hits = self.guesses == ids.astype(np.uint32)
         start = self.both + ((self.room * self.below.take(ids)) >> SHARE_BITS)
         size = (self.room * self.parts.take(ids)) >> SHARE_BITS
         second, first = self.hits
-        np.copyto(start, self.second, where=first)
-        np.copyto(size, self.both - self.second, where=first)
-        np.copyto(start, 0, where=second)
-        np.copyto(size, self.second, where=second)
-        return start, size
+        start = np.where(second, 0, np.where(first, self.second, start))
+        return start, np.where(second, self.second, np.where(first, self.both - self.second, size))
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The ids whose parts hold the values."""
-        share = (((values - self.both + 1) << SHARE_BITS) - 1) // self.room
+        # Exact in doubles: the dividend has 42 bits at most, and a fraction is at least 2 ** -24 below the next whole number.
+        share = ((((values - self.both + 1) << SHARE_BITS) - 1) / self.room).astype(np.int64)
         return np.where(values < self.both, np.where(values < self.second, *self.guesses), self.owner.take(share, mode="clip"))
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that were last placed."""
-        self.seen[self.at] = (ids << 3) | (self.hits * np.minimum(self.streaks + 1, 7))
-        self.at = np.stack([ids * 731 + self.last * 2903, ids]) & (_SLOTS - 1)
+        self.seen[self.at] = np.where(self.hits, self.entries + (self.streaks < 7), ids.astype(np.uint32) << 3)
+        self.at[0], self.at[1] = ids * 731 + self.last * 2903, ids
+        self.at &= _SLOTS - 1
         self.at += self.contexts
         self.last = ids
 

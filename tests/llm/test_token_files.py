@@ -1,3 +1,4 @@
+import json
 import os
 import random
 
@@ -79,3 +80,35 @@ def test_forms_of_a_word_pass_the_tokenizer_once(monkeypatch):
     expected = [[*plain.encode(t, add_special_tokens=False).ids, 2] for t in (text, "früher!", "")]
     assert found.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))
     assert " ".join(passed).lower().count("früher") == 1
+
+
+def test_a_repeated_word_is_looked_up_once():
+    class Counting(token_files.WordTokenizer):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            self.looked_up += 1
+            return super().__getitem__(word)
+
+    known = Counting(token_files.read_tokenizer(), 2)
+    ids, lengths = known.encode(["one two Two, " * 1000] * 3)
+    assert lengths.tolist() == [4001] * 3 and len(ids) == 12003
+    assert known.looked_up < 10
+
+
+def test_every_latin_letter_and_white_space_gives_the_ids_of_the_whole_text():
+    file = token_files.read_tokenizer()
+    letters = [chr(code) for code in range(0x21, 0x250) if chr(code).strip()]
+    texts = [f"{a} b{a} {a}b, {a}{a.upper()}{a.lower()}! H{a}̱" for a in letters] + [f"one{space}Two.{space}{space}́x" for space in " \t\n\v\f\r\x1c\x85\xa0　"]
+    plain, known = Tokenizer.from_str(file.decode()), token_files.WordTokenizer(file, 2)
+    ids, lengths = known.encode(texts)
+    for text, own in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+        assert own.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], text
+
+
+def test_a_normalizer_that_changes_lower_case_letters_is_kept():
+    spec = json.loads(token_files.read_tokenizer())
+    spec["normalizer"]["normalizers"] += [{"type": "NFD"}, {"type": "StripAccents"}]
+    file, text = json.dumps(spec).encode(), "Früher été, ÉTÉ ete"
+    ids, _ = token_files.WordTokenizer(file, 2).encode([text])
+    assert ids.tolist() == [*Tokenizer.from_str(file.decode()).encode(text, add_special_tokens=False).ids, 2]
